@@ -128,3 +128,35 @@ def segment_starts(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Colu
     out = join_null_safe(d, prior, [*keys, "__blk"])
     out = out.withColumn(seg_col, F.coalesce(F.col("__seg_local"), F.col("__prior")))
     return out.drop("__start", "__blk", "__seg_local", "__prior")
+
+
+def map_segments(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                 step: Callable[[tuple, list], list], schema: str,
+                 block_rows: int = DEFAULT_BLOCK_ROWS, rn_col: str = "_rn", seg_col: str = "_seg") -> DataFrame:
+    """Run ``step(key, rows)`` once per segment and emit the tuples it returns.
+
+    ``rows`` lists the segment's rows in order as tuples of ``columns``.  Segments are shipped to
+    Python grouped by key and the row block of their first row, so one Arrow batch carries many
+    small segments and no group outgrows a block (plus the tail of a segment that crosses it)."""
+    cols = list(columns)
+    names = [s.strip().split(" ")[0] for s in schema.split(",")]
+
+    def run(pdf):
+        import pandas as pd
+
+        pdf = pdf.sort_values(rn_col, kind="stable")
+        key = tuple(pdf[k].iloc[0] for k in keys)
+        key = tuple(v.item() if hasattr(v, "item") else v for v in key)
+        values = [pdf[c].tolist() for c in cols]
+        segs = pdf[seg_col].tolist()
+        out = []
+        start = 0
+        n = len(segs)
+        for i in range(1, n + 1):
+            if i == n or segs[i] != segs[start]:
+                out.extend(step(key, list(zip(*(v[start:i] for v in values)))))
+                start = i
+        return pd.DataFrame(out, columns=names)
+
+    grouped = df.withColumn("__grp", F.floor(F.col(seg_col) / F.lit(block_rows)))
+    return grouped.groupBy(*keys, "__grp").applyInPandas(run, schema)
