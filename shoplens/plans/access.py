@@ -202,3 +202,40 @@ def _hot_page_rows(spark, root, size, slide, delay, lateness) -> DataFrame:
     min_ok = floor_to(bound, slide) + F.lit(slide)
     lo = F.when(F.col("wm").isNull(), first).otherwise(F.greatest(first, min_ok))
     return pages.withColumn("lo", lo).withColumn("hi", last)
+
+
+# --- reference SQL (DuckDB) for the tests --------------------------------------------------------------
+
+_VALID_LINES = """
+with f as (select line, string_split(line, ' ') as p from access_lines),
+v as (select line, p, strptime(p[4], '%d/%m/%Y:%H:%M:%S') as ts from f
+      where len(p) >= 7 and regexp_full_match(p[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
+        and try_strptime(p[4], '%d/%m/%Y:%H:%M:%S') is not null)
+"""
+
+PARSE_ACCESS_LOG_SQL = _VALID_LINES + "select p[1] as ip, p[2] as user_name, ts, p[6] as method, p[7] as url from v"
+
+HITS_BY_HOUR_SQL = _VALID_LINES + "select hour(ts)::int as hour, count(*) as hits from v group by all"
+
+CLEAN_LOG_LINES_SQL = "select line from access_lines where len(string_split(rtrim(line, ' '), ' ')) >= 12"
+
+LINES_PER_IP_SQL = "select split_part(line, ' ', 1) as line_key, count(*) as line_count from access_lines group by all"
+
+IP_TRAFFIC_TOTALS_SQL = _VALID_LINES + """
+select p[1] as ip, count(*) as requests,
+       sum(case when regexp_full_match(p[10], '[0-9]+') then p[10]::hugeint else 0 end)::bigint as total_bytes
+from v group by all
+"""
+
+TOP_TRAFFIC_IPS_SQL = "with t as (" + IP_TRAFFIC_TOTALS_SQL + """)
+select row_number() over (order by total_bytes desc, ip)::int as rank, ip, requests, total_bytes
+from t order by rank limit 10
+"""
+
+ROUTE_BY_STATUS_SQL = _VALID_LINES + """
+select line, case when not regexp_full_match(p[9], '[0-9]{1,9}') then 'other'
+                  when p[9]::int between 200 and 299 then 'ok'
+                  when p[9]::int between 400 and 499 then 'client_error'
+                  when p[9]::int between 500 and 599 then 'server_error' else 'other' end as bucket
+from v
+"""

@@ -112,3 +112,49 @@ def click_trend(spark: SparkSession, root: str, bucket: int = 10, horizon: int =
                       F.concat(F.lit("["), F.array_join(F.transform("items", lambda x: x["s"]), ","),
                                F.lit("]")).alias("series")))
     return series
+
+
+# --- reference SQL (DuckDB) for the tests --------------------------------------------------------------
+
+_NUMBERED_CLICKS = """
+with n as (select *, row_number() over (partition by user_id, ad_id, ts // 86400
+                                        order by ts, province, city nulls first) as k from ad_clicks)
+"""
+
+CAP_AD_CLICKS_SQL = _NUMBERED_CLICKS + "select user_id, ad_id, area, province, city, ts from n where k <= 50"
+
+AD_CLICKS_BY_PROVINCE_SQL = _NUMBERED_CLICKS + """
+select make_timestamp(((ts // 300) * 300 - j * 300 + 3600) * 1000000) as window_end, province, count(*) as click_count
+from n, range(0, 12) t(j) where k <= 50 group by all
+"""
+
+TOP_ADS_PER_PROVINCE_SQL = """
+with c as (select province, ad_id, count(*) as click_count from ad_clicks group by all),
+r as (select *, row_number() over (partition by province order by click_count desc, ad_id) as rank from c)
+select province, rank::int as rank, ad_id, click_count from r where rank <= 3
+"""
+
+AD_CLICK_TOTALS_SQL = """
+select count(*) as click_count, count(distinct user_id) as user_count, count(distinct ad_id) as ad_count,
+       count(*) filter (where city is null) as null_city_count from ad_clicks
+"""
+
+DAILY_AD_COUNTS_SQL = """
+select make_date(1970, 1, 1) + (ts // 86400)::int as day, area, city, ad_id, count(*) as click_count
+from ad_clicks group by all
+"""
+
+DYNAMIC_BLACKLIST_SQL = """
+with n as (select user_id, ts, row_number() over (partition by user_id, ad_id, ts // 86400 order by ts) as k
+           from ad_clicks)
+select user_id, min(ts) as blocked_from from n where k = 30 group by user_id
+"""
+
+CLICK_TREND_SQL = """
+with b as (select (ts // 10) * 10 as b, count(*) as n from ad_clicks group by all),
+e as (select b.b + j * 10 as e, b.b, b.n from b, range(1, 7) t(j))
+select make_timestamp(e * 1000000) as window_end,
+       '[' || string_agg('{"xtime":"' || strftime(make_timestamp(b * 1000000), '%M:%S') || '", "yval":"' || n::varchar || '"}',
+                         ',' order by b) || ']' as series
+from e group by e
+"""

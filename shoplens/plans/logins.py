@@ -93,3 +93,25 @@ def login_failure_bursts(spark: SparkSession, root: str, within: int = 2, min_co
                          lambda ts, prev: (ts - prev) > within, block_rows=block_rows)
     return map_segments(seg, ["user_id"], ["ts", "state"], _burst_step(within, min_count), _BURST_SCHEMA,
                         block_rows)
+
+
+# --- reference SQL (DuckDB) for the tests --------------------------------------------------------------
+
+_ORDERED_LOGINS = """
+with o as (select user_id, state, ts,
+                  lag(state, 1) over w as s1, lag(ts, 1) over w as t1,
+                  lag(state, 2) over w as s2, lag(ts, 2) over w as t2
+           from login_events
+           window w as (partition by user_id order by ts,
+                        case state when 'fail' then 0 when 'success' then 1 else 2 end))
+"""
+
+LOGIN_FAILURE_PAIRS_SQL = _ORDERED_LOGINS + """
+select user_id, t1 as first_ts, ts as second_ts from o
+where state = 'fail' and s1 = 'fail' and ts - t1 between 0 and 2
+"""
+
+LOGIN_FAIL_RUNS_SQL = _ORDERED_LOGINS + """
+select user_id, t2 as first_ts, ts as last_ts from o
+where state = 'fail' and s1 = 'fail' and s2 = 'fail' and ts - t2 < 5
+"""

@@ -122,3 +122,61 @@ def merged_event_stream(spark: SparkSession, root: str) -> DataFrame:
     orders = order_events(spark, root).select(
         F.lit("order").alias("source"), F.col("order_id").alias("entity_id"), F.col("event_type").alias("event"), "ts")
     return logins.unionByName(orders)
+
+
+# --- reference SQL (DuckDB) for the tests --------------------------------------------------------------
+
+ORDER_PAY_TIMEOUT_SQL = """
+with c as (select order_id, min(ts) as c from order_events where event_type = 'create' group by all),
+p as (select c.order_id, min(e.ts) as p from c join order_events e
+        on e.order_id = c.order_id and e.event_type = 'pay' and e.ts >= c.c and e.ts < c.c + 900 group by all)
+select c.order_id, case when p.p is not null then 'paid' else 'timeout' end as result,
+       coalesce(p.p, c.c + 900) as result_ts
+from c left join p using (order_id)
+"""
+
+ORDER_PAYMENT_STATUS_SQL = """
+with a as (select order_id, min(ts) filter (where event_type = 'create') as create_ts,
+                  min(ts) filter (where event_type = 'pay') as pay_ts from order_events group by all)
+select order_id, case when create_ts is not null and pay_ts is not null and pay_ts < create_ts + 900 then 'paid'
+                      when create_ts is not null and pay_ts is not null then 'paid_late'
+                      when create_ts is not null then 'timeout' else 'no_create' end as status, create_ts, pay_ts
+from a where create_ts is not null or pay_ts is not null
+"""
+
+_PAYS = "(select order_id, tx_id, ts from order_events where event_type = 'pay' and tx_id <> '')"
+
+PAYMENT_RECEIPT_JOIN_SQL = f"""
+select p.order_id, p.tx_id, p.ts as pay_ts, r.channel, r.ts as receipt_ts
+from {_PAYS} p join receipt_events r on p.tx_id = r.tx_id and r.ts between p.ts - 3 and p.ts + 5
+"""
+
+RECONCILE_PAYMENTS_SQL = f"""
+with p as (select distinct * from {_PAYS}), r as (select distinct * from receipt_events),
+m as (select p.tx_id, p.order_id, p.ts as pay_ts, r.channel, r.ts as receipt_ts
+      from p join r on p.tx_id = r.tx_id and r.ts between p.ts - 3 and p.ts + 5)
+select 'matched' as route, * from m
+union all
+select 'unmatched_pay', p.tx_id, p.order_id, p.ts, null, null from p
+where not exists (select 1 from m where m.tx_id = p.tx_id and m.order_id = p.order_id and m.pay_ts = p.ts)
+union all
+select 'unmatched_receipt', r.tx_id, null, null, r.channel, r.ts from r
+where not exists (select 1 from m where m.tx_id = r.tx_id and m.channel = r.channel and m.receipt_ts = r.ts)
+"""
+
+PAY_RECEIPT_WINDOW_JOIN_SQL = f"""
+select make_timestamp((p.ts // 5) * 5 * 1000000) as window_start, p.tx_id, p.order_id, p.ts as pay_ts,
+       r.channel, r.ts as receipt_ts
+from {_PAYS} p join receipt_events r on p.tx_id = r.tx_id and p.ts // 5 = r.ts // 5
+"""
+
+PAYMENTS_WITHOUT_RECEIPT_SQL = f"""
+select tx_id from {_PAYS} p where not exists (select 1 from receipt_events r where r.tx_id = p.tx_id)
+"""
+
+PAYMENTS_WITH_RECEIPT_SQL = f"select distinct tx_id from {_PAYS} p where tx_id in (select tx_id from receipt_events)"
+
+MERGED_EVENT_STREAM_SQL = """
+select 'login' as source, user_id as entity_id, state as event, ts from login_events
+union all select 'order', order_id, event_type, ts from order_events
+"""

@@ -248,3 +248,99 @@ def sustained_rise(spark: SparkSession, root: str, duration: int = 5,
                          lambda ts, prev: (ts - prev) >= duration, carry=["temperature"], block_rows=block_rows)
     return map_segments(seg, ["id"], ["ts", "temperature", "temperature_prev1"],
                         _rise_step(duration, int(horizon)), _RISE_SCHEMA, block_rows)
+
+
+# --- reference SQL (DuckDB) for the tests --------------------------------------------------------------
+
+SENSOR_WINDOW_STATS_SQL = """
+select id, make_timestamp((ts // 10) * 10 * 1000000) as window_start,
+       make_timestamp(((ts // 10) * 10 + 10) * 1000000) as window_end, count(*) as reading_count,
+       avg(temperature) as avg_temp
+from sensor_readings where temperature is not null group by all
+"""
+
+SENSOR_SLIDING_STATS_SQL = """
+select id, make_timestamp(((ts // 10) * 10 - k * 10 + 30) * 1000000) as window_end, count(*) as reading_count,
+       max(temperature) as max_temp
+from sensor_readings, range(0, 3) t(k) where temperature is not null group by all
+"""
+
+SENSOR_SESSIONS_SQL = """
+with o as (select id, ts, lag(ts) over (partition by id order by ts) as prev from sensor_readings),
+s as (select id, ts, sum(case when prev is null or ts - prev > 60 then 1 else 0 end)
+        over (partition by id order by ts rows between unbounded preceding and current row) as sid from o)
+select id, make_timestamp(min(ts) * 1000000) as session_start, make_timestamp((max(ts) + 60) * 1000000) as session_end,
+       count(*) as reading_count
+from s group by id, sid
+"""
+
+MOVING_AVERAGE_SQL = """
+select id, ts, temperature,
+       count(*) over w::int as frame_count, avg(temperature) over w as avg_temp
+from sensor_readings where temperature is not null
+window w as (partition by id order by ts, temperature rows between 2 preceding and current row)
+"""
+
+COUNT_WINDOW_MEANS_SQL = """
+with n as (select id, row_number() over w as k,
+                  avg(temperature) over (w rows between 9 preceding and current row) as avg_temp
+           from sensor_readings where temperature is not null
+           window w as (partition by id order by ts, temperature))
+select id, k as reading_no, avg_temp from n where k % 2 = 0
+"""
+
+SENSOR_CHANGELOG_SQL = """
+with n as (select id, row_number() over w as k, temperature,
+                  avg(temperature) over (w rows between unbounded preceding and current row) as a
+           from sensor_readings where temperature is not null
+           window w as (partition by id order by ts, temperature)),
+p as (select *, lag(a) over (partition by id order by k) as prev_a from n)
+select id, k as seq, true as is_add, k as reading_count, a as avg_temp from p
+union all
+select id, k as seq, false as is_add, k - 1 as reading_count, prev_a as avg_temp from p where k > 1
+"""
+
+VALUE_JUMPS_SQL = """
+with o as (select id, ts, temperature,
+                  lag(temperature) over (partition by id order by ts, temperature) as prev_temp
+           from sensor_readings where temperature is not null)
+select id, ts, prev_temp, temperature as temp from o where prev_temp is not null and abs(temperature - prev_temp) >= 10.0
+"""
+
+WINDOW_MIN_READING_SQL = """
+select id, make_timestamp((ts // 15) * 15 * 1000000) as window_start,
+       arg_min(ts, (temperature, ts)) as ts, min(temperature) as temperature
+from sensor_readings where temperature is not null group by id, ts // 15
+"""
+
+RUNNING_SENSOR_TOTALS_SQL = "select id, count(*) as reading_count, sum(temperature) as temp_sum from sensor_readings group by id"
+
+RUNNING_MAX_READING_SQL = """
+with m as (select id, max(temperature) as max_temp, max(ts) as latest_ts from sensor_readings
+           where temperature is not null group by id)
+select m.id, m.max_temp, min(r.ts) as max_ts, m.latest_ts from m join sensor_readings r
+  on r.id = m.id and r.temperature = m.max_temp group by all
+"""
+
+FIRST_SEEN_DEADLINE_SQL = """
+select id, min(ts) as first_ts, min(ts) + 5 as fire_ts from sensor_readings group by id
+having min(ts) + 5 <= (select max(ts) from sensor_readings)
+"""
+
+SUM_OF_DAILY_MAX_SQL = """
+with d as (select id, greatest(0.0, max(temperature)) as m from sensor_readings
+           where temperature is not null group by id, ts // 86400)
+select id, sum(m) as max_sum from d group by id
+"""
+
+SPLIT_BY_THRESHOLD_SQL = """
+select id, ts, temperature, case when temperature > 30.0 then 'high' when temperature <= 30.0 then 'low' end as route
+from sensor_readings
+"""
+
+LATEST_SENSOR_TEMPERATURE_SQL = """
+select id, arg_max(ts, (ts, temperature)) as ts, arg_max(temperature, (ts, temperature)) as temperature
+from sensor_readings where temperature is not null group by id
+"""
+
+RESUMABLE_STREAM_COPY_SQL = "select id, ts, temperature from sensor_readings"

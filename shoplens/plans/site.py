@@ -132,3 +132,84 @@ def session_page_lists(spark: SparkSession, root: str) -> DataFrame:
     return d.groupBy("session_id").agg(F.min("user_id").alias("user_id"),
                                        F.sort_array(F.collect_list("page_id")).alias("pages"),
                                        F.count(F.lit(1)).alias("action_count"))
+
+
+# --- reference SQL (DuckDB) for the tests --------------------------------------------------------------
+
+_CATEGORY_COUNTS = """
+with k as (
+  select click_category_id as cat, 0 as kind from visit_actions where click_category_id <> -1
+  union all select unnest(string_split(order_category_ids, ','))::bigint, 1 from visit_actions
+    where order_category_ids not in ('null', '')
+  union all select unnest(string_split(pay_category_ids, ','))::bigint, 2 from visit_actions
+    where pay_category_ids not in ('null', '')),
+c as (select cat as category_id, count(*) filter (where kind = 0) as click_count,
+             count(*) filter (where kind = 1) as order_count, count(*) filter (where kind = 2) as pay_count
+      from k group by cat)
+"""
+
+TOP_CATEGORIES_SQL = _CATEGORY_COUNTS + """
+select row_number() over (order by click_count desc, order_count desc, pay_count desc, category_id)::int as rank,
+       category_id, click_count, order_count, pay_count from c order by rank limit 10
+"""
+
+CATEGORY_COGROUP_SQL = _CATEGORY_COUNTS + """
+select category_id, case when click_count > 0 then [click_count] else [] end as clicks,
+       case when order_count > 0 then [order_count] else [] end as orders,
+       case when pay_count > 0 then [pay_count] else [] end as pays from c
+"""
+
+TOP_SESSIONS_PER_CATEGORY_SQL = _CATEGORY_COUNTS + """,
+t as (select category_id from c order by click_count desc, order_count desc, pay_count desc, category_id limit 10),
+s as (select click_category_id as category_id, session_id, count(*) as click_count from visit_actions
+      where click_category_id in (select category_id from t) group by all),
+r as (select *, row_number() over (partition by category_id order by click_count desc, session_id) as rank from s)
+select category_id, rank::int as rank, session_id, click_count from r where rank <= 10
+"""
+
+PAGE_CONVERSION_SQL = """
+with m as (select page_id, lead(page_id) over (partition by session_id order by action_time, page_id) as nxt
+           from visit_actions),
+mv as (select page_id as from_page, nxt as to_page, count(*) as moves from m where nxt is not null group by all),
+v as (select page_id as from_page, count(*) as views from visit_actions group by all)
+select from_page, to_page, moves / views as rate from mv join v using (from_page)
+where (from_page, to_page) in (select (i, i + 1) from range(1, 7) t(i))
+"""
+
+AREA_TOP_PRODUCTS_SQL = """
+with c as (select c.area, a.click_product_id as product_id, c.city_name from visit_actions a
+           join city_info c using (city_id) where a.click_product_id > -1),
+pc as (select area, product_id, city_name, count(*) as cnt from c group by all),
+p as (select area, product_id, sum(cnt) as click_count, count(*) as ncity from pc group by all),
+r as (select *, rank() over (partition by area order by click_count desc) as rank from p),
+top2 as (select pc.area, pc.product_id, pc.city_name, pc.cnt,
+                row_number() over (partition by pc.area, pc.product_id order by pc.cnt desc, pc.city_name) as k
+         from pc),
+rem as (select t.area, t.product_id,
+               string_agg(t.city_name || ' ' || floor(100 * t.cnt / p.click_count)::bigint::varchar || '%', ', ' order by t.k)
+                 as shown,
+               sum(floor(100 * t.cnt / p.click_count)::bigint) as pct, max(p.ncity) as ncity
+        from top2 t join p using (area, product_id) where t.k <= 2 group by all)
+select r.area, r.product_id, r.click_count::bigint as click_count, r.rank::int as rank,
+       case when rem.ncity > 2 then rem.shown || ', other ' || (100 - rem.pct)::varchar || '%' else rem.shown end
+         as city_remark
+from r join rem using (area, product_id) where r.rank <= 3
+"""
+
+CITY_CLICK_COUNTS_SQL = """
+select c.city_id, c.city_name, c.area, count(a.city_id) as click_count
+from city_info c left join visit_actions a on a.city_id = c.city_id and a.click_product_id > -1
+group by all
+"""
+
+SESSION_PAGE_LISTS_SQL = """
+select session_id, min(user_id) as user_id, list_sort(list(page_id)) as pages, count(*) as action_count
+from visit_actions group by session_id
+"""
+
+LOAD_CATALOG_TABLES_SQL = """
+select 'visit_actions' as table_name, count(*) as row_count from visit_actions
+union all select 'city_info', count(*) from city_info
+"""
+
+SEQUENCE_FILE_ROUND_TRIP_SQL = "select session_id, page_id from visit_actions"

@@ -26,8 +26,8 @@ def posts(spark, root) -> DataFrame:
 
 def follow_graph(spark: SparkSession, root: str) -> DataFrame:
     """Current ``(fan_id, followee_id)`` pairs: per pair the latest follow or unfollow decides
-    (an unfollow wins a tie)."""
-    d = social(spark, root).where(F.col("action").isin("follow", "unfollow"))
+    (an unfollow wins a tie).  Actions without a target name no relation and are ignored."""
+    d = social(spark, root).where(F.col("action").isin("follow", "unfollow") & F.col("target_id").isNotNull())
     decided = d.groupBy("user_id", "target_id").agg(
         F.max(F.struct("ts", (F.col("action") == "unfollow").alias("unf"))).alias("last"))
     return decided.where(~F.col("last.unf")).select(F.col("user_id").alias("fan_id"),
@@ -245,3 +245,83 @@ def write_range_buckets(spark: SparkSession, root: str, out: str, splits: list |
     """Lay the keyed users out by range: one folder per bucket, rows sorted by key within it."""
     keys = range_bucket_keys(spark, root, splits)
     keys.repartition("bucket").sortWithinPartitions("row_key").write.mode("overwrite").partitionBy("bucket").parquet(out)
+
+
+# --- reference SQL (DuckDB) for the tests --------------------------------------------------------------
+
+_FOLLOWS = """
+with d as (select user_id, target_id,
+                  arg_max(action, (ts, case when action = 'unfollow' then 1 else 0 end)) as a
+           from social_actions where action in ('follow', 'unfollow') and target_id is not null group by all),
+g as (select user_id as fan_id, target_id as followee_id from d where a = 'follow')
+"""
+
+FOLLOW_GRAPH_SQL = _FOLLOWS + "select * from g"
+
+FOLLOW_ADJACENCY_SQL = _FOLLOWS + """,
+v as (select fan_id as vertex from g union select followee_id from g)
+select v.vertex,
+       coalesce((select list_sort(list(followee_id)) from g where g.fan_id = v.vertex), []) as out_neighbours,
+       (select count(*) from g where g.fan_id = v.vertex) as out_degree,
+       (select count(*) from g where g.followee_id = v.vertex) as in_degree
+from v
+"""
+
+COMMON_FRIENDS_SQL = _FOLLOWS + """
+select a.fan_id as user_a, b.fan_id as user_b, list_sort(list(distinct a.followee_id)) as common
+from g a join g b on a.followee_id = b.followee_id and a.fan_id < b.fan_id group by all
+"""
+
+_KEPT_POSTS = """
+k as (select user_id as author_id, ts, content,
+             row_number() over (partition by user_id order by ts desc, content) as rank
+      from (select distinct user_id, ts, content from social_actions where action = 'post'))
+"""
+
+HOME_FEED_SQL = _FOLLOWS + "," + _KEPT_POSTS + """
+select g.fan_id, k.author_id, k.rank::int as rank, k.ts, k.content from g join k on g.followee_id = k.author_id
+where k.rank <= 2
+"""
+
+AUTHOR_TIMELINE_SQL = "with " + _KEPT_POSTS + "select author_id, rank::int as seq, ts, content from k"
+
+_WORDS = """
+with w as (select user_id, unnest(string_split(content, ' ')) as word from social_actions where action = 'post')
+"""
+
+WORD_COUNT_SQL = _WORDS + "select word, count(*) as word_count from w where word <> '' group by word"
+
+TOP_POST_WORDS_SQL = _WORDS + """
+select row_number() over (order by count(*) desc, word)::int as rank, word, count(*) as word_count
+from w where word <> '' group by word order by rank limit 3
+"""
+
+INVERTED_INDEX_SQL = _WORDS + """,
+c as (select word, user_id as author_id, count(*) as occurrences from w where word <> '' group by all)
+select word, list({'author_id': author_id, 'occurrences': occurrences} order by occurrences desc, author_id)
+       as postings
+from c group by word
+"""
+
+SPLIT_TO_ROWS_SQL = """
+with p as (select user_id, ts,
+                  case when content <> '' and rtrim(content, ' ') = '' then []
+                       else string_split(rtrim(content, ' '), ' ') end as toks
+           from social_actions where action = 'post'),
+u as (select user_id, ts, unnest(toks) as token, unnest(range(len(toks))) as pos from p)
+select user_id, ts, pos::int as pos, token, length(token)::int as token_length from u
+"""
+
+LATEST_CELL_VERSIONS_SQL = """
+with m as (
+  select user_id::varchar as row_key, case when action = 'post' then 'posts' else 'attends' end as family,
+         case when action = 'post' then 'content' else target_id::varchar end as qualifier, ts,
+         case when action = 'post' then content when action = 'follow' then target_id::varchar end as value, action
+  from social_actions where action in ('post', 'follow', 'unfollow')),
+p as (select row_key, family, qualifier, ts, max(value) as value from m where action <> 'unfollow' group by all),
+d as (select row_key, family, qualifier, max(ts) as dts from m where action = 'unfollow' group by all),
+v as (select p.*, row_number() over (partition by p.row_key, p.family, p.qualifier order by p.ts desc) as version
+      from p left join d using (row_key, family, qualifier) where d.dts is null or p.ts > d.dts)
+select row_key, family, qualifier, version::int as version, ts, value from v where version <= 2
+"""
+

@@ -486,3 +486,71 @@ def append_product_stats(spark: SparkSession, root: str, table_path: str | None
     path = table_path or work_path(spark, "product-stats")
     product_stats(spark, root).write.mode("append").parquet(path)
     return path
+
+
+# --- reference SQL (DuckDB) for the tests --------------------------------------------------------------
+
+_DETAILS = """
+with d as (select distinct after from db_changes where topic = 'cdc.shop.order_detail' and op = 'create'),
+x as (select (after->>'id')::bigint as detail_id, (after->>'order_id')::bigint as order_id,
+             (after->>'sku_id')::bigint as sku_id, (after->>'order_price')::decimal(18,2) as order_price from d)
+"""
+
+DEAREST_LINE_PER_ORDER_SQL = _DETAILS + """
+select order_id, detail_id, sku_id, order_price from (
+  select *, row_number() over (partition by order_id order by order_price desc nulls last, detail_id) as k from x)
+where k = 1
+"""
+
+LATEST_USER_PROFILES_SQL = """
+with u as (select (after->>'id')::bigint as id, after->>'login_name' as login_name, after->>'birthday' as birthday,
+                  after->>'gender' as gender, ts_ms
+           from db_changes where topic = 'cdc.shop.user_info' and op in ('create', 'update') and after is not null)
+select id, arg_max(login_name, (ts_ms, login_name, gender)) as login_name,
+       arg_max(birthday, (ts_ms, login_name, gender)) as birthday, arg_max(gender, (ts_ms, login_name, gender)) as gender
+from u where id is not null group by id
+"""
+
+QUARANTINE_APP_LOGS_SQL = """
+select value, not (case when json_valid(value) then json_type(value) = 'OBJECT' else false end) as is_dirty
+from app_log_lines
+"""
+
+_PAGE_LINES = """
+with g as (select value from app_log_lines
+           where case when json_valid(value) then json_type(value) = 'OBJECT' else false end),
+pg as (select value, value->'common'->>'mid' as mid, (value->>'ts')::bigint as ts,
+              value->'page'->>'page_id' as page_id, value->'page'->>'last_page_id' as last_page_id,
+              value->'page'->>'item' as item, (value->'page'->>'during_time')::bigint as during_time
+       from g where json_type(value, '$.page') = 'OBJECT'
+         and coalesce(json_type(value, '$.start'), 'NULL') = 'NULL')
+"""
+
+PAGE_DURATION_MEANS_SQL = _PAGE_LINES + """
+select page_id, count(*) as row_count, (sum(during_time) // count(*))::bigint as mean_trunc,
+       sum(during_time) / count(*) as mean
+from pg where during_time is not null group by page_id
+"""
+
+DAILY_FIRST_VISITS_SQL = _PAGE_LINES + """,
+e as (select distinct * from pg where last_page_id is null or last_page_id = '')
+select mid, make_date(1970, 1, 1) + (ts // 86400000)::int as day, min(ts) as ts, arg_min(page_id, (ts, page_id)) as page_id
+from e group by mid, ts // 86400000
+"""
+
+BOUNCES_SQL = _PAGE_LINES + """,
+u as (select distinct * from pg),
+n as (select mid, ts, page_id, (last_page_id is null or last_page_id = '') as entry,
+             lead(ts) over w as nts, lead(last_page_id is null or last_page_id = '') over w as nentry
+      from u window w as (partition by mid order by ts, page_id))
+select mid, ts, page_id from n where entry and (nts is null or nentry or nts - ts >= 10000)
+"""
+
+KEYWORD_STATS_SQL = _PAGE_LINES + """,
+s as (select ts, unnest(regexp_extract_all(item, '[\\p{L}\\p{Nd}]+')) as tok
+      from (select distinct * from pg) where last_page_id = 'search' and item is not null)
+select make_timestamp((ts // 10000) * 10000 * 1000) as window_start,
+       make_timestamp(((ts // 10000) * 10000 + 10000) * 1000) as window_end, lower(tok) as keyword,
+       count(*) as keyword_count, 'search' as source
+from s group by all
+"""
