@@ -43,15 +43,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     und = _cut(undirected(edges))
     labels = _cut(vertices.select(F.col("id"), F.col("id").alias("label")).distinct())
     for _ in range(max_rounds):
-        nbr = (und.join(labels, und["src"] == labels["id"])
-               .groupBy(und["dst"].alias("id")).agg(F.min("label").alias("nbr")))
+        nbr = (und.join(labels.select(F.col("id").alias("src"), "label"), "src")
+               .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nbr")))
         step = (labels.join(nbr, "id", "left")
                 .select("id", F.least("label", F.coalesce("nbr", "label")).alias("label")))
-        hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left") \
-            .select(F.col("a.id").alias("id"),
-                    F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
+        hop = step.join(step.select(F.col("id").alias("label"), F.col("label").alias("l2")), "label", "left") \
+            .select("id", F.least("label", F.coalesce("l2", "label")).alias("label"))
         hop = _cut(hop)
-        changed = hop.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label"))
+        changed = hop.join(labels.select("id", F.col("label").alias("old")), "id").where(F.col("label") != F.col("old"))
         labels = hop
         if _is_empty(changed):
             return labels.withColumnRenamed("label", "component")
@@ -66,8 +65,8 @@ def breadth_first(edges: DataFrame, source: int, max_rounds: int = 10_000) -> Da
     frontier = spark.createDataFrame([(int(source), 0, [int(source)])], "vertex bigint, hops int, path array<bigint>")
     visited = frontier
     for hop in range(1, max_rounds + 1):
-        cand = (frontier.join(e, frontier["vertex"] == e["src"])
-                .select(e["dst"].alias("vertex"), F.concat(frontier["path"], F.array(e["dst"])).alias("path")))
+        cand = (frontier.select(F.col("vertex").alias("src"), F.col("path").alias("p0")).join(e, "src")
+                .select(F.col("dst").alias("vertex"), F.concat("p0", F.array("dst")).alias("path")))
         cand = cand.join(visited.select("vertex"), "vertex", "left_anti")
         new = _cut(cand.groupBy("vertex").agg(F.min("path").alias("path"))
                    .select("vertex", F.lit(hop).alias("hops"), "path"))
@@ -87,14 +86,16 @@ def shortest_paths(edges: DataFrame, source: int, max_rounds: int = 10_000) -> D
     dist = spark.createDataFrame([(int(source), 0.0, [int(source)])], "vertex bigint, distance double, path array<bigint>")
     frontier = dist
     for _ in range(max_rounds):
-        cand = (frontier.join(e, frontier["vertex"] == e["src"])
-                .select(e["dst"].alias("vertex"), (frontier["distance"] + e["weight"]).alias("distance"),
-                        F.concat(frontier["path"], F.array(e["dst"])).alias("path")))
+        cand = (frontier.select(F.col("vertex").alias("src"), F.col("distance").alias("d0"), F.col("path").alias("p0"))
+                .join(e, "src")
+                .select(F.col("dst").alias("vertex"), (F.col("d0") + F.col("weight")).alias("distance"),
+                        F.concat("p0", F.array("dst")).alias("path")))
         best = cand.groupBy("vertex").agg(F.min(F.struct("distance", "path")).alias("b")) \
-            .select("vertex", F.col("b.distance").alias("distance"), F.col("b.path").alias("path"))
-        improved = (best.alias("n").join(dist.alias("o"), "vertex", "left")
-                    .where(F.col("o.distance").isNull() | (F.col("n.distance") < F.col("o.distance") - F.lit(1e-12)))
-                    .select("vertex", F.col("n.distance").alias("distance"), F.col("n.path").alias("path")))
+            .select("vertex", F.col("b.distance").alias("nd"), F.col("b.path").alias("np"))
+        old = dist.select("vertex", F.col("distance").alias("od"))
+        improved = (best.join(old, "vertex", "left")
+                    .where(F.col("od").isNull() | (F.col("nd") < F.col("od") - F.lit(1e-12)))
+                    .select("vertex", F.col("nd").alias("distance"), F.col("np").alias("path")))
         improved = _cut(improved)
         if _is_empty(improved):
             return dist
