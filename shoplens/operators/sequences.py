@@ -135,28 +135,38 @@ def map_segments(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
                  block_rows: int = DEFAULT_BLOCK_ROWS, rn_col: str = "_rn", seg_col: str = "_seg") -> DataFrame:
     """Run ``step(key, rows)`` once per segment and emit the tuples it returns.
 
-    ``rows`` lists the segment's rows in order as tuples of ``columns``.  Segments are shipped to
-    Python grouped by key and the row block of their first row, so one Arrow batch carries many
-    small segments and no group outgrows a block (plus the tail of a segment that crosses it)."""
+    ``rows`` lists the segment's rows in order as tuples of ``columns``.  Rows are hash-partitioned
+    by key and the row block of their segment's start (so a hot key spreads over many tasks),
+    sorted within partitions, and streamed through Python in Arrow batches; a segment that spans
+    batches is carried over, so memory holds one segment at a time, never a whole group."""
     cols = list(columns)
+    keys = list(keys)
     names = [s.strip().split(" ")[0] for s in schema.split(",")]
+    width = len(keys)
 
-    def run(pdf):
+    def run(batches):
         import pandas as pd
 
-        pdf = pdf.sort_values(rn_col, kind="stable")
-        key = tuple(pdf[k].iloc[0] for k in keys)
-        key = tuple(v.item() if hasattr(v, "item") else v for v in key)
-        values = [pdf[c].tolist() for c in cols]
-        segs = pdf[seg_col].tolist()
-        out = []
-        start = 0
-        n = len(segs)
-        for i in range(1, n + 1):
-            if i == n or segs[i] != segs[start]:
-                out.extend(step(key, list(zip(*(v[start:i] for v in values)))))
-                start = i
-        return pd.DataFrame(out, columns=names)
-
-    grouped = df.withColumn("__grp", F.floor(F.col(seg_col) / F.lit(block_rows)))
-    return grouped.groupBy(*keys, "__grp").applyInPandas(run, schema)
+        current = None
+        rows: list = []
+        for pdf in batches:
+            out = []
+            seg_keys = list(zip(*(pdf[c].tolist() for c in [*keys, seg_col])))
+            values = list(zip(*(pdf[c].tolist() for c in cols)))
+            for sk, row in zip(seg_keys, values):
+                if sk != current:
+                    if current is not None:
+                        out.extend(step(current[:width], rows))
+                    current, rows = sk, []
+                rows.append(row)
+            if out:
+                yield pd.DataFrame(out, columns=names)
+        if current is not None:
+            tail = step(current[:width], rows)
+            if tail:
+                yield pd.DataFrame(tail, columns=names)
+
+    d = df.select(*keys, seg_col, rn_col, *[c for c in cols if c not in keys]) \
+        .withColumn("__grp", F.floor(F.col(seg_col) / F.lit(block_rows)))
+    d = d.repartition(*keys, "__grp").sortWithinPartitions(*keys, seg_col, rn_col)
+    return d.mapInPandas(run, schema)
