@@ -81,15 +81,17 @@ def letter_digit_tokens(text) -> Column:
     return F.transform(F.regexp_extract_all(_col(text), F.lit(r"([\p{L}\p{Nd}]+)"), 1), lambda t: F.lower(t))
 
 
-def share_remark(entries: Column, total: Column, top: int = 2) -> Column:
+def share_remark(entries: Column, total: Column, top: int = 2, n_labels: Column | None = None) -> Column:
     """``'name p%, name p%[, other q%]'`` from an array of ``struct(cnt, name)`` sorted by the
     caller: the first ``top`` labels with their truncated percentage of ``total`` and, when more
-    labels exist, ``other`` with 100 minus the shown percentages."""
+    labels exist (``n_labels``, by default the array size), ``other`` with 100 minus the shown
+    percentages."""
     head = F.slice(entries, 1, top)
     pcts = F.transform(head, lambda e: F.floor(e["cnt"] * 100 / total).cast("long"))
     items = F.transform(F.arrays_zip(head.alias("e"), pcts.alias("p")),
                         lambda z: F.concat(z["e"]["name"], F.lit(" "), z["p"].cast("string"), F.lit("%")))
     shown = F.aggregate(pcts, F.lit(0).cast("long"), lambda a, p: a + p)
     other = F.concat(F.lit("other "), (F.lit(100) - shown).cast("string"), F.lit("%"))
-    return F.when(F.size(entries) > top,
+    n = F.size(entries) if n_labels is None else n_labels
+    return F.when(n > top,
                   F.array_join(F.concat(items, F.array(other)), ", ")).otherwise(F.array_join(items, ", "))

@@ -164,10 +164,12 @@ def first_seen_deadline(spark: SparkSession, root: str, after: int = 5) -> DataF
     """One row per sensor whose first reading plus ``after`` seconds is reached by event time (the
     largest ts of the whole table)."""
     d = readings(spark, root)
-    horizon = d.agg(F.max("ts").alias("horizon"))
+    # event time of the whole table: one scalar
+    horizon = d.agg(F.max("ts")).first()[0]
     firsts = d.groupBy("id").agg(F.min("ts").alias("first_ts"))
-    # ``horizon`` is one row, so this broadcast is bounded.
-    return (firsts.join(F.broadcast(horizon), F.col("first_ts") + after <= F.col("horizon"))
+    if horizon is None:
+        return firsts.select("id", "first_ts", (F.col("first_ts") + after).alias("fire_ts")).limit(0)
+    return (firsts.where(F.col("first_ts") + after <= F.lit(horizon))
             .select("id", "first_ts", (F.col("first_ts") + after).alias("fire_ts")))
 
 

@@ -106,15 +106,18 @@ def area_top_products(spark: SparkSession, root: str, n: int = 3, top_cities: in
     c = cities(spark, root)
     clicks = d.join(c, "city_id").select("area", F.col("click_product_id").alias("product_id"), "city_name")
     per_city = clicks.groupBy("area", "product_id", "city_name").agg(F.count(F.lit(1)).alias("cnt"))
-    per_product = per_city.groupBy("area", "product_id").agg(
-        F.sum("cnt").alias("click_count"),
-        F.sort_array(F.collect_list(F.struct((-F.col("cnt")).alias("neg"), F.col("city_name").alias("name"),
-                                             F.col("cnt").alias("cnt")))).alias("cities"))
+    per_product = per_city.groupBy("area", "product_id").agg(F.sum("cnt").alias("click_count"),
+                                                             F.count(F.lit(1)).alias("n_cities"))
     ranked = top_n_per_group(per_product, ["area"], [F.desc("click_count")], n, method="rank")
+    # at most ``top_cities`` rows per product reach the collect
+    lead = top_n_per_group(per_city, ["area", "product_id"], [F.desc("cnt"), F.asc("city_name")], top_cities, "k")
+    leads = lead.groupBy("area", "product_id").agg(
+        F.sort_array(F.collect_list(F.struct("k", F.col("cnt"), F.col("city_name").alias("name")))).alias("cities"))
     entries = F.transform("cities", lambda e: F.struct(e["cnt"].alias("cnt"), e["name"].alias("name")))
-    return ranked.select("area", "product_id", F.col("click_count").cast("long").alias("click_count"),
-                         F.col("rank").cast("int").alias("rank"),
-                         share_remark(entries, F.col("click_count"), top_cities).alias("city_remark"))
+    return ranked.join(leads, ["area", "product_id"]).select(
+        "area", "product_id", F.col("click_count").cast("long").alias("click_count"),
+        F.col("rank").cast("int").alias("rank"),
+        share_remark(entries, F.col("click_count"), top_cities, F.col("n_cities")).alias("city_remark"))
 
 
 def city_click_counts(spark: SparkSession, root: str) -> DataFrame:

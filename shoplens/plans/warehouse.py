@@ -170,10 +170,14 @@ def detail_sku_lookup(spark: SparkSession, root: str) -> DataFrame:
 def order_wide(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, within: int = 5) -> DataFrame:
     """Detail lines joined to their order when created within ``within`` seconds of it, enriched
     with the current user, province and product (SKU, SPU, brand, category) dimensions."""
-    o = orders(spark, root).withColumn("order_sec", F.unix_seconds("create_time"))
-    d = details(spark, root).withColumn("detail_sec", F.unix_seconds("detail_time"))
+    return order_wide_from(orders(spark, root), details(spark, root), _dim_tables(spark, root), as_of, within)
+
+
+def order_wide_from(o: DataFrame, d: DataFrame, dims: dict, as_of: str = DEFAULT_AS_OF, within: int = 5) -> DataFrame:
+    """``order_wide`` over given order and detail rows and dimension tables."""
+    o = o.withColumn("order_sec", F.unix_seconds("create_time"))
+    d = d.withColumn("detail_sec", F.unix_seconds("detail_time"))
     pairs = interval_join(o, d, ["order_id"], "order_sec", "detail_sec", -within, within)
-    dims = _dim_tables(spark, root)
     user, prov, sku = dims["user"], dims["province"], dims["sku"]
     spu, tm, cat = dims["spu"], dims["trademark"], dims["category3"]
     w = (pairs
@@ -204,9 +208,14 @@ def payment_wide(spark: SparkSession, root: str, lower: int = -15, upper: int =
                  as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Payments joined to order-wide rows of their order created from ``-lower`` seconds before to
     ``upper`` seconds after the payment; the payment's amount and user replace the order's."""
-    p = payments(spark, root).withColumn("pay_sec", F.unix_seconds("payment_time"))
-    ow = order_wide(spark, root, as_of).select("detail_id", "order_id", "sku_id", "split_total_amount", "province_id",
-                                               F.unix_seconds("create_time").alias("order_sec"))
+    return payment_wide_from(payments(spark, root), order_wide(spark, root, as_of), lower, upper)
+
+
+def payment_wide_from(p: DataFrame, ow: DataFrame, lower: int = -15, upper: int = 5) -> DataFrame:
+    """``payment_wide`` over given payments and order-wide rows."""
+    p = p.withColumn("pay_sec", F.unix_seconds("payment_time"))
+    ow = ow.select("detail_id", "order_id", "sku_id", "split_total_amount", "province_id",
+                   F.unix_seconds("create_time").alias("order_sec"))
     j = interval_join(p, ow, ["order_id"], "pay_sec", "order_sec", lower, upper)
     return j.select("payment_id", "payment_time", "payment_type", F.col("pay_total").alias("total_amount"),
                     F.col("pay_user_id").alias("user_id"), "detail_id", "order_id", "sku_id", "split_total_amount",
@@ -438,8 +447,9 @@ def product_stats(spark: SparkSession, root: str, size: int = 10, as_of: str = D
     refunds = facts("order_refund_info", field("sku_id", "bigint").alias("sku_id"),
                     field("order_id", "bigint").alias("oid"), field("refund_amount", MONEY).alias("amt"))
     comments = facts("comment_info", field("sku_id", "bigint").alias("sku_id"), field("appraise").alias("appraise"))
-    ow = order_wide(spark, root, as_of)
-    pw = payment_wide(spark, root, as_of=as_of)
+    dims = _dim_tables(spark, root)
+    ow = order_wide_from(orders(spark, root), details(spark, root), dims, as_of)
+    pw = payment_wide_from(payments(spark, root), ow)
     parts = [
         frame(clicks, ms, click=F.lit(1)),
         frame(displays, ms, display=F.lit(1)),
@@ -464,7 +474,6 @@ def product_stats(spark: SparkSession, root: str, size: int = 10, as_of: str = D
         F.countDistinct("paid_oid").alias("paid_order_count"), F.sum("refund_amount").cast(MONEY).alias("refund_amount"),
         F.countDistinct("refund_oid").alias("refund_order_count"), F.sum("comment").alias("comment_count"),
         F.sum("good").alias("good_comment_count"))
-    dims = _dim_tables(spark, root)
     named = (agg.join(dims["sku"].select(F.col("id").alias("__sid"), "sku_name", "spu_id", "tm_id", "category3_id"),
                       F.col("sku_id").cast("string") == F.col("__sid"), "left")
              .join(dims["spu"].select(F.col("id").alias("spu_id"), "spu_name"), "spu_id", "left")

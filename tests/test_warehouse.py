@@ -111,3 +111,78 @@ def test_order_and_payment_wide(spark, root):
                 pexp[(int(p["id"]), det)] += 1
     pgot = Counter((r["payment_id"], r["detail_id"]) for r in wh.payment_wide(spark, root).collect())
     assert pgot == pexp
+
+
+def _win(ts_seconds, size=10):
+    import datetime as dt
+    return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=ts_seconds - ts_seconds % size)
+
+
+def test_province_stats(spark, root):
+    from collections import defaultdict
+    rows = wh.order_wide(spark, root).collect()
+    per_order = {}
+    detail = defaultdict(int)
+    for r in rows:
+        sec = int(r["create_time"].replace(tzinfo=__import__("datetime").timezone.utc).timestamp())
+        k = (_win(sec), r["province_id"])
+        per_order[(k, r["order_id"])] = (r["total_amount"], r["feight_fee"])
+        detail[k] += r["split_total_amount"] or 0
+    exp = defaultdict(lambda: [0, 0, 0])
+    for (k, _), (tot, fee) in per_order.items():
+        exp[k][0] += 1
+        exp[k][1] += tot or 0
+        exp[k][2] += fee or 0
+    got = {(r["window_start"], r["province_id"]): (r["order_count"], r["order_amount"], r["freight_amount"],
+                                                   r["detail_amount"]) for r in wh.province_stats(spark, root).collect()}
+    assert got == {k: (v[0], v[1], v[2], detail[k]) for k, v in exp.items()}
+
+
+def test_product_stats_counts(spark, root):
+    from collections import defaultdict
+    exp = defaultdict(lambda: defaultdict(int))
+    for r in wh.split_app_logs(spark, root).collect():
+        if r["item_type"] != "sku_id" or r["item"] is None or not r["item"].isdigit():
+            continue
+        k = (_win(r["ts"] // 1000), int(r["item"]))
+        if r["route"] == "page" and r["page_id"] == "good_detail":
+            exp[k]["click_count"] += 1
+        elif r["route"] == "display":
+            exp[k]["display_count"] += 1
+    orders = defaultdict(set)
+    for r in wh.order_wide(spark, root).collect():
+        sec = int(r["create_time"].replace(tzinfo=__import__("datetime").timezone.utc).timestamp())
+        k = (_win(sec), r["sku_id"])
+        exp[k]["order_sku_num"] += r["sku_num"] or 0
+        orders[k].add(r["order_id"])
+    for k, v in orders.items():
+        exp[k]["order_count"] = len(v)
+    got = {(r["window_start"], r["sku_id"]): r for r in wh.product_stats(spark, root).collect()}
+    for k, counts in exp.items():
+        for col, v in counts.items():
+            assert got[k][col] == v, (k, col)
+    assert sum(r["click_count"] for r in got.values()) == sum(c["click_count"] for c in exp.values())
+    assert sum(r["display_count"] for r in got.values()) == sum(c["display_count"] for c in exp.values())
+
+
+def test_visitor_stats(spark, root):
+    from collections import defaultdict
+    rows = wh.log_rows(spark, root).where("route = 'page'").collect()
+    exp = defaultdict(lambda: [0, 0, 0, 0, 0, 0, None])
+    for r in rows:
+        k = (_win(r["ts"] // 1000), r["vc"], r["ch"], r["ar"], r["is_new"])
+        e = exp[k]
+        e[1] += 1
+        e[2] += 1 if (r["last_page_id"] is None or r["last_page_id"] == "") else 0
+        e[4] += r["during_time"] or 0
+        e[6] = r["ts"] if e[6] is None else max(e[6], r["ts"])
+    n_uv = wh.daily_first_visits(spark, root).count()
+    n_bounce = wh.bounces(spark, root).count()
+    got = wh.visitor_stats(spark, root).collect()
+    assert sum(r["uv_count"] for r in got) == n_uv
+    assert sum(r["bounce_count"] for r in got) == n_bounce
+    by_key = {(r["window_start"], r["vc"], r["ch"], r["ar"], r["is_new"]): r for r in got}
+    for k, e in exp.items():
+        r = by_key[k]
+        assert (r["pv_count"], r["session_count"], r["dur_sum"]) == (e[1], e[2], e[4])
+        assert r["latest_ts"] >= e[6]
