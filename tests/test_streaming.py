@@ -81,3 +81,41 @@ def test_hot_items_stream_matches_batch(spark, sf001, tmp_path):
     jobs.hot_items_stream(spark, root, sink, str(tmp_path / "ck"))
     got = rows_of(jobs.rank_hot_item_panes(spark, sink))
     assert got == rows_of(behavior.hot_items(spark, sf001))
+
+
+def _run_to_table(spark, df, path, ck):
+    q = (df.writeStream.format("parquet").option("path", path).option("checkpointLocation", ck)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(path)
+
+
+def test_login_bursts_stream_matches_batch(spark, sf001, tmp_path):
+    from shoplens.plans import logins
+    from shoplens.sources.tables import read_table_stream
+    from shoplens.streaming.stateful import login_failure_bursts_stream
+    root = str(tmp_path / "in")
+    t = _split_table(sf001, "login_events", root, 4)
+    # A far-future event (made up for the test) moves event time past every burst.
+    last = max(t.column("ts").to_pylist())
+    pq.write_table(pa.table({"user_id": [-1], "ip": ["0.0.0.0"], "state": ["fail"], "ts": [last + 100_000]}),
+                   os.path.join(root, "login_events.parquet", "part-999.parquet"))
+    out = _run_to_table(spark, login_failure_bursts_stream(read_table_stream(spark, root, "login_events", 1)),
+                        str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in logins.login_failure_bursts(spark, sf001).collect())
+
+
+def test_order_timeout_stream_matches_batch(spark, sf001, tmp_path):
+    from shoplens.plans import payments
+    from shoplens.sources.tables import read_table_stream
+    from shoplens.streaming.stateful import order_pay_timeout_stream
+    root = str(tmp_path / "in")
+    t = _split_table(sf001, "order_events", root, 4)
+    last = max(t.column("ts").to_pylist())
+    # A far-future create (made up for the test) moves event time past every deadline.
+    pq.write_table(pa.table({"order_id": [-1], "event_type": ["create"], "tx_id": [""], "ts": [last + 100_000]}),
+                   os.path.join(root, "order_events.parquet", "part-999.parquet"))
+    out = _run_to_table(spark, order_pay_timeout_stream(read_table_stream(spark, root, "order_events", 1)),
+                        str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = sorted(tuple(r) for r in out.collect() if r[0] != -1)
+    assert got == sorted(tuple(r) for r in payments.order_pay_timeout(spark, sf001).collect())
