@@ -38,3 +38,13 @@ def window_starts_for_pane(pane: Column, size: int, slide: int) -> Column:
 
 def tumbling_start(ts_seconds: Column, size: int) -> Column:
     return floor_to(ts_seconds, size)
+
+
+def cluster_panes(panes, keys):
+    """Cluster pre-aggregated pane rows by ``keys`` into the session's shuffle-partition count.
+
+    The explicit count keeps adaptive execution from merging these (small) partitions: each pane
+    row is about to expand into every window containing it, so the expansion must stay spread
+    over many tasks."""
+    n = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return panes.repartition(n, *keys)

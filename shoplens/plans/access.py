@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import floor_to, jvm_split
 from shoplens.operators.ranking import top_k, top_n_per_group
+from shoplens.operators.windows import cluster_panes
 from shoplens.session import work_path
 from shoplens.sources import access_log
 from shoplens.sources.tables import read_table
@@ -163,7 +164,8 @@ def hot_pages(spark: SparkSession, root: str, size: int = 600, slide: int = 5, n
     computed per input partition plus a prefix over partitions, never in one task."""
     counted = _hot_page_rows(spark, root, size, slide, delay, lateness).where(F.col("lo") <= F.col("hi"))
     per_pane = counted.groupBy("lo", "hi", "url").agg(F.count(F.lit(1)).alias("c"))
-    per_window = (per_pane.select(F.explode(F.sequence("lo", "hi", F.lit(slide))).alias("ws"), "url", "c")
+    per_window = (cluster_panes(per_pane, ["url"])
+                  .select(F.explode(F.sequence("lo", "hi", F.lit(slide))).alias("ws"), "url", "c")
                   .groupBy("ws", "url").agg(F.sum("c").alias("view_count")))
     ranked = top_n_per_group(per_window, ["ws"], [F.desc("view_count"), F.asc("url")], n)
     return ranked.select(F.timestamp_seconds(F.col("ws") + size).alias("window_end"),

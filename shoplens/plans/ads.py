@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import floor_to
 from shoplens.operators.ranking import top_n_per_group
-from shoplens.operators.windows import pane_size, window_starts_for_pane
+from shoplens.operators.windows import cluster_panes, pane_size, window_starts_for_pane
 from shoplens.sources.tables import read_table
 
 CLICK_COLUMNS = ["user_id", "ad_id", "area", "province", "city", "ts"]
@@ -51,7 +51,8 @@ def ad_clicks_by_province(spark: SparkSession, root: str, cap: int = 50, size: i
     passed = cap_ad_clicks(spark, root, cap)
     pane = pane_size(size, slide)
     per_pane = passed.groupBy("province", floor_to(F.col("ts"), pane).alias("pane")).agg(F.count(F.lit(1)).alias("c"))
-    return (per_pane.select("province", F.explode(window_starts_for_pane(F.col("pane"), size, slide)).alias("ws"), "c")
+    return (cluster_panes(per_pane, ["province"])
+            .select("province", F.explode(window_starts_for_pane(F.col("pane"), size, slide)).alias("ws"), "c")
             .groupBy("ws", "province").agg(F.sum("c").alias("click_count"))
             .select(F.timestamp_seconds(F.col("ws") + size).alias("window_end"), "province", "click_count"))
 

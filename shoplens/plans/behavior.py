@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import bitmap_bit, floor_to
 from shoplens.operators.ranking import top_k, top_n_per_group
-from shoplens.operators.windows import pane_size, window_starts_for_pane
+from shoplens.operators.windows import cluster_panes, pane_size, window_starts_for_pane
 from shoplens.sources.tables import read_table
 
 
@@ -61,13 +61,16 @@ def views(spark: SparkSession, root: str) -> DataFrame:
 
 def hot_items_from(pv: DataFrame, size: int = 3600, slide: int = 300, n: int = 5) -> DataFrame:
     """Top ``n`` items by view count per sliding window (``size``/``slide`` in seconds), ties by
-    the smaller item id.  Views are first counted per (pane, item); the panes are then expanded
-    into the ``size / gcd`` windows that contain them and summed."""
+    the smaller item id.  Views are first counted per (pane, item) with map-side combining; the
+    pane counts are clustered by item and expanded into the ``size / gcd`` windows that contain
+    them, so the expansion never crosses the network."""
     pane = pane_size(size, slide)
     per_pane = (pv.select(floor_to(F.col("ts"), pane).alias("pane"), "item_id")
                 .groupBy("pane", "item_id").agg(F.count(F.lit(1)).alias("c")))
-    per_window = (per_pane.select(F.explode(window_starts_for_pane(F.col("pane"), size, slide)).alias("ws"),
-                                  "item_id", "c")
+    # Pane counts are already combined (a hot item is one row per pane), so clustering them by item
+    # lets every task expand and sum its items' windows locally instead of shuffling the expansion.
+    per_window = (cluster_panes(per_pane, ["item_id"])
+                  .select(F.explode(window_starts_for_pane(F.col("pane"), size, slide)).alias("ws"), "item_id", "c")
                   .groupBy("ws", "item_id").agg(F.sum("c").alias("view_count")))
     ranked = top_n_per_group(per_window, ["ws"], [F.desc("view_count"), F.asc("item_id")], n)
     return ranked.select(F.timestamp_seconds(F.col("ws") + size).alias("window_end"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import floor_to
-from shoplens.operators.windows import pane_size, window_starts_for_pane
+from shoplens.operators.windows import cluster_panes, pane_size, window_starts_for_pane
 from shoplens.sources import app_log
 from shoplens.sources.tables import read_table
 
@@ -30,7 +30,8 @@ def sliding_counts(events: DataFrame, keys: list, size: int, slide: int) -> Data
     pane = pane_size(size, slide)
     e = events.where(F.lower(F.col("behavior")) != EXCLUDED_BEHAVIOR)
     per_pane = e.groupBy(*keys, floor_to(F.col("ts"), pane).alias("pane")).agg(F.count(F.lit(1)).alias("c"))
-    return (per_pane.select(*keys, F.explode(window_starts_for_pane(F.col("pane"), size, slide)).alias("ws"), "c")
+    clustered = cluster_panes(per_pane, keys) if keys else per_pane
+    return (clustered.select(*keys, F.explode(window_starts_for_pane(F.col("pane"), size, slide)).alias("ws"), "c")
             .groupBy("ws", *keys).agg(F.sum("c").alias("event_count"))
             .select(F.timestamp_seconds("ws").alias("window_start"),
                     F.timestamp_seconds(F.col("ws") + size).alias("window_end"), *keys, "event_count"))

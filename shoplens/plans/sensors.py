@@ -67,12 +67,13 @@ def sensor_window_stats(spark: SparkSession, root: str, size: int = 10) -> DataF
 def sensor_sliding_stats(spark: SparkSession, root: str, size: int = 30, slide: int = 10) -> DataFrame:
     """Per sensor and sliding window: reading count and maximum temperature, from per-pane partial
     aggregates expanded into the windows containing each pane."""
-    from shoplens.operators.windows import pane_size, window_starts_for_pane
+    from shoplens.operators.windows import cluster_panes, pane_size, window_starts_for_pane
     pane = pane_size(size, slide)
     d = valued(spark, root)
     panes = (d.groupBy("id", floor_to(F.col("ts"), pane).alias("pane"))
              .agg(F.count(F.lit(1)).alias("c"), F.max("temperature").alias("m")))
-    return (panes.select("id", F.explode(window_starts_for_pane(F.col("pane"), size, slide)).alias("ws"), "c", "m")
+    return (cluster_panes(panes, ["id"])
+            .select("id", F.explode(window_starts_for_pane(F.col("pane"), size, slide)).alias("ws"), "c", "m")
             .groupBy("id", "ws").agg(F.sum("c").alias("reading_count"), F.max("m").alias("max_temp"))
             .select("id", F.timestamp_seconds(F.col("ws") + size).alias("window_end"), "reading_count", "max_temp"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import floor_to, letter_digit_tokens
 from shoplens.operators.joins import interval_join
 from shoplens.operators.sequences import DEFAULT_BLOCK_ROWS, with_lookahead
-from shoplens.session import work_path
+from shoplens.session import checkpoint_root, work_path
 from shoplens.sources import app_log, changes
 from shoplens.sources.changes import MONEY, field, utc_time
 from shoplens.sources.tables import read_table
@@ -108,7 +108,10 @@ def dimension(dims: DataFrame, sink_table: str, columns: list) -> DataFrame:
 
 
 def _dim_tables(spark, root) -> dict:
-    dims = maintain_dimensions(spark, root)
+    # The current dimension values are materialised once (a lineage cut in the checkpoint folder,
+    # as a stored dimension layer would be) and then read by every lookup.
+    checkpoint_root(spark)
+    dims = maintain_dimensions(spark, root).checkpoint(eager=True)
     return {
         "user": dimension(dims, "dim_user_info", ["birthday", "gender"]),
         "province": dimension(dims, "dim_base_province", ["name"]),
@@ -283,7 +286,10 @@ def _is_entry(c="last_page_id") -> Column:
 def distinct_page_rows(spark, root) -> DataFrame:
     """Page rows with identical repeated lines counted once (a copy keeping the new-visitor claim
     wins)."""
-    p = page_rows(spark, root)
+    return _distinct_pages(page_rows(spark, root))
+
+
+def _distinct_pages(p: DataFrame) -> DataFrame:
     return p.groupBy("line").agg(F.max(F.struct("is_new", "mid", "ts", "page_id", "last_page_id", "item",
                                                 "item_type", "during_time", "vc", "ch", "ar", "uid")).alias("r")) \
         .select("line", "r.*")
@@ -295,7 +301,11 @@ def daily_first_visits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _first_visits(spark, root) -> DataFrame:
-    p = distinct_page_rows(spark, root).where(_is_entry())
+    return _first_visits_from(distinct_page_rows(spark, root))
+
+
+def _first_visits_from(distinct_pages: DataFrame) -> DataFrame:
+    p = distinct_pages.where(_is_entry())
     p = p.withColumn("day", F.to_date(F.timestamp_millis("ts")))
     first = p.groupBy("mid", "day").agg(F.min(F.struct("ts", "page_id", (-F.col("is_new").cast("int")).alias("n"),
                                                        "is_new", "vc", "ch", "ar")).alias("f"))
@@ -305,7 +315,11 @@ def _first_visits(spark, root) -> DataFrame:
 
 
 def _bounce_rows(spark, root, within: int = 10_000, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    p = distinct_page_rows(spark, root).withColumn("__entry", _is_entry())
+    return _bounces_from(distinct_page_rows(spark, root), within, block_rows)
+
+
+def _bounces_from(distinct_pages: DataFrame, within: int = 10_000, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    p = distinct_pages.withColumn("__entry", _is_entry())
     nxt = with_lookahead(p, ["mid"], [F.col("ts"), F.col("page_id")], F.floor(F.col("ts") / F.lit(3_600_000)),
                          ["ts", "__entry"], block_rows)
     bounce = F.col("__entry") & (F.col("ts_next").isNull() | F.col("__entry_next") |
@@ -323,12 +337,14 @@ def visitor_stats(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
     """Ten-second visitor summary per app version, channel, area and new flag: first visits, page
     views, sessions (entry pages), bounces, time spent and latest time counted."""
     keys = ["vc", "ch", "ar", "is_new"]
-    p = page_rows(spark, root).select(*keys, "ts", F.lit(0).alias("uv"), F.lit(1).alias("pv"),
+    checkpoint_root(spark)
+    pages = page_rows(spark, root).checkpoint(eager=True)
+    p = pages.select(*keys, "ts", F.lit(0).alias("uv"), F.lit(1).alias("pv"),
                                       F.when(_is_entry(), 1).otherwise(0).alias("sv"), F.lit(0).alias("bc"),
                                       F.coalesce("during_time", F.lit(0)).alias("dur"))
-    uv = _first_visits(spark, root).select(*keys, "ts", F.lit(1).alias("uv"), F.lit(0).alias("pv"),
+    uv = _first_visits_from(_distinct_pages(pages)).select(*keys, "ts", F.lit(1).alias("uv"), F.lit(0).alias("pv"),
                                            F.lit(0).alias("sv"), F.lit(0).alias("bc"), F.lit(0).cast("long").alias("dur"))
-    b = _bounce_rows(spark, root).select(*keys, "ts", F.lit(0).alias("uv"), F.lit(0).alias("pv"), F.lit(0).alias("sv"),
+    b = _bounces_from(_distinct_pages(pages)).select(*keys, "ts", F.lit(0).alias("uv"), F.lit(0).alias("pv"), F.lit(0).alias("sv"),
                                          F.lit(1).alias("bc"), F.lit(0).cast("long").alias("dur"))
     u = p.unionByName(uv).unionByName(b)
     ws = floor_to(F.col("ts"), size * 1000)
@@ -433,9 +449,9 @@ def product_stats(spark: SparkSession, root: str, size: int = 10, as_of: str = D
         return df.select(*out)
 
     ms = F.floor(F.col("ts") / 1000)
-    clicks = rows.where((F.col("route") == "page") & (F.col("page_id") == "good_detail") &
-                        (F.col("item_type") == "sku_id")).withColumn("sku_id", F.col("item").try_cast("bigint"))
-    displays = rows.where((F.col("route") == "display") & (F.col("item_type") == "sku_id")) \
+    is_click = (F.col("route") == "page") & (F.col("page_id") == "good_detail")
+    is_display = F.col("route") == "display"
+    seen = rows.where((F.col("item_type") == "sku_id") & (is_click | is_display)) \
         .withColumn("sku_id", F.col("item").try_cast("bigint"))
     raw = raw_changes(spark, root)
 
@@ -451,8 +467,7 @@ def product_stats(spark: SparkSession, root: str, size: int = 10, as_of: str = D
     ow = order_wide_from(orders(spark, root), details(spark, root), dims, as_of)
     pw = payment_wide_from(payments(spark, root), ow)
     parts = [
-        frame(clicks, ms, click=F.lit(1)),
-        frame(displays, ms, display=F.lit(1)),
+        frame(seen, ms, click=is_click.cast("int"), display=is_display.cast("int")),
         frame(favors, F.col("sec"), favor=F.lit(1)),
         frame(carts, F.col("sec"), cart=F.lit(1)),
         frame(ow, F.unix_seconds("create_time"), sku_num=F.col("sku_num"), order_amount=F.col("split_total_amount"),
