@@ -5,13 +5,14 @@ graph analytics on the follow edges."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import jvm_split
 from shoplens.operators import cells as cellops
 from shoplens.operators import graph
 from shoplens.operators.ranking import top_k, top_n_per_group
+from shoplens.operators.sequences import number_rows
 from shoplens.session import work_path
 from shoplens.sources.tables import read_table
 
@@ -110,16 +111,25 @@ def minimum_spanning_forest(spark: SparkSession, root: str) -> DataFrame:
     return graph.minimum_spanning_forest(weighted_edges(spark, root))
 
 
-def common_friends(spark: SparkSession, root: str) -> DataFrame:
+def common_friends(spark: SparkSession, root: str, block: int = 1000) -> DataFrame:
     """For every pair ``a < b`` sharing followees: the shared followees, ascending.
 
-    The pairs of fans of one followee are produced by a self-join on the followee; adaptive
-    execution splits the partitions of followees with very many fans on both sides, so no single
-    task pairs all fans of a celebrity."""
+    The fans of a followee are split into blocks of at most ``block`` fans (by a hash of the fan),
+    and each task pairs one block with one other block of the same followee; a followee with d
+    fans becomes about (d / block)^2 / 2 tasks of bounded size instead of one task pairing all its
+    fans.  Each unordered pair of fans is produced by exactly one block pair."""
     g = follow_graph(spark, root)
-    a = g.select(F.col("fan_id").alias("user_a"), "followee_id")
-    b = g.select(F.col("fan_id").alias("user_b"), "followee_id")
-    pairs = a.join(b, "followee_id").where(F.col("user_a") < F.col("user_b"))
+    deg = g.groupBy("followee_id").agg(F.count(F.lit(1)).alias("deg"))
+    g = g.join(deg, "followee_id").withColumn("nb", F.ceil(F.col("deg") / F.lit(block)).cast("int")) \
+        .withColumn("blk", F.pmod(F.xxhash64("fan_id"), F.col("nb")).cast("int"))
+    # left copies: block i paired with every block j >= i; right copies: block j with every i <= j
+    left = g.select("followee_id", F.col("fan_id").alias("a"), F.col("blk").alias("i"),
+                    F.explode(F.sequence(F.col("blk"), F.col("nb") - 1)).alias("j"))
+    right = g.select("followee_id", F.col("fan_id").alias("b"), F.col("blk").alias("j"),
+                     F.explode(F.sequence(F.lit(0), F.col("blk"))).alias("i"))
+    pairs = left.join(right, ["followee_id", "i", "j"]).where(
+        (F.col("a") != F.col("b")) & ((F.col("i") != F.col("j")) | (F.col("a") < F.col("b"))))
+    pairs = pairs.select(F.least("a", "b").alias("user_a"), F.greatest("a", "b").alias("user_b"), "followee_id")
     return pairs.groupBy("user_a", "user_b").agg(F.sort_array(F.collect_set("followee_id")).alias("common"))
 
 
@@ -146,8 +156,11 @@ def author_timeline(spark: SparkSession, root: str, authors: list | None = None)
     if authors is not None:
         p = p.where(F.col("user_id").isin([int(a) for a in authors]))
     p = p.select(F.col("user_id").alias("author_id"), "ts", "content").distinct()
-    w = Window.partitionBy("author_id").orderBy(F.desc("ts"), F.asc("content"))
-    return p.select("author_id", F.row_number().over(w).cast("int").alias("seq"), "ts", "content")
+    # numbered per author in (hour bucket) partitions plus bucket offsets, so a prolific author is
+    # not numbered in one task; the bucket runs backwards with the newest-first order
+    numbered = number_rows(p, ["author_id"], [F.desc("ts"), F.asc("content")],
+                           -F.floor(F.col("ts") / F.lit(3_600_000)), "seq")
+    return numbered.select("author_id", F.col("seq").cast("int").alias("seq"), "ts", "content")
 
 
 def words(spark, root) -> DataFrame:

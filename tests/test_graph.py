@@ -68,3 +68,8 @@ def test_minimum_spanning_forest(spark, root):
     comp = models.components([(r[0], r[1]) for r in rows])
     full = models.components([(a, b) for a, b, _ in wedges if a != b])
     assert {v: full[v] for v in comp} == comp
+
+
+def test_common_friends_with_tiny_blocks(spark, root):
+    from tests.helpers import assert_same, duck
+    assert_same(social.common_friends(spark, root, block=2), duck(root), social.COMMON_FRIENDS_SQL)
