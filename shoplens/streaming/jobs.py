@@ -197,3 +197,53 @@ def rank_hot_item_panes(spark: SparkSession, sink: str, size: int = 3600, slide:
     return ranked.select(F.timestamp_seconds(F.col("ws") + size).alias("window_end"),
                          F.col("rank").cast("int").alias("rank"), "item_id",
                          F.col("view_count").cast("long").alias("view_count"))
+
+
+# --- warehouse streams --------------------------------------------------------------------------------
+
+def normalized_changes_stream(spark: SparkSession, root: str, sink: str, checkpoint: str):
+    """Read the change feed as a stream with its declared schema and append the normalised
+    changes to a change table (Parquet sink)."""
+    from shoplens.sources import changes
+    raw = read_table_stream(spark, root, "db_changes")
+    return _run(changes.normalize(raw).writeStream.format("parquet").option("path", sink), checkpoint)
+
+
+def route_changes_stream(spark: SparkSession, root: str, changes_table: str, facts: str, dims: str, checkpoint: str):
+    """Route each micro-batch of the change feed with the rules as they stand at that batch: the
+    rules are re-read from the stored change table every batch, fact rows are appended as JSON
+    with one folder per topic and dimension rows are appended for the dimension job."""
+    from shoplens.sources import changes as ch
+    raw = read_table_stream(spark, root, "db_changes")
+
+    def per_batch(df: DataFrame, batch_id: int):
+        s = df.sparkSession
+        normalized = ch.normalize(df)
+        normalized.write.mode("append").parquet(changes_table)
+        stored = s.read.parquet(changes_table)
+        rules = stored.where((F.col("database") == "shop_config") & (F.col("table_name") == "table_process")) \
+            .select(F.col("after")["source_table"].alias("source_table"),
+                    F.col("after")["operate_type"].alias("operate_type"), "after",
+                    F.struct("ts_ms", F.to_json("after").alias("img")).alias("o")) \
+            .groupBy("source_table", "operate_type").agg(F.max_by("after", "o").alias("rule"))
+        n = normalized.where((F.col("database") == "shop") & (F.col("type") != "delete"))
+        j = n.join(rules, (n["table_name"] == rules["source_table"]) & (n["type"] == rules["operate_type"]))
+        cols = F.transform(F.split(F.coalesce(F.col("rule")["sink_columns"], F.lit("")), ",", -1), lambda c: F.trim(c))
+        routed = j.select(F.col("rule")["sink_type"].alias("sink_type"), F.col("rule")["sink_table"].alias("sink_table"),
+                          "type", "ts_ms", F.map_filter("after", lambda k, v: F.array_contains(cols, k)).alias("data"),
+                          F.lit(batch_id).alias("batch_id"))
+        routed.where(F.col("sink_type") == "kafka").select(F.col("sink_table").alias("topic"), F.to_json("data").alias("value"),
+                                                           "batch_id").write.mode("append").partitionBy("topic").json(facts)
+        routed.where(F.col("sink_type") == "hbase").write.mode("append").parquet(dims)
+    return _run(raw.writeStream.foreachBatch(per_batch), checkpoint)
+
+
+def daily_first_visits_stream(pages: DataFrame, delay: str = "10 seconds") -> DataFrame:
+    """First entry page per device and UTC day over a page-row stream ``(mid, ts ms, page_id,
+    last_page_id)``.  State is kept per device and day window and dropped once the watermark
+    passes the day's end, so no device state lives longer than a day plus the delay."""
+    p = pages.where(F.col("last_page_id").isNull() | (F.col("last_page_id") == "")) \
+        .withColumn("t", F.timestamp_millis("ts")).withWatermark("t", delay)
+    first = p.groupBy("mid", F.window("t", "1 day").alias("w")).agg(F.min(F.struct("ts", "page_id")).alias("f"))
+    return first.select("mid", F.to_date(F.col("w.start")).alias("day"), F.col("f.ts").alias("ts"),
+                        F.col("f.page_id").alias("page_id"))

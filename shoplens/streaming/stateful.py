@@ -77,14 +77,46 @@ class PayTimeoutMachine:
         return st, out
 
 
+class BounceMachine:
+    """Entry pages after which the device leaves (see ``shoplens.plans.warehouse.bounces``): an
+    entry page is pending until the next page of the device arrives or ``within`` ms pass."""
+
+    def __init__(self, within: int = 10_000):
+        self.within = within
+
+    def initial(self):
+        return None
+
+    def deadline(self, st):
+        return None if st is None else st[0] + self.within
+
+    def on_time(self, key, st, now):
+        if st is not None and now >= st[0] + self.within:
+            return None, [(key, st[0], st[1])]
+        return st, []
+
+    def feed(self, key, st, row):
+        ts, page_id, last_page_id = row
+        entry = last_page_id is None or last_page_id == ""
+        st, out = self.on_time(key, st, ts)
+        if st is not None:
+            if entry:
+                out = out + [(key, st[0], st[1])]
+            st = None
+        if entry:
+            st = [ts, page_id]
+        return st, out
+
+
 def ordered_state_stream(stream: DataFrame, key: str, ts: str, order: Callable, columns: list, machine,
-                         out_schema: str, delay: str) -> DataFrame:
+                         out_schema: str, delay: str, unit_ms: int = 1000) -> DataFrame:
     """Run ``machine`` per ``key`` over rows released in ``order`` once the watermark passes them.
 
-    ``ts`` is in epoch seconds; ``order(row)`` gives the sort key of a released row tuple
-    ``(ts, *columns)``; ``delay`` is the watermark delay."""
+    ``ts`` counts units of ``unit_ms`` milliseconds (1000 for epoch seconds, 1 for milliseconds);
+    ``order(row)`` gives the sort key of a released row tuple ``(ts, *columns)``; ``delay`` is the
+    watermark delay."""
     names = [s.strip().split(" ")[0] for s in out_schema.split(",")]
-    s = stream.withColumn("__t", F.timestamp_seconds(F.col(ts))).withWatermark("__t", delay)
+    s = stream.withColumn("__t", F.timestamp_millis(F.col(ts) * unit_ms)).withWatermark("__t", delay)
 
     def run(k, pdfs, state):
         key_value = k[0]
@@ -97,7 +129,7 @@ def ordered_state_stream(stream: DataFrame, key: str, ts: str, order: Callable,
         for pdf in pdfs:
             buffer.extend(zip(*(pdf[c].tolist() for c in [ts, *columns])))
         wm_ms = state.getCurrentWatermarkMs()
-        now = wm_ms // 1000 if wm_ms > 0 else None
+        now = wm_ms // unit_ms if wm_ms > 0 else None
         out = []
         if now is not None:
             buffer.sort(key=order)
@@ -112,7 +144,7 @@ def ordered_state_stream(stream: DataFrame, key: str, ts: str, order: Callable,
         if nxt or buffer:
             state.update((json.dumps(buffer), json.dumps(mst)))
             if nxt:
-                state.setTimeoutTimestamp(max(min(nxt) * 1000 + 1, (wm_ms if wm_ms > 0 else 0) + 1))
+                state.setTimeoutTimestamp(max(min(nxt) * unit_ms + 1, (wm_ms if wm_ms > 0 else 0) + 1))
         else:
             state.remove()
         if out:
@@ -138,3 +170,11 @@ def order_pay_timeout_stream(orders: DataFrame, within: int = 900, delay: str =
     d = orders.where(F.col("event_type").isin("create", "pay"))
     return ordered_state_stream(d, "order_id", "ts", lambda r: (r[0], 0 if r[1] == "create" else 1), ["event_type"],
                                 PayTimeoutMachine(within), "order_id long, result string, result_ts long", delay)
+
+
+def bounces_stream(pages: DataFrame, within: int = 10_000, delay: str = "11 seconds") -> DataFrame:
+    """Streaming bounces over page rows ``(mid, ts ms, page_id, last_page_id)``: a bounce is
+    emitted when the next page of the device is an entry page or when ``within`` ms of event time
+    pass without one."""
+    return ordered_state_stream(pages, "mid", "ts", lambda r: (r[0], r[1] or ""), ["page_id", "last_page_id"],
+                                BounceMachine(within), "mid string, ts long, page_id string", delay, unit_ms=1)

@@ -119,3 +119,51 @@ def test_order_timeout_stream_matches_batch(spark, sf001, tmp_path):
                         str(tmp_path / "out"), str(tmp_path / "ck"))
     got = sorted(tuple(r) for r in out.collect() if r[0] != -1)
     assert got == sorted(tuple(r) for r in payments.order_pay_timeout(spark, sf001).collect())
+
+
+def _page_stream_input(spark, sf001, tmp_path, future_ts):
+    """Distinct page rows written as a few files, plus one far-future entry page (made up for the
+    test) that moves event time past every deadline."""
+    from shoplens.plans import warehouse
+    pages = warehouse.distinct_page_rows(spark, sf001).select("mid", "ts", "page_id", "last_page_id").orderBy("ts")
+    root = str(tmp_path / "pages")
+    import time
+    # the file source takes files in modification-time order: write the time ranges one by one
+    bounds = pages.approxQuantile("ts", [1 / 3, 2 / 3], 0.0)
+    ranges = [F.col("ts") < bounds[0], (F.col("ts") >= bounds[0]) & (F.col("ts") < bounds[1]), F.col("ts") >= bounds[1]]
+    for cond in ranges:
+        pages.where(cond).coalesce(1).write.mode("append").parquet(root)
+        time.sleep(1.1)
+    fut = spark.createDataFrame([("~future", future_ts, "home", None)], "mid string, ts long, page_id string, last_page_id string")
+    fut.write.mode("append").parquet(root)
+    return spark.readStream.schema("mid string, ts long, page_id string, last_page_id string") \
+        .option("maxFilesPerTrigger", 1).parquet(root)
+
+
+def test_bounces_and_first_visits_streams_match_batch(spark, sf001, tmp_path):
+    from shoplens.plans import warehouse
+    from shoplens.streaming.jobs import daily_first_visits_stream
+    from shoplens.streaming.stateful import bounces_stream
+    last = warehouse.page_rows(spark, sf001).agg(F.max("ts")).first()[0]
+    stream = _page_stream_input(spark, sf001, tmp_path, last + 10 * 86_400_000)
+    b = _run_to_table(spark, bounces_stream(stream), str(tmp_path / "b"), str(tmp_path / "ckb"))
+    got = sorted(tuple(r) for r in b.collect() if r[0] != "~future")
+    assert got == sorted(tuple(r) for r in warehouse.bounces(spark, sf001).collect())
+    stream = _page_stream_input(spark, sf001, tmp_path / "x", last + 10 * 86_400_000)
+    f = _run_to_table(spark, daily_first_visits_stream(stream), str(tmp_path / "f"), str(tmp_path / "ckf"))
+    got = sorted(tuple(r) for r in f.collect() if r[0] != "~future")
+    assert got == sorted(tuple(r) for r in warehouse.daily_first_visits(spark, sf001).collect())
+
+
+def test_change_streams(spark, sf001, tmp_path):
+    from shoplens.plans import warehouse
+    sink = str(tmp_path / "changes")
+    jobs.normalized_changes_stream(spark, sf001, sink, str(tmp_path / "ck1"))
+    assert spark.read.parquet(sink).count() == warehouse.normalize_changes(spark, sf001).count()
+    jobs.route_changes_stream(spark, sf001, str(tmp_path / "store"), str(tmp_path / "facts"), str(tmp_path / "dims"),
+                              str(tmp_path / "ck2"))
+    facts = spark.read.json(str(tmp_path / "facts")).count()
+    dims = spark.read.parquet(str(tmp_path / "dims")).count()
+    routed = warehouse.route_changes(spark, sf001)
+    assert facts == routed.where("sink_type = 'kafka'").count()
+    assert dims == routed.where("sink_type = 'hbase'").count()
