@@ -76,3 +76,21 @@ def zip_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[Colu
     out = lp2.join(rp2, "__pos", "full_outer").withColumn("__check", check)
     return (out.where(F.col("__check").isNull()).withColumnRenamed("__pos", "pos")
             .drop("__l_present", "__r_present", "__check"))
+
+
+def lookup(facts: DataFrame, dim: DataFrame, on: str, columns: Sequence[str], defaults: dict | None = None,
+           order: Column | None = None, broadcast_max_rows: int = 1_000_000) -> DataFrame:
+    """Left lookup of dimension ``columns`` by key ``on``, with defaults for facts without a match.
+
+    When a key repeats in the dimension, the row with the largest ``order`` wins (the last loaded
+    one).  The dimension is broadcast only after counting it: at most ``broadcast_max_rows`` keys
+    go to every task; a larger dimension is joined by shuffling both sides."""
+    d = dim.select(on, *columns)
+    if order is not None:
+        d = dim.groupBy(on).agg(F.max_by(F.struct(*columns), order).alias("__v")).select(on, "__v.*")
+    n_keys = d.count()
+    side = F.broadcast(d) if n_keys <= broadcast_max_rows else d.hint("merge")
+    out = facts.join(side, on, "left")
+    for c, v in (defaults or {}).items():
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
+    return out

@@ -117,3 +117,14 @@ def top_lines_per_group(df: DataFrame, group: str, order: Sequence[Column], n: i
     """The first ``n`` rows of every group (secondary sort, then cut)."""
     w = Window.partitionBy(group).orderBy(*order)
     return df.withColumn("__n", F.row_number().over(w)).where(F.col("__n") <= n).drop("__n")
+
+
+def traffic_totals(df: DataFrame, line: str = "line", key_index: int = 1, sep: str = "\t") -> DataFrame:
+    """Per key field: upload and download byte sums and their total, the byte fields taken third
+    and second from the end of each ragged line."""
+    f = F.split(F.col(line), sep, -1)
+    up = F.try_element_at(f, F.lit(-3)).try_cast("long")
+    down = F.try_element_at(f, F.lit(-2)).try_cast("long")
+    rows = df.select(F.try_element_at(f, F.lit(key_index + 1)).alias("key"), up.alias("up"), down.alias("down"))
+    return rows.groupBy("key").agg(F.sum("up").alias("up"), F.sum("down").alias("down")) \
+        .withColumn("total", F.col("up") + F.col("down"))

@@ -100,3 +100,22 @@ def export_documents(df: DataFrame, index: str, fields: Sequence[str]) -> DataFr
     """One search-index document per row, all values as strings: ``(index_name, doc)``."""
     doc = F.to_json(F.struct(*[F.col(f).cast("string").alias(f) for f in fields]))
     return df.select(F.lit(index).alias("index_name"), doc.alias("doc"))
+
+
+def read_topic(spark: SparkSession, path: str, schema: T.StructType | str | None = None, fmt: str = "text",
+               sep: str = ",", starting: str = "earliest") -> DataFrame:
+    """A stream of message values landed as text files (one record per line): raw ``value``
+    text, or records parsed from CSV or JSON with ``schema``.  ``starting='latest'`` skips the
+    files present at start.  A Kafka source yields the same ``value`` column."""
+    reader = spark.readStream.format("text")
+    if starting == "latest":
+        reader = reader.option("latestFirst", "true").option("maxFileAge", "0s")
+    lines = reader.load(path)
+    if fmt == "text":
+        return lines
+    ddl = schema if isinstance(schema, str) else schema.simpleString()[7:-1]
+    if fmt == "csv":
+        return lines.select(F.from_csv("value", ddl, {"sep": sep}).alias("r")).select("r.*")
+    if fmt == "json":
+        return lines.select(F.from_json("value", ddl).alias("r")).select("r.*")
+    raise ValueError(f"unknown format {fmt!r}")

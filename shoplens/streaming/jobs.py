@@ -247,3 +247,11 @@ def daily_first_visits_stream(pages: DataFrame, delay: str = "10 seconds") -> Da
     first = p.groupBy("mid", F.window("t", "1 day").alias("w")).agg(F.min(F.struct("ts", "page_id")).alias("f"))
     return first.select("mid", F.to_date(F.col("w.start")).alias("day"), F.col("f.ts").alias("ts"),
                         F.col("f.page_id").alias("page_id"))
+
+
+def with_event_time(df: DataFrame, col: str, unit: str = "s", delay: str = "0 seconds",
+                    out: str = "event_time") -> DataFrame:
+    """Assign event time from an epoch column (``s`` or ``ms``) and declare how late rows may be:
+    ``delay`` 0 for ascending input, a bounded delay otherwise."""
+    t = F.timestamp_seconds(F.col(col)) if unit == "s" else F.timestamp_millis(F.col(col))
+    return df.withColumn(out, t).withWatermark(out, delay)

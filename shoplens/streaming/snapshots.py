@@ -56,3 +56,24 @@ def commit_batch(batch: DataFrame, batch_id: int, table: str, schema: str,
     merged = merge(previous, batch)
     merged.write.mode("overwrite").parquet(version_path(table, batch_id))
     return True
+
+
+def upsert_latest(batch: DataFrame, batch_id: int, table: str, schema: str, keys: list, order_cols: list) -> bool:
+    """Keep the newest row per key (largest ``order_cols``) in a versioned table; once per batch."""
+    from pyspark.sql import functions as F
+
+    def merge(previous: DataFrame, b: DataFrame) -> DataFrame:
+        u = previous.unionByName(b)
+        values = [c for c in u.columns if c not in keys]
+        best = u.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order_cols)).alias("__v"))
+        return best.select(*keys, "__v.*")
+    return commit_batch(batch, batch_id, table, schema, merge)
+
+
+def upsert_additive(batch: DataFrame, batch_id: int, table: str, schema: str, keys: list, values: list) -> bool:
+    """Add each batch's values to the stored totals per key; once per batch."""
+    from pyspark.sql import functions as F
+
+    def merge(previous: DataFrame, b: DataFrame) -> DataFrame:
+        return previous.unionByName(b).groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+    return commit_batch(batch, batch_id, table, schema, merge)

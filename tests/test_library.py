@@ -110,3 +110,34 @@ def test_general_operators(spark):
     obs_df, obs = rel.observed_totals(df, "totals", n=F.count(F.lit(1)), s=F.sum("v"))
     obs_df.collect()
     assert obs.get == {"n": 4, "s": 15}
+
+
+def test_lookup_topics_traffic_and_upserts(spark, tmp_path):
+    from shoplens.operators.joins import lookup
+    from shoplens.streaming import snapshots
+    facts = spark.createDataFrame([(1, "p1"), (2, "p9"), (3, "p2")], "id int, pid string")
+    dim = spark.createDataFrame([("p1", "old", 1), ("p1", "new", 2), ("p2", "two", 1)], "pid string, name string, v int")
+    got = sorted(tuple(r) for r in lookup(facts, dim, "pid", ["name"], {"name": "?"}, F.col("v")).collect())
+    assert got == [("p1", 1, "new"), ("p2", 3, "two"), ("p9", 2, "?")]
+    got2 = sorted(tuple(r) for r in lookup(facts, dim.where("v = 1"), "pid", ["name"], broadcast_max_rows=0).collect())
+    assert got2 == [("p1", 1, "old"), ("p2", 3, "two"), ("p9", 2, None)]
+    # Made-up ragged traffic lines for the test: id, phone, ip, [host], up, down, status.
+    lines = spark.createDataFrame([("1\t137\t1.1.1.1\tx.com\t10\t20\t200",), ("2\t137\t1.1.1.2\t5\t6\t200",),
+                                   ("3\t138\t1.1.1.3\t1\t2\t404",)], "line string")
+    t = sorted(tuple(r) for r in rel.traffic_totals(lines).collect())
+    assert t == [("137", 15, 26, 41), ("138", 1, 2, 3)]
+    d = tmp_path / "topic"
+    d.mkdir()
+    (d / "m1.txt").write_text('{"a": 1}\n{"a": 2}\n')
+    stream = files.read_topic(spark, str(d), "a long", "json")
+    q = stream.writeStream.format("memory").queryName("topic_test").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert sorted(r.a for r in spark.table("topic_test").collect()) == [1, 2]
+    table = str(tmp_path / "latest")
+    b0 = spark.createDataFrame([("k", 1, 5.0), ("j", 1, 1.0)], "id string, ts long, v double")
+    b1 = spark.createDataFrame([("k", 0, 9.0), ("k", 3, 2.0)], "id string, ts long, v double")
+    snapshots.upsert_latest(b0, 0, table, "id string, ts long, v double", ["id"], ["ts"])
+    snapshots.upsert_latest(b1, 1, table, "id string, ts long, v double", ["id"], ["ts"])
+    snapshots.upsert_latest(b1, 1, table, "id string, ts long, v double", ["id"], ["ts"])
+    assert sorted(tuple(r) for r in snapshots.read_latest(spark, table, "id string, ts long, v double").collect()) == [
+        ("j", 1, 1.0), ("k", 3, 2.0)]
