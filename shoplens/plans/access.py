@@ -69,8 +69,8 @@ def clean_log_lines(spark: SparkSession, root: str, min_fields: int = 12) -> Dat
 def clean_log_counts(spark: SparkSession, root: str, min_fields: int = 12) -> DataFrame:
     """One row: the numbers of kept and dropped lines of ``clean_log_lines``."""
     kept = F.size(jvm_split(F.col("line"), " ")) >= min_fields
-    return lines(spark, root).agg(F.sum(kept.cast("long")).alias("kept"),
-                                  F.sum((~kept).cast("long")).alias("dropped"))
+    return lines(spark, root).agg(F.coalesce(F.sum(kept.cast("long")), F.lit(0).cast("long")).alias("kept"),
+                                  F.coalesce(F.sum((~kept).cast("long")), F.lit(0).cast("long")).alias("dropped"))
 
 
 def lines_per_ip(spark: SparkSession, root: str) -> DataFrame:
@@ -241,3 +241,8 @@ select line, case when not regexp_full_match(p[9], '[0-9]{1,9}') then 'other'
                   when p[9]::int between 500 and 599 then 'server_error' else 'other' end as bucket
 from v
 """
+
+CLEAN_LOG_COUNTS_SQL = """
+select count(*) filter (where len(string_split(rtrim(line, ' '), ' ')) >= 12) as kept,
+       count(*) filter (where len(string_split(rtrim(line, ' '), ' ')) < 12) as dropped from access_lines
+"""

@@ -159,3 +159,8 @@ select make_timestamp(e * 1000000) as window_end,
                          ',' order by b) || ']' as series
 from e group by e
 """
+
+CAP_WARNINGS_SQL = """
+select user_id, ad_id, make_date(1970, 1, 1) + (ts // 86400)::int as day, 'user clicked ad over 50 times today' as warning
+from ad_clicks group by user_id, ad_id, ts // 86400 having count(*) > 50
+"""
