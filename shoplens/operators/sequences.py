@@ -166,6 +166,8 @@ def map_segments(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
             if tail:
                 yield pd.DataFrame(tail, columns=names)
 
+    from shoplens.session import ship_package
+    ship_package(df.sparkSession)
     d = df.select(*keys, seg_col, rn_col, *[c for c in cols if c not in keys]) \
         .withColumn("__grp", F.floor(F.col(seg_col) / F.lit(block_rows)))
     d = d.repartition(*keys, "__grp").sortWithinPartitions(*keys, seg_col, rn_col)

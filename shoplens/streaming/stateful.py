@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from shoplens.session import ship_package
+
 
 class BurstMachine:
     """Login failure bursts (see ``shoplens.plans.logins.login_failure_bursts``)."""
@@ -108,6 +110,83 @@ class BounceMachine:
         return st, out
 
 
+class RiseMachine:
+    """Sustained temperature rise (see ``shoplens.plans.sensors.sustained_rise``)."""
+
+    def __init__(self, duration: int = 5):
+        self.duration = duration
+
+    def initial(self):
+        return [None, None]          # armed time, previous temperature
+
+    def deadline(self, st):
+        return None if st[0] is None else st[0] + self.duration
+
+    def on_time(self, key, st, now):
+        if st[0] is not None and now >= st[0] + self.duration:
+            return [None, st[1]], [(key, st[0], st[0] + self.duration)]
+        return st, []
+
+    def feed(self, key, st, row):
+        ts, temp = row
+        st, out = self.on_time(key, st, ts)
+        armed, prev = st
+        if prev is None or temp >= prev:
+            armed = ts if armed is None else armed
+        else:
+            armed = None
+        return [armed, temp], out
+
+
+class JumpMachine:
+    """Temperature jumps between consecutive readings (see ``shoplens.plans.sensors.value_jumps``)."""
+
+    def __init__(self, threshold: float = 10.0):
+        self.threshold = threshold
+
+    def initial(self):
+        return None
+
+    def deadline(self, st):
+        return None
+
+    def on_time(self, key, st, now):
+        return st, []
+
+    def feed(self, key, st, row):
+        ts, temp = row
+        out = [(key, ts, st, temp)] if st is not None and abs(temp - st) >= self.threshold else []
+        return temp, out
+
+
+class FailRunMachine:
+    """``n`` adjacent failures within ``within`` seconds (pairs with ``n=2``, ``within`` inclusive;
+    runs with ``n=3``, strict)."""
+
+    def __init__(self, n: int, within: int, inclusive: bool):
+        self.n, self.within, self.inclusive = n, within, inclusive
+
+    def initial(self):
+        return []
+
+    def deadline(self, st):
+        return None
+
+    def on_time(self, key, st, now):
+        return st, []
+
+    def feed(self, key, st, row):
+        ts, state = row
+        last = (st + [[ts, state]])[-self.n:]
+        out = []
+        if len(last) == self.n and all(s == "fail" for _, s in last):
+            span = ts - last[0][0]
+            ok = (0 <= span <= self.within) if self.inclusive else (span < self.within)
+            if ok:
+                out = [(key, last[0][0], ts)]
+        return (last[-(self.n - 1):] if self.n > 1 else []), out
+
+
 def ordered_state_stream(stream: DataFrame, key: str, ts: str, order: Callable, columns: list, machine,
                          out_schema: str, delay: str, unit_ms: int = 1000) -> DataFrame:
     """Run ``machine`` per ``key`` over rows released in ``order`` once the watermark passes them.
@@ -115,6 +194,7 @@ def ordered_state_stream(stream: DataFrame, key: str, ts: str, order: Callable,
     ``ts`` counts units of ``unit_ms`` milliseconds (1000 for epoch seconds, 1 for milliseconds);
     ``order(row)`` gives the sort key of a released row tuple ``(ts, *columns)``; ``delay`` is the
     watermark delay."""
+    ship_package(stream.sparkSession)
     names = [s.strip().split(" ")[0] for s in out_schema.split(",")]
     s = stream.withColumn("__t", F.timestamp_millis(F.col(ts) * unit_ms)).withWatermark("__t", delay)
 
@@ -141,7 +221,9 @@ def ordered_state_stream(stream: DataFrame, key: str, ts: str, order: Callable,
             mst, o = machine.on_time(key_value, mst, now)
             out.extend(o)
         nxt = [t for t in ([min(r[0] for r in buffer)] if buffer else []) + [machine.deadline(mst)] if t is not None]
-        if nxt or buffer:
+        # the state stays while rows are buffered, a deadline is pending or the machine remembers
+        # something (a previous reading); one small state per key
+        if nxt or buffer or mst != machine.initial():
             state.update((json.dumps(buffer), json.dumps(mst)))
             if nxt:
                 state.setTimeoutTimestamp(max(min(nxt) * unit_ms + 1, (wm_ms if wm_ms > 0 else 0) + 1))
@@ -178,3 +260,29 @@ def bounces_stream(pages: DataFrame, within: int = 10_000, delay: str = "11 seco
     pass without one."""
     return ordered_state_stream(pages, "mid", "ts", lambda r: (r[0], r[1] or ""), ["page_id", "last_page_id"],
                                 BounceMachine(within), "mid string, ts long, page_id string", delay, unit_ms=1)
+
+
+def _rank_state(r):
+    return (r[0], 0 if r[1] == "fail" else 1 if r[1] == "success" else 2)
+
+
+def sustained_rise_stream(readings: DataFrame, duration: int = 5, delay: str = "10 seconds") -> DataFrame:
+    d = readings.where(F.col("temperature").isNotNull())
+    return ordered_state_stream(d, "id", "ts", lambda r: (r[0], r[1]), ["temperature"], RiseMachine(duration),
+                                "id string, armed_ts long, alert_ts long", delay)
+
+
+def value_jumps_stream(readings: DataFrame, threshold: float = 10.0, delay: str = "10 seconds") -> DataFrame:
+    d = readings.where(F.col("temperature").isNotNull())
+    return ordered_state_stream(d, "id", "ts", lambda r: (r[0], r[1]), ["temperature"], JumpMachine(threshold),
+                                "id string, ts long, prev_temp double, temp double", delay)
+
+
+def login_failure_pairs_stream(logins: DataFrame, within: int = 2, delay: str = "5 seconds") -> DataFrame:
+    return ordered_state_stream(logins, "user_id", "ts", _rank_state, ["state"], FailRunMachine(2, within, True),
+                                "user_id long, first_ts long, second_ts long", delay)
+
+
+def login_fail_runs_stream(logins: DataFrame, n: int = 3, within: int = 5, delay: str = "5 seconds") -> DataFrame:
+    return ordered_state_stream(logins, "user_id", "ts", _rank_state, ["state"], FailRunMachine(n, within, False),
+                                "user_id long, first_ts long, last_ts long", delay)

@@ -167,3 +167,28 @@ def test_change_streams(spark, sf001, tmp_path):
     routed = warehouse.route_changes(spark, sf001)
     assert facts == routed.where("sink_type = 'kafka'").count()
     assert dims == routed.where("sink_type = 'hbase'").count()
+
+
+def test_sensor_and_login_alert_streams_match_batch(spark, sf001, tmp_path):
+    from shoplens.plans import logins
+    from shoplens.sources.tables import read_table_stream
+    from shoplens.streaming import stateful
+    root = str(tmp_path / "in")
+    t = _split_table(sf001, "sensor_readings", root, 4)
+    last = max(t.column("ts").to_pylist())
+    # A far-future reading (made up for the test) moves event time past every timer.
+    pq.write_table(pa.table({"id": ["~future"], "ts": [last + 100_000], "temperature": [0.0]}),
+                   os.path.join(root, "sensor_readings.parquet", "part-999.parquet"))
+    for name, fn, batch in [("rise", stateful.sustained_rise_stream, sensors.sustained_rise),
+                            ("jumps", stateful.value_jumps_stream, sensors.value_jumps)]:
+        out = _run_to_table(spark, fn(read_table_stream(spark, root, "sensor_readings", 1)),
+                            str(tmp_path / name), str(tmp_path / f"ck-{name}"))
+        got = sorted(tuple(r) for r in out.collect() if r[0] != "~future")
+        assert got == sorted(tuple(r) for r in batch(spark, sf001).collect()), name
+    lroot = str(tmp_path / "lin")
+    _split_table(sf001, "login_events", lroot, 3)
+    for name, fn, batch in [("pairs", stateful.login_failure_pairs_stream, logins.login_failure_pairs),
+                            ("runs", stateful.login_fail_runs_stream, logins.login_fail_runs)]:
+        out = _run_to_table(spark, fn(read_table_stream(spark, lroot, "login_events", 1)),
+                            str(tmp_path / name), str(tmp_path / f"ck-{name}"))
+        assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in batch(spark, sf001).collect()), name
