@@ -180,7 +180,15 @@ def late_requests(spark: SparkSession, root: str, size: int = 600, slide: int =
 
 
 def _hot_page_rows(spark, root, size, slide, delay, lateness) -> DataFrame:
-    d = lines(spark, root).withColumn("__pid", F.spark_partition_id()) \
+    return hot_page_rows_from(lines(spark, root), size, slide, delay, lateness)
+
+
+def hot_page_rows_from(raw: DataFrame, size: int = 600, slide: int = 5, delay: int = 1, lateness: int = 60,
+                       earlier_max: int | None = None) -> DataFrame:
+    """Page requests of ``raw`` lines (in arrival order) with the range ``[lo, hi]`` of window
+    starts they count in; ``earlier_max`` is the largest event time of rows that arrived before
+    ``raw`` (for a stream, the earlier micro-batches)."""
+    d = raw.withColumn("__pid", F.spark_partition_id()) \
         .withColumn("__seq", F.monotonically_increasing_id())
     valid = access_log.tag_valid(d).where("is_valid")
     valid = valid.withColumn("sec", F.unix_seconds("ts"))
@@ -193,7 +201,8 @@ def _hot_page_rows(spark, root, size, slide, delay, lateness) -> DataFrame:
         Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)).alias("__before"))
     # one row per input partition: its size is bounded by the partition count
     valid = valid.join(F.broadcast(prior), "__pid", "left")
-    wm = F.greatest(F.col("__prev_max"), F.col("__before")) - F.lit(delay)
+    start = F.lit(earlier_max).cast("long") if earlier_max is not None else F.lit(None).cast("long")
+    wm = F.greatest(F.col("__prev_max"), F.col("__before"), start) - F.lit(delay)
     pages = valid.select(f[0].alias("ip"), f[1].alias("user_name"), "ts", f[5].alias("method"), f[6].alias("url"),
                          "sec", wm.alias("wm"))
     pages = pages.where((F.col("method") == "GET") & ~F.col("url").rlike(STATIC_SUFFIX_PATTERN))

@@ -255,3 +255,85 @@ def with_event_time(df: DataFrame, col: str, unit: str = "s", delay: str = "0 se
     ``delay`` 0 for ascending input, a bounded delay otherwise."""
     t = F.timestamp_seconds(F.col(col)) if unit == "s" else F.timestamp_millis(F.col(col))
     return df.withColumn(out, t).withWatermark(out, delay)
+
+
+# --- capped clicks and hot pages as streams ------------------------------------------------------------
+
+def cap_ad_clicks_stream(spark: SparkSession, root: str, out: str, checkpoint: str, cap: int = 50):
+    """Per-day click cap across micro-batches: stored counts per (user, ad, day) decide how many of
+    a batch's clicks may still pass; passed clicks and one warning per group crossing the cap are
+    written per batch id (``passed/batch_id=N``, ``warnings/batch_id=N``), so a replayed batch
+    rewrites only its own folders; the counts commit once per batch id."""
+    from shoplens.operators.ranking import top_n_per_group
+    clicks = read_table_stream(spark, root, "ad_clicks")
+    keys = ["user_id", "ad_id", "day"]
+    counts_table = f"{out}/counts"
+
+    def per_batch(df: DataFrame, batch_id: int):
+        s = df.sparkSession
+        stored = snapshots.read_latest(s, counts_table, GROUP_COUNTS_SCHEMA, before=batch_id)
+        d = df.withColumn("day", F.to_date(F.timestamp_seconds("ts")))
+        ranked = top_n_per_group(d, keys, [F.col("ts"), F.col("province"), F.col("city").asc_nulls_first()], cap, "__n")
+        passed = ranked.join(stored, keys, "left").where(F.col("__n") + F.coalesce("clicks", F.lit(0)) <= cap)
+        passed.select("user_id", "ad_id", "area", "province", "city", "ts") \
+            .write.mode("overwrite").parquet(f"{out}/passed/batch_id={batch_id}")
+        batch_counts = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
+        crossing = batch_counts.join(stored.withColumnRenamed("clicks", "before"), keys, "left") \
+            .withColumn("before", F.coalesce("before", F.lit(0))) \
+            .where((F.col("before") <= cap) & (F.col("before") + F.col("clicks") > cap))
+        crossing.select(*keys).write.mode("overwrite").parquet(f"{out}/warnings/batch_id={batch_id}")
+        snapshots.upsert_additive(batch_counts, batch_id, counts_table, GROUP_COUNTS_SCHEMA, keys, ["clicks"])
+    return _run(clicks.writeStream.foreachBatch(per_batch), checkpoint)
+
+
+HOT_PAGE_COUNTS_SCHEMA = "ws bigint, url string, view_count bigint"
+
+
+def hot_pages_stream(spark: SparkSession, root: str, out: str, checkpoint: str, size: int = 600, slide: int = 5,
+                     n: int = 3, delay: int = 1, lateness: int = 60):
+    """Hot pages over the access-line stream with late rows revising rankings.
+
+    Each micro-batch applies the per-arrival watermark rule, continuing from the largest event
+    time of earlier batches (kept in a versioned one-row table): rows count only in windows whose
+    end plus ``lateness`` is still after their watermark, rows counting nowhere go to
+    ``late/batch_id=N``.  Window counts are added to a versioned table, and the rankings of every
+    window the batch touched are rewritten in ``rankings/batch_id=N`` (newest batch wins)."""
+    from shoplens.operators.ranking import top_n_per_group
+    from shoplens.plans.access import hot_page_rows_from
+    # one file per trigger: inside a batch the arrival order is the order of a single file
+    lines = read_table_stream(spark, root, "access_lines", max_files_per_trigger=1)
+    counts_table, max_table = f"{out}/counts", f"{out}/max_ts"
+
+    def per_batch(df: DataFrame, batch_id: int):
+        s = df.sparkSession
+        prev = snapshots.read_latest(s, max_table, "max_ts bigint", before=batch_id).first()
+        earlier = prev[0] if prev is not None else None
+        rows = hot_page_rows_from(df, size, slide, delay, lateness, earlier)
+        rows.where(F.col("lo") > F.col("hi")).select("ip", "user_name", "ts", "method", "url") \
+            .write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
+        counted = rows.where(F.col("lo") <= F.col("hi"))
+        per_window = (counted.groupBy("lo", "hi", "url").agg(F.count(F.lit(1)).alias("c"))
+                      .select(F.explode(F.sequence("lo", "hi", F.lit(slide))).alias("ws"), "url", "c")
+                      .groupBy("ws", "url").agg(F.sum("c").alias("view_count")))
+        snapshots.upsert_additive(per_window, batch_id, counts_table, HOT_PAGE_COUNTS_SCHEMA, ["ws", "url"],
+                                  ["view_count"])
+        totals = snapshots.read_latest(s, counts_table, HOT_PAGE_COUNTS_SCHEMA)
+        touched = per_window.select("ws").distinct()
+        ranked = top_n_per_group(totals.join(touched, "ws", "left_semi"), ["ws"],
+                                 [F.desc("view_count"), F.asc("url")], n)
+        ranked.select(F.timestamp_seconds(F.col("ws") + size).alias("window_end"), F.col("rank").cast("int").alias("rank"),
+                      "url", "view_count").write.mode("overwrite").parquet(f"{out}/rankings/batch_id={batch_id}")
+        batch_max = df.select(F.split("line", " ", -1).alias("f")).select(
+            F.unix_seconds(F.try_to_timestamp(F.try_element_at("f", F.lit(4)), F.lit("dd/MM/yyyy:HH:mm:ss"))).alias("t"))
+        new_max = batch_max.agg(F.max("t").alias("max_ts"))
+        snapshots.commit_batch(new_max, batch_id, max_table, "max_ts bigint",
+                               lambda previous, b: previous.unionByName(b).agg(F.max("max_ts").alias("max_ts")))
+    return _run(lines.writeStream.foreachBatch(per_batch), checkpoint)
+
+
+def latest_rankings(spark: SparkSession, out: str) -> DataFrame:
+    """The current ranking of every window from ``hot_pages_stream``: for each window, the rows of
+    the newest batch that rewrote it."""
+    r = spark.read.parquet(f"{out}/rankings")
+    newest = r.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
+    return r.join(newest, ["window_end", "batch_id"]).select("window_end", "rank", "url", "view_count")

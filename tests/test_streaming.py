@@ -192,3 +192,25 @@ def test_sensor_and_login_alert_streams_match_batch(spark, sf001, tmp_path):
         out = _run_to_table(spark, fn(read_table_stream(spark, lroot, "login_events", 1)),
                             str(tmp_path / name), str(tmp_path / f"ck-{name}"))
         assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in batch(spark, sf001).collect()), name
+
+
+def test_cap_and_hot_pages_streams_match_batch(spark, sf001, tmp_path):
+    from shoplens.plans import access
+    root = str(tmp_path / "in")
+    _split_table(sf001, "ad_clicks", root, 3)
+    out = str(tmp_path / "cap")
+    jobs.cap_ad_clicks_stream(spark, root, out, str(tmp_path / "ck1"))
+    passed = spark.read.parquet(f"{out}/passed").drop("batch_id")
+    from collections import Counter
+    assert Counter(tuple(r) for r in passed.collect()) == Counter(tuple(r) for r in ads.cap_ad_clicks(spark, sf001).collect())
+    warned = spark.read.parquet(f"{out}/warnings").drop("batch_id")
+    assert sorted(tuple(r) for r in warned.collect()) == sorted(
+        tuple(r[:3]) for r in ads.cap_warnings(spark, sf001).collect())
+    root2 = str(tmp_path / "in2")
+    _split_table(sf001, "access_lines", root2, 3)
+    out2 = str(tmp_path / "hp")
+    jobs.hot_pages_stream(spark, root2, out2, str(tmp_path / "ck2"))
+    assert sorted(tuple(r) for r in jobs.latest_rankings(spark, out2).collect()) == sorted(
+        tuple(r) for r in access.hot_pages(spark, sf001).collect())
+    late = spark.read.parquet(f"{out2}/late").drop("batch_id")
+    assert late.count() == access.late_requests(spark, sf001).count()
