@@ -578,3 +578,15 @@ select make_timestamp((ts // 10000) * 10000 * 1000) as window_start,
        count(*) as keyword_count, 'search' as source
 from s group by all
 """
+
+MERGE_PAGE_COUNT_MAPS_SQL = _PAGE_LINES + """,
+c as (select mid, case when ts < 1772928000000 then 1 else 2 end as wk, page_id, count(*) as n
+      from pg where page_id is not null group by all),
+t as (select mid, page_id, sum(n)::bigint as n from c group by all),
+m as (select mid, map_from_entries(list((page_id, n))) as merged from t group by mid)
+select c.mid,
+       coalesce(map_from_entries(list((page_id, n)) filter (where wk = 1)), MAP {}) as week1,
+       coalesce(map_from_entries(list((page_id, n)) filter (where wk = 2)), MAP {}) as week2,
+       max(m.merged) as merged
+from c join m on c.mid is not distinct from m.mid group by c.mid
+"""

@@ -99,8 +99,26 @@ def test_order_and_payment_wide(spark, root):
                 if abs(gap) <= 5:
                     exp[(int(d["id"]), int(d["order_id"]))] += 1
                     ow_times.setdefault(int(d["order_id"]), []).append((int(d["id"]), wm.utc(o["create_time"])))
-    got = Counter((r["detail_id"], r["order_id"]) for r in wh.order_wide(spark, root).collect())
+    wide = wh.order_wide(spark, root).collect()
+    got = Counter((r["detail_id"], r["order_id"]) for r in wide)
     assert got == exp
+    dims = wm.dimensions(norm)
+
+    def dim(table, key, col):
+        return None if key is None else dims.get((table, str(key), col))
+    import datetime as dt
+    for r in wide:
+        assert r["province_name"] == dim("dim_base_province", r["province_id"], "name")
+        assert r["sku_name"] == dim("dim_sku_info", r["sku_id"], "sku_name")
+        assert r["user_gender"] == dim("dim_user_info", r["user_id"], "gender")
+        spu = dim("dim_sku_info", r["sku_id"], "spu_id")
+        assert r["spu_name"] == dim("dim_spu_info", spu, "spu_name")
+        assert r["tm_name"] == dim("dim_base_trademark", dim("dim_sku_info", r["sku_id"], "tm_id"), "tm_name")
+        assert r["category3_name"] == dim("dim_base_category3", dim("dim_sku_info", r["sku_id"], "category3_id"), "name")
+        birthday = dim("dim_user_info", r["user_id"], "birthday")
+        if birthday:
+            days = (dt.date(2026, 3, 15) - dt.date.fromisoformat(birthday)).days
+            assert r["user_age"] == days // 365
     pexp = Counter()
     for p in pays:
         if p.get("order_id") is None or p.get("create_time") is None or p.get("id") is None:
