@@ -136,16 +136,42 @@ def latest_user_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 # --- facts ----------------------------------------------------------------------------------------
 
-def orders(spark, root) -> DataFrame:
-    d = changes.inserted_images(raw_changes(spark, root), "shop", "order_info")
+#: Fact tables of the shop database read by the summaries.
+FACT_TABLES = ["order_info", "order_detail", "payment_info", "favor_info", "cart_info", "order_refund_info",
+               "comment_info"]
+
+
+def fact_inserts(spark: SparkSession, root: str, tables=None, materialize: bool = False) -> DataFrame:
+    """Distinct insert after-images ``(table_name, after)`` of shop fact tables from one scan of
+    the change feed; with ``materialize`` the layer is cut into the checkpoint folder, so a job
+    reading several fact tables scans the feed once."""
+    tables = list(tables or FACT_TABLES)
+    raw = raw_changes(spark, root)
+    d = raw.where((F.col("op") == "create") & F.col("topic").isin([f"cdc.shop.{t}" for t in tables]))
+    d = d.select("topic", "after").distinct().select(
+        F.try_element_at(F.split("topic", r"\.", -1), F.lit(3)).alias("table_name"),
+        F.from_json("after", changes.IMAGE_TYPE).alias("after"))
+    if materialize:
+        checkpoint_root(spark)
+        d = d.checkpoint(eager=True)
+    return d
+
+
+def _images(spark, root, table, inserts):
+    src = inserts if inserts is not None else fact_inserts(spark, root, [table])
+    return src.where(F.col("table_name") == table)
+
+
+def orders(spark, root, inserts: DataFrame | None = None) -> DataFrame:
+    d = _images(spark, root, "order_info", inserts)
     return d.select(field("id", "bigint").alias("order_id"), field("user_id", "bigint").alias("user_id"),
                     field("province_id", "bigint").alias("province_id"),
                     field("total_amount", MONEY).alias("total_amount"), field("feight_fee", MONEY).alias("feight_fee"),
                     utc_time("create_time").alias("create_time"))
 
 
-def details(spark, root) -> DataFrame:
-    d = changes.inserted_images(raw_changes(spark, root), "shop", "order_detail")
+def details(spark, root, inserts: DataFrame | None = None) -> DataFrame:
+    d = _images(spark, root, "order_detail", inserts)
     return d.select(field("id", "bigint").alias("detail_id"), field("order_id", "bigint").alias("order_id"),
                     field("sku_id", "bigint").alias("sku_id"), field("sku_num", "bigint").alias("sku_num"),
                     field("order_price", MONEY).alias("order_price"),
@@ -200,8 +226,8 @@ def order_wide_from(o: DataFrame, d: DataFrame, dims: dict, as_of: str = DEFAULT
                     "user_gender", "province_id", "province_name", "sku_name", "spu_name", "tm_name", "category3_name")
 
 
-def payments(spark, root) -> DataFrame:
-    d = changes.inserted_images(raw_changes(spark, root), "shop", "payment_info")
+def payments(spark, root, inserts: DataFrame | None = None) -> DataFrame:
+    d = _images(spark, root, "payment_info", inserts)
     return d.select(field("id", "bigint").alias("payment_id"), field("order_id", "bigint").alias("order_id"),
                     field("user_id", "bigint").alias("pay_user_id"), field("total_amount", MONEY).alias("pay_total"),
                     field("payment_type").alias("payment_type"), utc_time("create_time").alias("payment_time"))
@@ -453,10 +479,10 @@ def product_stats(spark: SparkSession, root: str, size: int = 10, as_of: str = D
     is_display = F.col("route") == "display"
     seen = rows.where((F.col("item_type") == "sku_id") & (is_click | is_display)) \
         .withColumn("sku_id", F.col("item").try_cast("bigint"))
-    raw = raw_changes(spark, root)
+    inserts = fact_inserts(spark, root, materialize=True)
 
     def facts(table, *cols):
-        d = changes.inserted_images(raw, "shop", table)
+        d = inserts.where(F.col("table_name") == table)
         return d.select(*cols, F.unix_seconds(utc_time("create_time")).alias("sec"))
     favors = facts("favor_info", field("sku_id", "bigint").alias("sku_id"))
     carts = facts("cart_info", field("sku_id", "bigint").alias("sku_id"))
@@ -464,8 +490,8 @@ def product_stats(spark: SparkSession, root: str, size: int = 10, as_of: str = D
                     field("order_id", "bigint").alias("oid"), field("refund_amount", MONEY).alias("amt"))
     comments = facts("comment_info", field("sku_id", "bigint").alias("sku_id"), field("appraise").alias("appraise"))
     dims = _dim_tables(spark, root)
-    ow = order_wide_from(orders(spark, root), details(spark, root), dims, as_of)
-    pw = payment_wide_from(payments(spark, root), ow)
+    ow = order_wide_from(orders(spark, root, inserts), details(spark, root, inserts), dims, as_of)
+    pw = payment_wide_from(payments(spark, root, inserts), ow)
     parts = [
         frame(seen, ms, click=is_click.cast("int"), display=is_display.cast("int")),
         frame(favors, F.col("sec"), favor=F.lit(1)),
