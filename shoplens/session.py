@@ -74,8 +74,9 @@ _SHIPPED: set = set()
 
 def ship_package(spark: SparkSession) -> None:
     """Make ``shoplens`` importable in the Python workers (once per context): the package is
-    zipped into the checkpoint folder and added with ``addPyFile``.  Needed wherever row data runs
-    through Python functions that refer to the package's classes."""
+    zipped in memory, written into the shared checkpoint folder and added with ``addPyFile``.
+    Needed wherever row data runs through Python functions that refer to the package's classes."""
+    import io
     import os
     import zipfile
 
@@ -84,19 +85,20 @@ def ship_package(spark: SparkSession) -> None:
     if ident in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark).rstrip("/")
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local_root:
-        target_dir = tempfile.mkdtemp(prefix="shoplens-pkg-")
-    else:
-        target_dir = os.path.join(local_root, "shoplens-pkg")
-        os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, f"shoplens-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(target, "w") as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
         for base, _, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = f"{checkpoint_root(spark).rstrip('/')}/shoplens-pkg/shoplens-{uuid.uuid4().hex[:8]}.zip"
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(target)
     _SHIPPED.add(ident)
