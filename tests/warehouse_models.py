@@ -132,7 +132,7 @@ def split_rows(lines):
             out.append(("page",) + base + (p.get("page_id"), p.get("last_page_id"), p.get("item"), p.get("item_type"),
                                            p.get("during_time"), None))
             for d in obj.get("displays") or []:
-                out.append(("display",) + base + (p.get("page_id"), p.get("last_page_id"), d.get("item"),
+                out.append(("display",) + base + (p.get("page_id"), None, d.get("item"),
                                                   d.get("item_type"), None, d.get("order")))
     return out
 
