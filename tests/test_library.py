@@ -141,3 +141,16 @@ def test_lookup_topics_traffic_and_upserts(spark, tmp_path):
     snapshots.upsert_latest(b1, 1, table, "id string, ts long, v double", ["id"], ["ts"])
     assert sorted(tuple(r) for r in snapshots.read_latest(spark, table, "id string, ts long, v double").collect()) == [
         ("j", 1, 1.0), ("k", 3, 2.0)]
+
+
+def test_catalog_table_lifecycle(spark, sf001):
+    from shoplens.plans import storage as plans_storage
+    from shoplens.sources import storage
+    counts = {r.table_name: r.row_count for r in plans_storage.load_catalog_tables(spark, sf001, "shop_test").collect()}
+    assert counts["city_info"] == 12 and counts["visit_actions"] > 0
+    assert set(storage.list_tables(spark, "shop_test")) == {"visit_actions", "city_info"}
+    assert storage.table_exists(spark, "shop_test", "city_info")
+    storage.truncate_table(spark, "shop_test", "city_info")
+    assert spark.table("shop_test.city_info").count() == 0
+    storage.drop_table(spark, "shop_test", "city_info")
+    assert not storage.table_exists(spark, "shop_test", "city_info")
