@@ -172,3 +172,45 @@ def map_segments(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
         .withColumn("__grp", F.floor(F.col(seg_col) / F.lit(block_rows)))
     d = d.repartition(*keys, "__grp").sortWithinPartitions(*keys, seg_col, rn_col)
     return d.mapInPandas(run, schema)
+
+
+def with_earlier_max(df: DataFrame, value_col: str, out_col: str = "earlier_max") -> DataFrame:
+    """Add ``out_col``: the largest ``value_col`` (a long) among the rows before each row in arrival
+    order, NULL for the first row.
+
+    Arrival order is the order of the input partitions and of the rows inside them, so ``df`` must
+    come straight from the scan (narrow transformations only).  Inside a partition the running
+    maximum is computed in place, vectorised over Arrow batches (no shuffle); the maxima of earlier
+    partitions come from a table with one row per partition, broadcast back (its size is bounded by
+    the partition count)."""
+    from pyspark.sql import types as T
+
+    d = df.withColumn("__pid", F.spark_partition_id())
+    schema = T.StructType(d.schema.fields + [T.StructField("__local", T.LongType())])
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        current = None
+        for pdf in batches:
+            v = pd.array(pdf[value_col], dtype="Int64")
+            filled = v.fillna(np.iinfo(np.int64).min).to_numpy(dtype=np.int64)
+            running = np.maximum.accumulate(filled)
+            before = np.empty_like(running)
+            before[1:] = running[:-1]
+            before[0] = np.iinfo(np.int64).min if current is None else current
+            if current is not None:
+                before = np.maximum(before, current)
+            current = int(running[-1]) if current is None else max(current, int(running[-1]))
+            out = pd.array(before, dtype="Int64")
+            out[before == np.iinfo(np.int64).min] = pd.NA
+            pdf["__local"] = out
+            yield pdf
+
+    local = d.mapInPandas(run, schema)
+    part_max = local.groupBy("__pid").agg(F.max(value_col).alias("__pmax"))
+    prior = part_max.select("__pid", F.max("__pmax").over(
+        Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)).alias("__before"))
+    out = local.join(F.broadcast(prior), "__pid", "left")
+    return out.withColumn(out_col, F.greatest("__local", "__before")).drop("__pid", "__local", "__before")

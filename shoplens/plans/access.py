@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import floor_to, jvm_split
 from shoplens.operators.ranking import top_k, top_n_per_group
+from shoplens.operators.sequences import with_earlier_max
 from shoplens.operators.windows import cluster_panes
 from shoplens.session import work_path
 from shoplens.sources import access_log
@@ -188,23 +189,15 @@ def hot_page_rows_from(raw: DataFrame, size: int = 600, slide: int = 5, delay: i
     """Page requests of ``raw`` lines (in arrival order) with the range ``[lo, hi]`` of window
     starts they count in; ``earlier_max`` is the largest event time of rows that arrived before
     ``raw`` (for a stream, the earlier micro-batches)."""
-    d = raw.withColumn("__pid", F.spark_partition_id()) \
-        .withColumn("__seq", F.monotonically_increasing_id())
-    valid = access_log.tag_valid(d).where("is_valid")
-    valid = valid.withColumn("sec", F.unix_seconds("ts"))
     f = F.col("fields")
-    # running maximum of earlier rows: within the input partition, then across partitions
-    w = Window.partitionBy("__pid").orderBy("__seq").rowsBetween(Window.unboundedPreceding, -1)
-    valid = valid.withColumn("__prev_max", F.max("sec").over(w))
-    part_max = valid.groupBy("__pid").agg(F.max("sec").alias("__pmax"))
-    prior = part_max.select("__pid", F.max("__pmax").over(
-        Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)).alias("__before"))
-    # one row per input partition: its size is bounded by the partition count
-    valid = valid.join(F.broadcast(prior), "__pid", "left")
+    valid = access_log.tag_valid(raw).where("is_valid").select(
+        f[0].alias("ip"), f[1].alias("user_name"), "ts", f[5].alias("method"), f[6].alias("url"),
+        F.unix_seconds("ts").alias("sec"))
+    # largest event time of earlier rows in arrival order, without reshuffling the rows
+    valid = with_earlier_max(valid, "sec", "__prev_max")
     start = F.lit(earlier_max).cast("long") if earlier_max is not None else F.lit(None).cast("long")
-    wm = F.greatest(F.col("__prev_max"), F.col("__before"), start) - F.lit(delay)
-    pages = valid.select(f[0].alias("ip"), f[1].alias("user_name"), "ts", f[5].alias("method"), f[6].alias("url"),
-                         "sec", wm.alias("wm"))
+    wm = F.greatest(F.col("__prev_max"), start) - F.lit(delay)
+    pages = valid.select("ip", "user_name", "ts", "method", "url", "sec", wm.alias("wm"))
     pages = pages.where((F.col("method") == "GET") & ~F.col("url").rlike(STATIC_SUFFIX_PATTERN))
     last = floor_to(F.col("sec"), slide)
     first = last - F.lit(size - slide)

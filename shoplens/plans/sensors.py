@@ -8,7 +8,7 @@ bounded partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import floor_to, java_string_hash, times_int32
@@ -16,6 +16,7 @@ from shoplens.operators.sequences import (
     DEFAULT_BLOCK_ROWS,
     cumulative,
     map_segments,
+    with_earlier_max,
     segment_starts,
     with_lookback,
 )
@@ -194,16 +195,8 @@ def route_late_readings(spark: SparkSession, root: str, size: int = 15, delay: i
     the largest earlier ts minus ``delay``.  ``on_time`` when its window end is after the
     watermark, ``revision`` when only the end plus ``lateness`` is, else ``late``.  The running
     maximum runs per input partition plus a prefix across partitions."""
-    d = readings(spark, root).withColumn("__pid", F.spark_partition_id()) \
-        .withColumn("__seq", F.monotonically_increasing_id())
-    w = Window.partitionBy("__pid").orderBy("__seq").rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("__prev_max", F.max("ts").over(w))
-    part_max = d.groupBy("__pid").agg(F.max("ts").alias("__pmax"))
-    prior = part_max.select("__pid", F.max("__pmax").over(
-        Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)).alias("__before"))
-    # one row per input partition: bounded by the partition count
-    d = d.join(F.broadcast(prior), "__pid", "left")
-    wm = F.greatest("__prev_max", "__before") - F.lit(delay)
+    d = with_earlier_max(readings(spark, root), "ts", "__prev_max")
+    wm = F.col("__prev_max") - F.lit(delay)
     end = floor_to(F.col("ts"), size) + F.lit(size)
     route = (F.when(wm.isNull() | (end > wm), "on_time").when(end + F.lit(lateness) > wm, "revision")
              .otherwise("late"))
