@@ -208,7 +208,7 @@ def hot_page_rows_from(raw: DataFrame, size: int = 600, slide: int = 5, delay: i
     return pages.withColumn("lo", lo).withColumn("hi", last)
 
 
-# --- reference SQL (DuckDB) for the tests --------------------------------------------------------------
+# --- expected-result SQL (DuckDB) for the tests --------------------------------------------------------------
 
 _VALID_LINES = """
 with f as (select line, string_split(line, ' ') as p from access_lines),

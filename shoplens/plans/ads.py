@@ -115,7 +115,7 @@ def click_trend(spark: SparkSession, root: str, bucket: int = 10, horizon: int =
     return series
 
 
-# --- reference SQL (DuckDB) for the tests --------------------------------------------------------------
+# --- expected-result SQL (DuckDB) for the tests --------------------------------------------------------------
 
 _NUMBERED_CLICKS = """
 with n as (select *, row_number() over (partition by user_id, ad_id, ts // 86400

@@ -17,7 +17,7 @@ from shoplens.operators.windows import cluster_panes, pane_size, window_starts_f
 from shoplens.sources.tables import read_table
 
 
-#: Reference SQL (DuckDB) for ``hot_items``: counts per one-hour window sliding by five minutes,
+#: Expected-result SQL (DuckDB) for ``hot_items``: counts per one-hour window sliding by five minutes,
 #: top five per window.
 HOT_ITEMS_SQL = """
 with pv as (select item_id, ts from behavior_log where behavior = 'pv'),

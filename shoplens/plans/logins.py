@@ -95,7 +95,7 @@ def login_failure_bursts(spark: SparkSession, root: str, within: int = 2, min_co
                         block_rows)
 
 
-# --- reference SQL (DuckDB) for the tests --------------------------------------------------------------
+# --- expected-result SQL (DuckDB) for the tests --------------------------------------------------------------
 
 _ORDERED_LOGINS = """
 with o as (select user_id, state, ts,

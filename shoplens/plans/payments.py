@@ -124,7 +124,7 @@ def merged_event_stream(spark: SparkSession, root: str) -> DataFrame:
     return logins.unionByName(orders)
 
 
-# --- reference SQL (DuckDB) for the tests --------------------------------------------------------------
+# --- expected-result SQL (DuckDB) for the tests --------------------------------------------------------------
 
 ORDER_PAY_TIMEOUT_SQL = """
 with c as (select order_id, min(ts) as c from order_events where event_type = 'create' group by all),

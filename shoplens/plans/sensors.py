@@ -246,7 +246,7 @@ def sustained_rise(spark: SparkSession, root: str, duration: int = 5,
                         _rise_step(duration, int(horizon)), _RISE_SCHEMA, block_rows)
 
 
-# --- reference SQL (DuckDB) for the tests --------------------------------------------------------------
+# --- expected-result SQL (DuckDB) for the tests --------------------------------------------------------------
 
 SENSOR_WINDOW_STATS_SQL = """
 select id, make_timestamp((ts // 10) * 10 * 1000000) as window_start,

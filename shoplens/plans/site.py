@@ -137,7 +137,7 @@ def session_page_lists(spark: SparkSession, root: str) -> DataFrame:
                                        F.count(F.lit(1)).alias("action_count"))
 
 
-# --- reference SQL (DuckDB) for the tests --------------------------------------------------------------
+# --- expected-result SQL (DuckDB) for the tests --------------------------------------------------------------
 
 _CATEGORY_COUNTS = """
 with k as (

@@ -260,7 +260,7 @@ def write_range_buckets(spark: SparkSession, root: str, out: str, splits: list |
     keys.repartition("bucket").sortWithinPartitions("row_key").write.mode("overwrite").partitionBy("bucket").parquet(out)
 
 
-# --- reference SQL (DuckDB) for the tests --------------------------------------------------------------
+# --- expected-result SQL (DuckDB) for the tests --------------------------------------------------------------
 
 _FOLLOWS = """
 with d as (select user_id, target_id,

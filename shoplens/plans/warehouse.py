@@ -25,7 +25,7 @@ from shoplens.sources.tables import read_table
 #: Comment appraisal code of a good comment.
 GOOD_COMMENT = "1201"
 
-#: Default reference date for user ages in ``order_wide``: the end of the covered fortnight.
+#: Default date for user ages in ``order_wide``: the end of the covered fortnight.
 DEFAULT_AS_OF = "2026-03-15"
 
 
@@ -538,7 +538,7 @@ def append_product_stats(spark: SparkSession, root: str, table_path: str | None
     return path
 
 
-# --- reference SQL (DuckDB) for the tests --------------------------------------------------------------
+# --- expected-result SQL (DuckDB) for the tests --------------------------------------------------------------
 
 _DETAILS = """
 with d as (select distinct after from db_changes where topic = 'cdc.shop.order_detail' and op = 'create'),

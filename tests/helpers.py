@@ -1,4 +1,4 @@
-"""Comparison helpers for the tests: run reference SQL in DuckDB over the same Parquet tables and
+"""Comparison helpers for the tests: run expected-result SQL in DuckDB over the same Parquet tables and
 compare multisets of rows, with a tolerance for floating-point values."""
 
 from __future__ import annotations

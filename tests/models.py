@@ -1,4 +1,4 @@
-"""Plain-Python models of the ordered and graph jobs, used as brute-force references on small
+"""Plain-Python models of the ordered and graph jobs, used as brute-force checks on small
 tables."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked by brute force, exact round trips or invariants."""
+"""Queries without expected-result SQL, checked by brute force, exact round trips or invariants."""
 
 import datetime as dt
 import glob
