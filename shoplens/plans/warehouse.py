@@ -207,6 +207,11 @@ def order_wide_from(o: DataFrame, d: DataFrame, dims: dict, as_of: str = DEFAULT
     o = o.withColumn("order_sec", F.unix_seconds("create_time"))
     d = d.withColumn("detail_sec", F.unix_seconds("detail_time"))
     pairs = interval_join(o, d, ["order_id"], "order_sec", "detail_sec", -within, within)
+    return enrich_order_pairs(pairs, dims, as_of)
+
+
+def enrich_order_pairs(pairs: DataFrame, dims: dict, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Order-detail pairs enriched with user, province, SKU, SPU, brand and category dimensions."""
     user, prov, sku = dims["user"], dims["province"], dims["sku"]
     spu, tm, cat = dims["spu"], dims["trademark"], dims["category3"]
     w = (pairs

@@ -337,3 +337,51 @@ def latest_rankings(spark: SparkSession, out: str) -> DataFrame:
     r = spark.read.parquet(f"{out}/rankings")
     newest = r.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
     return r.join(newest, ["window_end", "batch_id"]).select("window_end", "rank", "url", "view_count")
+
+
+# --- warehouse joins and province counts as streams ----------------------------------------------------------
+
+def _insert_stream(raw: DataFrame, table: str, time_col: str, delay: str) -> DataFrame:
+    """Inserted after-images of one shop table from the change stream with their create time as
+    event time (``time_col``, watermarked by ``delay``); repeated images are dropped within the
+    watermark."""
+    from shoplens.sources import changes as ch
+    d = raw.where((F.col("topic") == f"cdc.shop.{table}") & (F.col("op") == "create"))
+    d = d.select("after", F.from_json("after", ch.IMAGE_TYPE).alias("img"))
+    d = d.withColumn(time_col, F.try_to_timestamp(F.col("img")["create_time"], F.lit("yyyy-MM-dd HH:mm:ss")))
+    d = d.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(["after"])
+    return d.select(F.col("img").alias("after"), time_col)
+
+
+def order_wide_stream(spark: SparkSession, root: str, as_of: str | None = None, within: int = 5,
+                      delay: str = "1 hour") -> DataFrame:
+    """Order-wide rows as a stream: order and detail inserts are joined stream-to-stream on
+    order id with the detail created within ``within`` seconds of its order (both sides carry a
+    watermark, so join state is dropped once no match can arrive), then enriched by a stream-static
+    join with the current dimension tables."""
+    from shoplens.plans import warehouse as wh
+    from shoplens.sources.changes import MONEY, field
+    raw = read_table_stream(spark, root, "db_changes")
+    o = _insert_stream(raw, "order_info", "create_time", delay).select(
+        field("id", "bigint").alias("order_id"), field("user_id", "bigint").alias("user_id"),
+        field("province_id", "bigint").alias("province_id"), field("total_amount", MONEY).alias("total_amount"),
+        field("feight_fee", MONEY).alias("feight_fee"), "create_time")
+    d = _insert_stream(raw, "order_detail", "detail_time", delay).select(
+        field("id", "bigint").alias("detail_id"), field("order_id", "bigint").alias("d_order_id"),
+        field("sku_id", "bigint").alias("sku_id"), field("sku_num", "bigint").alias("sku_num"),
+        field("order_price", MONEY).alias("order_price"), field("split_total_amount", MONEY).alias("split_total_amount"),
+        "detail_time")
+    pairs = o.join(d, (o["order_id"] == d["d_order_id"]) &
+                   (d["detail_time"] >= o["create_time"] - F.expr(f"INTERVAL {within} SECONDS")) &
+                   (d["detail_time"] <= o["create_time"] + F.expr(f"INTERVAL {within} SECONDS"))).drop("d_order_id")
+    dims = wh._dim_tables(spark, root)
+    return wh.enrich_order_pairs(pairs, dims, as_of or wh.DEFAULT_AS_OF)
+
+
+def ad_clicks_by_province_stream(spark: SparkSession, passed: DataFrame, size: str = "1 hour", slide: str = "5 minutes",
+                                 delay: str = "30 seconds") -> DataFrame:
+    """Sliding click counts per province over a stream of passed clicks (for example the folder
+    written by ``cap_ad_clicks_stream``), emitted once the watermark closes each window."""
+    p = passed.withColumn("t", F.timestamp_seconds("ts")).withWatermark("t", delay)
+    counts = p.groupBy(F.window("t", size, slide).alias("w"), "province").agg(F.count(F.lit(1)).alias("click_count"))
+    return counts.select(F.col("w.end").alias("window_end"), "province", "click_count")

@@ -214,3 +214,29 @@ def test_cap_and_hot_pages_streams_match_batch(spark, sf001, tmp_path):
         tuple(r) for r in access.hot_pages(spark, sf001).collect())
     late = spark.read.parquet(f"{out2}/late").drop("batch_id")
     assert late.count() == access.late_requests(spark, sf001).count()
+
+
+def test_order_wide_stream_matches_batch(spark, sf001, tmp_path):
+    from shoplens.plans import warehouse
+    root = str(tmp_path / "in")
+    _split_table(sf001, "db_changes", root, 3)
+    out = _run_to_table(spark, jobs.order_wide_stream(spark, root), str(tmp_path / "ow"), str(tmp_path / "ck"))
+    cols = ["detail_id", "order_id", "sku_id", "user_age", "province_name", "sku_name", "category3_name"]
+    assert sorted(tuple(r) for r in out.select(*cols).collect()) == sorted(
+        tuple(r) for r in warehouse.order_wide(spark, sf001).select(*cols).collect())
+
+
+def test_province_click_stream_matches_batch(spark, sf001, tmp_path):
+    from shoplens.plans import ads
+    root = str(tmp_path / "in")
+    t = _split_table(sf001, "ad_clicks", root, 3)
+    passed_dir = str(tmp_path / "passed")
+    ads.cap_ad_clicks(spark, sf001).write.parquet(passed_dir)
+    # A far-future click (made up for the test) closes every real window.
+    last = max(t.column("ts").to_pylist())
+    spark.createDataFrame([(0, 0, "x", "~future", None, last + 100_000)], ads.clicks(spark, sf001).schema) \
+        .write.mode("append").parquet(passed_dir)
+    stream = spark.readStream.schema(ads.clicks(spark, sf001).schema).parquet(passed_dir)
+    out = _run_to_table(spark, jobs.ad_clicks_by_province_stream(spark, stream), str(tmp_path / "p"), str(tmp_path / "ck"))
+    got = sorted(tuple(r) for r in out.collect() if r[1] != "~future")
+    assert got == sorted(tuple(r) for r in ads.ad_clicks_by_province(spark, sf001).collect())
