@@ -385,3 +385,52 @@ def ad_clicks_by_province_stream(spark: SparkSession, passed: DataFrame, size: s
     p = passed.withColumn("t", F.timestamp_seconds("ts")).withWatermark("t", delay)
     counts = p.groupBy(F.window("t", size, slide).alias("w"), "province").agg(F.count(F.lit(1)).alias("click_count"))
     return counts.select(F.col("w.end").alias("window_end"), "province", "click_count")
+
+
+def reconcile_payments_stream(spark: SparkSession, root: str, before: int = 3, after: int = 5,
+                              delay: str = "1 minute") -> DataFrame:
+    """Payment and receipt reconciliation as a full outer stream-stream join: a pair matches on
+    transaction id with the receipt from ``before`` s before to ``after`` s after the payment.
+    Matches are emitted as they are found; a payment or receipt is emitted as unmatched once the
+    watermarks rule out any later partner.  Repeated rows are dropped within the watermark."""
+    pays = read_table_stream(spark, root, "order_events").where((F.col("event_type") == "pay") & (F.col("tx_id") != "")) \
+        .select("order_id", F.col("tx_id").alias("p_tx"), F.col("ts").alias("pay_ts")) \
+        .withColumn("pt", F.timestamp_seconds("pay_ts")).withWatermark("pt", delay) \
+        .dropDuplicatesWithinWatermark(["order_id", "p_tx", "pay_ts"])
+    recs = read_table_stream(spark, root, "receipt_events") \
+        .select(F.col("tx_id").alias("r_tx"), "channel", F.col("ts").alias("receipt_ts")) \
+        .withColumn("rt", F.timestamp_seconds("receipt_ts")).withWatermark("rt", delay) \
+        .dropDuplicatesWithinWatermark(["r_tx", "channel", "receipt_ts"])
+    cond = (pays["p_tx"] == recs["r_tx"]) & (recs["rt"] >= pays["pt"] - F.expr(f"INTERVAL {before} SECONDS")) & \
+        (recs["rt"] <= pays["pt"] + F.expr(f"INTERVAL {after} SECONDS"))
+    j = pays.join(recs, cond, "full_outer")
+    route = F.when(F.col("pay_ts").isNotNull() & F.col("receipt_ts").isNotNull(), "matched") \
+        .when(F.col("pay_ts").isNotNull(), "unmatched_pay").otherwise("unmatched_receipt")
+    return j.select(route.alias("route"), F.coalesce("p_tx", "r_tx").alias("tx_id"), "order_id", "pay_ts", "channel",
+                    "receipt_ts")
+
+
+def route_late_readings_stream(spark: SparkSession, root: str, out: str, checkpoint: str, size: int = 15,
+                               delay: int = 2, lateness: int = 60):
+    """Late-reading routing per micro-batch: the watermark rule continues from the largest event
+    time of earlier batches (a versioned one-row table); every batch writes its routed readings,
+    with ``late`` rows as the side output, under ``batch_id=N``."""
+    from shoplens.operators.sequences import with_earlier_max
+    from shoplens.functions.columns import floor_to
+    readings = read_table_stream(spark, root, "sensor_readings", max_files_per_trigger=1)
+    max_table = f"{out}/max_ts"
+
+    def per_batch(df: DataFrame, batch_id: int):
+        s = df.sparkSession
+        prev = snapshots.read_latest(s, max_table, "max_ts bigint", before=batch_id).first()
+        earlier = F.lit(prev[0] if prev is not None else None).cast("long")
+        d = with_earlier_max(df, "ts", "__prev_max")
+        wm = F.greatest("__prev_max", earlier) - F.lit(delay)
+        end = floor_to(F.col("ts"), size) + F.lit(size)
+        route = (F.when(wm.isNull() | (end > wm), "on_time").when(end + F.lit(lateness) > wm, "revision")
+                 .otherwise("late"))
+        d.select("id", "ts", "temperature", route.alias("route")).write.mode("overwrite") \
+            .partitionBy("route").parquet(f"{out}/routed/batch_id={batch_id}")
+        snapshots.commit_batch(df.agg(F.max("ts").alias("max_ts")), batch_id, max_table, "max_ts bigint",
+                               lambda previous, b: previous.unionByName(b).agg(F.max("max_ts").alias("max_ts")))
+    return _run(readings.writeStream.foreachBatch(per_batch), checkpoint)

@@ -240,3 +240,25 @@ def test_province_click_stream_matches_batch(spark, sf001, tmp_path):
     out = _run_to_table(spark, jobs.ad_clicks_by_province_stream(spark, stream), str(tmp_path / "p"), str(tmp_path / "ck"))
     got = sorted(tuple(r) for r in out.collect() if r[1] != "~future")
     assert got == sorted(tuple(r) for r in ads.ad_clicks_by_province(spark, sf001).collect())
+
+
+def test_reconcile_and_late_routing_streams_match_batch(spark, sf001, tmp_path):
+    from shoplens.plans import payments
+    root = str(tmp_path / "in")
+    o = _split_table(sf001, "order_events", root, 2)
+    _split_table(sf001, "receipt_events", root, 2)
+    # Far-future rows (made up for the test) move both watermarks past every real row.
+    far = max(o.column("ts").to_pylist()) + 100_000
+    pq.write_table(pa.table({"order_id": [-1], "event_type": ["pay"], "tx_id": ["~future"], "ts": [far]}),
+                   os.path.join(root, "order_events.parquet", "part-999.parquet"))
+    pq.write_table(pa.table({"tx_id": ["~future"], "channel": ["card"], "ts": [far]}),
+                   os.path.join(root, "receipt_events.parquet", "part-999.parquet"))
+    out = _run_to_table(spark, jobs.reconcile_payments_stream(spark, root), str(tmp_path / "r"), str(tmp_path / "ck"))
+    got = sorted((tuple(r) for r in out.collect() if r[1] != "~future"), key=repr)
+    assert got == sorted((tuple(r) for r in payments.reconcile_payments(spark, sf001).collect()), key=repr)
+    sroot = str(tmp_path / "s")
+    _split_table(sf001, "sensor_readings", sroot, 3)
+    jobs.route_late_readings_stream(spark, sroot, str(tmp_path / "late"), str(tmp_path / "ck2"))
+    routed = spark.read.parquet(str(tmp_path / "late" / "routed")).select("id", "ts", "temperature", "route")
+    assert sorted((tuple(r) for r in routed.collect()), key=repr) == sorted(
+        (tuple(r) for r in sensors.route_late_readings(spark, sf001).collect()), key=repr)
