@@ -434,3 +434,22 @@ def route_late_readings_stream(spark: SparkSession, root: str, out: str, checkpo
         snapshots.commit_batch(df.agg(F.max("ts").alias("max_ts")), batch_id, max_table, "max_ts bigint",
                                lambda previous, b: previous.unionByName(b).agg(F.max("max_ts").alias("max_ts")))
     return _run(readings.writeStream.foreachBatch(per_batch), checkpoint)
+
+
+def keyword_stats_stream(spark: SparkSession, root: str, size: str = "10 seconds", delay: str = "2 seconds") -> DataFrame:
+    """Ten-second search keyword counts over the app log stream: identical lines are dropped
+    within the watermark, search pages are tokenised into lower-cased letter-digit runs, and each
+    window is emitted once the watermark passes its end."""
+    from shoplens.functions.columns import letter_digit_tokens
+    from shoplens.sources import app_log
+    lines = read_table_stream(spark, root, "app_log_lines")
+    good = app_log.tag_dirty(lines).where(~F.col("is_dirty"))
+    docs = good.select("value", F.from_json("value", app_log.LOG_SCHEMA).alias("j"))
+    search = docs.where(F.col("j.start").isNull() & (F.col("j.page.last_page_id") == "search") &
+                        F.col("j.page.item").isNotNull()) \
+        .select("value", F.timestamp_millis(F.col("j.ts")).alias("t"), F.col("j.page.item").alias("item")) \
+        .withWatermark("t", delay).dropDuplicatesWithinWatermark(["value"])
+    words = search.select("t", F.explode(letter_digit_tokens(F.col("item"))).alias("keyword"))
+    counts = words.groupBy(F.window("t", size).alias("w"), "keyword").agg(F.count(F.lit(1)).alias("keyword_count"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "keyword",
+                         "keyword_count", F.lit("search").alias("source"))

@@ -262,3 +262,17 @@ def test_reconcile_and_late_routing_streams_match_batch(spark, sf001, tmp_path):
     routed = spark.read.parquet(str(tmp_path / "late" / "routed")).select("id", "ts", "temperature", "route")
     assert sorted((tuple(r) for r in routed.collect()), key=repr) == sorted(
         (tuple(r) for r in sensors.route_late_readings(spark, sf001).collect()), key=repr)
+
+
+def test_keyword_stream_matches_batch(spark, sf001, tmp_path):
+    from shoplens.plans import warehouse
+    root = str(tmp_path / "in")
+    t = _split_table(sf001, "app_log_lines", root, 1)
+    # A far-future search line (made up for the test) closes every real window.
+    future = '{"common":{"mid":"~f"},"page":{"page_id":"good_list","last_page_id":"search","item":"zzfuture"},' \
+             '"ts":4102444800000}'
+    pq.write_table(pa.table({"value": [future]}), os.path.join(root, "app_log_lines.parquet", "part-999.parquet"))
+    out = _run_to_table(spark, jobs.keyword_stats_stream(spark, root), str(tmp_path / "k"), str(tmp_path / "ck"))
+    got = sorted(tuple(r) for r in out.collect() if r[2] != "zzfuture")
+    assert got == sorted(tuple(r) for r in warehouse.keyword_stats(spark, sf001).collect())
+    assert t.num_rows > 0
