@@ -238,23 +238,46 @@ def route_changes_stream(spark: SparkSession, root: str, changes_table: str, fac
     return _run(raw.writeStream.foreachBatch(per_batch), checkpoint)
 
 
-def daily_first_visits_stream(pages: DataFrame, delay: str = "10 seconds") -> DataFrame:
+def daily_first_visits_stream(pages: DataFrame, delay: str = "10 seconds", carry: tuple = ()) -> DataFrame:
     """First entry page per device and UTC day over a page-row stream ``(mid, ts ms, page_id,
-    last_page_id)``.  State is kept per device and day window and dropped once the watermark
-    passes the day's end, so no device state lives longer than a day plus the delay."""
+    last_page_id, *carry)``.  State is kept per device and day window and dropped once the
+    watermark passes the day's end, so no device state lives longer than a day plus the delay."""
     p = pages.where(F.col("last_page_id").isNull() | (F.col("last_page_id") == "")) \
         .withColumn("t", F.timestamp_millis("ts")).withWatermark("t", delay)
-    first = p.groupBy("mid", F.window("t", "1 day").alias("w")).agg(F.min(F.struct("ts", "page_id")).alias("f"))
+    # among identical first rows, the copy keeping the new-visitor claim wins
+    order = [F.col("ts"), F.col("page_id")] + ([(-F.col("is_new").cast("int")).alias("n")] if "is_new" in carry else [])
+    first = p.groupBy("mid", F.window("t", "1 day").alias("w")).agg(F.min(F.struct(*order, *carry)).alias("f"))
     return first.select("mid", F.to_date(F.col("w.start")).alias("day"), F.col("f.ts").alias("ts"),
-                        F.col("f.page_id").alias("page_id"))
-
-
-def with_event_time(df: DataFrame, col: str, unit: str = "s", delay: str = "0 seconds",
-                    out: str = "event_time") -> DataFrame:
-    """Assign event time from an epoch column (``s`` or ``ms``) and declare how late rows may be:
-    ``delay`` 0 for ascending input, a bounded delay otherwise."""
-    t = F.timestamp_seconds(F.col(col)) if unit == "s" else F.timestamp_millis(F.col(col))
-    return df.withColumn(out, t).withWatermark(out, delay)
+                        F.col("f.page_id").alias("page_id"), *[F.col(f"f.{c}").alias(c) for c in carry])
+
+
+VISITOR_KEYS = ("vc", "ch", "ar", "is_new")
+
+
+def visitor_stats_stream(pages: DataFrame, first_visits: DataFrame, bounces: DataFrame, size: str = "10 seconds",
+                         page_delay: str = "2 seconds", visit_delay: str = "2 seconds",
+                         bounce_delay: str = "11 seconds") -> DataFrame:
+    """Ten-second visitor summary over three streams, each with its own event-time delay: page
+    rows (views, sessions, time spent), first visits and bounces (bounces are known up to ten
+    seconds after their page, hence the longer delay).  The union is aggregated per window and
+    group in append mode: a window is written once every input's watermark has passed it."""
+    keys = list(VISITOR_KEYS)
+    entry = F.col("last_page_id").isNull() | (F.col("last_page_id") == "")
+
+    def part(df, delay, uv, pv, sv, bc, dur):
+        return df.select(*keys, "ts", F.lit(uv).alias("uv"), F.lit(pv).alias("pv"), sv.alias("sv"), F.lit(bc).alias("bc"),
+                         dur.cast("long").alias("dur")) \
+            .withColumn("t", F.timestamp_millis("ts")).withWatermark("t", delay)
+    p = part(pages, page_delay, 0, 1, F.when(entry, 1).otherwise(0), 0, F.coalesce("during_time", F.lit(0)))
+    v = part(first_visits, visit_delay, 1, 0, F.lit(0), 0, F.lit(0))
+    b = part(bounces, bounce_delay, 0, 0, F.lit(0), 1, F.lit(0))
+    u = p.unionByName(v).unionByName(b)
+    agg = u.groupBy(F.window("t", size).alias("w"), *keys).agg(
+        F.sum("uv").cast("long").alias("uv_count"), F.sum("pv").cast("long").alias("pv_count"),
+        F.sum("sv").cast("long").alias("session_count"), F.sum("bc").cast("long").alias("bounce_count"),
+        F.sum("dur").cast("long").alias("dur_sum"), F.max("ts").alias("latest_ts"))
+    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "uv_count",
+                      "pv_count", "session_count", "bounce_count", "dur_sum", "latest_ts")
 
 
 # --- capped clicks and hot pages as streams ------------------------------------------------------------

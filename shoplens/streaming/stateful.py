@@ -81,7 +81,8 @@ class PayTimeoutMachine:
 
 class BounceMachine:
     """Entry pages after which the device leaves (see ``shoplens.plans.warehouse.bounces``): an
-    entry page is pending until the next page of the device arrives or ``within`` ms pass."""
+    entry page is pending until the next page of the device arrives or ``within`` ms pass.  Rows
+    are ``(ts, page_id, last_page_id, *carried)``; a bounce is ``(key, ts, page_id, *carried)``."""
 
     def __init__(self, within: int = 10_000):
         self.within = within
@@ -94,19 +95,19 @@ class BounceMachine:
 
     def on_time(self, key, st, now):
         if st is not None and now >= st[0] + self.within:
-            return None, [(key, st[0], st[1])]
+            return None, [(key, *st)]
         return st, []
 
     def feed(self, key, st, row):
-        ts, page_id, last_page_id = row
+        ts, page_id, last_page_id, *carried = row
         entry = last_page_id is None or last_page_id == ""
         st, out = self.on_time(key, st, ts)
         if st is not None:
             if entry:
-                out = out + [(key, st[0], st[1])]
+                out = out + [(key, *st)]
             st = None
         if entry:
-            st = [ts, page_id]
+            st = [ts, page_id, *carried]
         return st, out
 
 
@@ -254,12 +255,14 @@ def order_pay_timeout_stream(orders: DataFrame, within: int = 900, delay: str =
                                 PayTimeoutMachine(within), "order_id long, result string, result_ts long", delay)
 
 
-def bounces_stream(pages: DataFrame, within: int = 10_000, delay: str = "11 seconds") -> DataFrame:
-    """Streaming bounces over page rows ``(mid, ts ms, page_id, last_page_id)``: a bounce is
-    emitted when the next page of the device is an entry page or when ``within`` ms of event time
-    pass without one."""
-    return ordered_state_stream(pages, "mid", "ts", lambda r: (r[0], r[1] or ""), ["page_id", "last_page_id"],
-                                BounceMachine(within), "mid string, ts long, page_id string", delay, unit_ms=1)
+def bounces_stream(pages: DataFrame, within: int = 10_000, delay: str = "11 seconds",
+                   carry: tuple = ()) -> DataFrame:
+    """Streaming bounces over page rows ``(mid, ts ms, page_id, last_page_id, *carry)``: a bounce
+    is emitted when the next page of the device is an entry page or when ``within`` ms of event
+    time pass without one; ``carry`` names string columns passed through to the output."""
+    schema = "mid string, ts long, page_id string" + "".join(f", {c} string" for c in carry)
+    return ordered_state_stream(pages, "mid", "ts", lambda r: (r[0], r[1] or ""),
+                                ["page_id", "last_page_id", *carry], BounceMachine(within), schema, delay, unit_ms=1)
 
 
 def _rank_state(r):

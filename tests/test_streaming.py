@@ -276,3 +276,48 @@ def test_keyword_stream_matches_batch(spark, sf001, tmp_path):
     got = sorted(tuple(r) for r in out.collect() if r[2] != "zzfuture")
     assert got == sorted(tuple(r) for r in warehouse.keyword_stats(spark, sf001).collect())
     assert t.num_rows > 0
+
+
+def test_visitor_stats_pipeline_matches_batch(spark, sf001, tmp_path):
+    import time
+    from shoplens.plans import warehouse
+    from shoplens.streaming.stateful import bounces_stream
+    keys = ("vc", "ch", "ar", "is_new")
+    cols = ["mid", "ts", "page_id", "last_page_id", "during_time", *keys]
+    schema = "mid string, ts long, page_id string, last_page_id string, during_time long, " + \
+             ", ".join(f"{k} string" for k in keys)
+    last = warehouse.page_rows(spark, sf001).agg(F.max("ts")).first()[0]
+    # A far-future page row (made up for the test) closes every real window in each stream.
+    future = spark.createDataFrame([("~f", last + 10 * 86_400_000, "home", None, 0, "v", "c", "a", "0")], schema)
+
+    def write_in_order(df, path):
+        bounds = df.approxQuantile("ts", [0.5], 0.0)
+        for cond in [F.col("ts") < bounds[0], F.col("ts") >= bounds[0]]:
+            df.where(cond).coalesce(1).write.mode("append").parquet(path)
+            time.sleep(1.1)
+        future.write.mode("append").parquet(path)
+
+    def stream(path):
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+    all_pages, distinct_pages = str(tmp_path / "pages"), str(tmp_path / "distinct")
+    write_in_order(warehouse.page_rows(spark, sf001).select(*cols), all_pages)
+    write_in_order(warehouse.distinct_page_rows(spark, sf001).select(*cols), distinct_pages)
+    b = _run_to_table(spark, bounces_stream(stream(distinct_pages), carry=keys), str(tmp_path / "b"), str(tmp_path / "ckb"))
+    v = _run_to_table(spark, jobs.daily_first_visits_stream(stream(distinct_pages), carry=keys), str(tmp_path / "v"),
+                      str(tmp_path / "ckv"))
+    assert b.where("mid <> '~f'").count() == warehouse.bounces(spark, sf001).count()
+    assert v.where("mid <> '~f'").count() == warehouse.daily_first_visits(spark, sf001).count()
+    # copy both outputs with a far-future row (a file-sink folder is read through its own log)
+    for src, dst, row in [(b, str(tmp_path / "b2"), ("~f", last + 10 * 86_400_000, "home", "v", "c", "a", "0")),
+                          (v, str(tmp_path / "v2"), ("~f", None, last + 10 * 86_400_000, "home", "v", "c", "a", "0"))]:
+        src.write.parquet(dst)
+        spark.createDataFrame([row], src.schema).write.mode("append").parquet(dst)
+    bs = spark.readStream.schema(b.schema).parquet(str(tmp_path / "b2"))
+    vs = spark.readStream.schema(v.schema).parquet(str(tmp_path / "v2"))
+    out = _run_to_table(spark, jobs.visitor_stats_stream(stream(all_pages), vs, bs), str(tmp_path / "s"),
+                        str(tmp_path / "cks"))
+    got = sorted((tuple(r) for r in out.collect() if r[2] != "v"), key=repr)
+    exp = sorted((tuple(r) for r in warehouse.visitor_stats(spark, sf001).collect()), key=repr)
+    missing = [r for r in exp if r not in got]
+    extra = [r for r in got if r not in exp]
+    assert not missing and not extra, (missing[:4], extra[:4], len(missing), len(extra))
