@@ -476,3 +476,24 @@ def keyword_stats_stream(spark: SparkSession, root: str, size: str = "10 seconds
     counts = words.groupBy(F.window("t", size).alias("w"), "keyword").agg(F.count(F.lit(1)).alias("keyword_count"))
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "keyword",
                          "keyword_count", F.lit("search").alias("source"))
+
+
+def payment_wide_stream(spark: SparkSession, root: str, lower: int = -15, upper: int = 5,
+                        delay: str = "1 hour") -> DataFrame:
+    """Payment-wide rows as a stream: payment inserts joined stream-to-stream with the order-wide
+    stream (itself a stream-stream join), the order created from ``-lower`` s before to ``upper``
+    s after the payment; the payment's amount and user replace the order's."""
+    from shoplens.sources.changes import MONEY, field
+    raw = read_table_stream(spark, root, "db_changes")
+    p = _insert_stream(raw, "payment_info", "payment_time", delay).select(
+        field("id", "bigint").alias("payment_id"), field("order_id", "bigint").alias("p_order_id"),
+        field("user_id", "bigint").alias("pay_user_id"), field("total_amount", MONEY).alias("pay_total"),
+        field("payment_type").alias("payment_type"), "payment_time")
+    ow = order_wide_stream(spark, root, delay=delay).select(
+        "detail_id", "order_id", "sku_id", "split_total_amount", "province_id", "create_time")
+    j = p.join(ow, (p["p_order_id"] == ow["order_id"]) &
+               (ow["create_time"] >= p["payment_time"] + F.expr(f"INTERVAL {lower} SECONDS")) &
+               (ow["create_time"] <= p["payment_time"] + F.expr(f"INTERVAL {upper} SECONDS")))
+    return j.select("payment_id", "payment_time", "payment_type", F.col("pay_total").alias("total_amount"),
+                    F.col("pay_user_id").alias("user_id"), "detail_id", "order_id", "sku_id", "split_total_amount",
+                    "province_id")

@@ -321,3 +321,12 @@ def test_visitor_stats_pipeline_matches_batch(spark, sf001, tmp_path):
     missing = [r for r in exp if r not in got]
     extra = [r for r in got if r not in exp]
     assert not missing and not extra, (missing[:4], extra[:4], len(missing), len(extra))
+
+
+def test_payment_wide_stream_matches_batch(spark, sf001, tmp_path):
+    from shoplens.plans import warehouse
+    root = str(tmp_path / "in")
+    _split_table(sf001, "db_changes", root, 3)
+    out = _run_to_table(spark, jobs.payment_wide_stream(spark, root), str(tmp_path / "pw"), str(tmp_path / "ck"))
+    assert sorted((tuple(r) for r in out.collect()), key=repr) == sorted(
+        (tuple(r) for r in warehouse.payment_wide(spark, sf001).collect()), key=repr)
