@@ -497,3 +497,23 @@ def payment_wide_stream(spark: SparkSession, root: str, lower: int = -15, upper:
     return j.select("payment_id", "payment_time", "payment_type", F.col("pay_total").alias("total_amount"),
                     F.col("pay_user_id").alias("user_id"), "detail_id", "order_id", "sku_id", "split_total_amount",
                     "province_id")
+
+
+def province_stats_stream(spark: SparkSession, root: str, size: str = "10 seconds", delay: str = "1 hour") -> DataFrame:
+    """Ten-second province summary over the order-wide stream: a first windowed aggregation per
+    (window, province, order) takes each order's total and freight once; a second, chained on the
+    first window's event time (``window_time``), sums them per (window, province).  Both are
+    emitted in append mode once the watermark passes the window."""
+    ow = order_wide_stream(spark, root, delay=delay)
+    per_order = ow.groupBy(F.window("create_time", size).alias("w"), "province_id", "order_id").agg(
+        F.max("total_amount").alias("total_amount"), F.max("feight_fee").alias("feight_fee"),
+        F.sum("split_total_amount").alias("detail_amount"), F.max("province_name").alias("province_name"))
+    per_order = per_order.select(F.window_time("w").alias("t"), F.col("w.start").alias("window_start"),
+                                 "province_id", "order_id", "total_amount", "feight_fee", "detail_amount", "province_name")
+    out = per_order.groupBy(F.window("t", size).alias("w2"), "window_start", "province_id").agg(
+        F.max("province_name").alias("province_name"), F.count(F.lit(1)).alias("order_count"),
+        F.sum("total_amount").cast("decimal(18,2)").alias("order_amount"),
+        F.sum("feight_fee").cast("decimal(18,2)").alias("freight_amount"),
+        F.sum("detail_amount").cast("decimal(18,2)").alias("detail_amount"))
+    return out.select("window_start", "province_id", "province_name", "order_count", "order_amount", "freight_amount",
+                      "detail_amount")

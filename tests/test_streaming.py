@@ -330,3 +330,21 @@ def test_payment_wide_stream_matches_batch(spark, sf001, tmp_path):
     out = _run_to_table(spark, jobs.payment_wide_stream(spark, root), str(tmp_path / "pw"), str(tmp_path / "ck"))
     assert sorted((tuple(r) for r in out.collect()), key=repr) == sorted(
         (tuple(r) for r in warehouse.payment_wide(spark, sf001).collect()), key=repr)
+
+
+def test_province_stats_stream_matches_batch(spark, sf001, tmp_path):
+    from shoplens.plans import warehouse
+    root = str(tmp_path / "in")
+    t = _split_table(sf001, "db_changes", root, 2)
+    # A far-future order and detail (made up for the test) close every real window.
+    order = '{"id":-1,"user_id":-1,"province_id":-1,"total_amount":1.0,"feight_fee":0.0,"create_time":"2031-01-01 00:00:00"}'
+    detail = '{"id":-1,"order_id":-1,"sku_id":-1,"sku_num":1,"order_price":1.0,"split_total_amount":1.0,' \
+             '"create_time":"2031-01-01 00:00:00"}'
+    pq.write_table(pa.table({"topic": ["cdc.shop.order_info", "cdc.shop.order_detail"], "op": ["create", "create"],
+                             "before": pa.array([None, None], pa.string()), "after": [order, detail],
+                             "ts_ms": [1924992000000, 1924992000000]}),
+                   os.path.join(root, "db_changes.parquet", "part-999.parquet"))
+    out = _run_to_table(spark, jobs.province_stats_stream(spark, root), str(tmp_path / "ps"), str(tmp_path / "ck"))
+    got = sorted((tuple(r) for r in out.collect() if r[1] != -1), key=repr)
+    assert got == sorted((tuple(r) for r in warehouse.province_stats(spark, sf001).collect()), key=repr)
+    assert t.num_rows > 0
