@@ -173,30 +173,35 @@ def per_batch_word_count(spark: SparkSession, root: str, max_files_per_trigger:
 
 def hot_items_stream(spark: SparkSession, root: str, sink: str, checkpoint: str, size: int = 3600,
                      slide: int = 300, n: int = 5, delay: str = "10 minutes"):
-    """Hot items over the behaviour stream: views counted per pane with a watermark of ``delay``
-    (append mode emits a pane once the watermark passes it, all its items together), and each
-    batch's finished panes are ranked per window and appended to the sink.  A window's ranking is
-    complete once all its panes are emitted; ``rank_hot_item_panes`` ranks the stored panes."""
-    pv = read_table_stream(spark, root, "behavior_log").where(F.col("behavior") == "pv") \
-        .withColumn("t", F.timestamp_seconds("ts")).withWatermark("t", delay)
+    """Hot items over the behaviour stream, read with its declared schema and ``delay`` of
+    lateness.  Views are counted per pane (gcd of size and slide), the pane counts are summed into
+    the sliding windows containing them by a second, chained window aggregation on the pane's
+    event time, and a window's counts are emitted once the watermark passes its end, all items of a
+    window in the same micro-batch.  Each batch ranks the windows it completes and appends the top
+    ``n`` per window to ``sink`` (one folder per batch id, so a replayed batch rewrites only its
+    own output)."""
     from math import gcd
+
+    from shoplens.operators.ranking import top_n_per_group
     pane = gcd(size, slide)
-    counts = pv.groupBy(F.window("t", f"{pane} seconds").alias("w"), "item_id").agg(F.count(F.lit(1)).alias("c"))
-    out = counts.select(F.unix_seconds(F.col("w.start")).alias("pane"), "item_id", "c")
-    return _run(out.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
+    pv = read_table_stream(spark, root, "behavior_log").where(F.col("behavior") == "pv") \
+        .withColumn("t", F.timestamp_seconds("ts")).withWatermark("t", delay)
+    panes = pv.groupBy(F.window("t", f"{pane} seconds").alias("p"), "item_id").agg(F.count(F.lit(1)).alias("c"))
+    windows = panes.groupBy(F.window(F.window_time("p"), f"{size} seconds", f"{slide} seconds").alias("w"), "item_id") \
+        .agg(F.sum("c").alias("view_count"))
+
+    def per_batch(df: DataFrame, batch_id: int):
+        ranked = top_n_per_group(df.select(F.col("w.end").alias("window_end"), "item_id", "view_count"),
+                                 ["window_end"], [F.desc("view_count"), F.asc("item_id")], n)
+        ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "item_id",
+                      F.col("view_count").cast("long").alias("view_count")) \
+            .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+    return _run(windows.writeStream.outputMode("append").foreachBatch(per_batch), checkpoint)
 
 
-def rank_hot_item_panes(spark: SparkSession, sink: str, size: int = 3600, slide: int = 300, n: int = 5) -> DataFrame:
-    """Rank the pane counts stored by ``hot_items_stream`` into per-window top items."""
-    from shoplens.operators.ranking import top_n_per_group
-    from shoplens.operators.windows import window_starts_for_pane
-    panes = spark.read.parquet(sink)
-    per_window = (panes.select(F.explode(window_starts_for_pane(F.col("pane"), size, slide)).alias("ws"), "item_id", "c")
-                  .groupBy("ws", "item_id").agg(F.sum("c").alias("view_count")))
-    ranked = top_n_per_group(per_window, ["ws"], [F.desc("view_count"), F.asc("item_id")], n)
-    return ranked.select(F.timestamp_seconds(F.col("ws") + size).alias("window_end"),
-                         F.col("rank").cast("int").alias("rank"), "item_id",
-                         F.col("view_count").cast("long").alias("view_count"))
+def hot_item_rankings(spark: SparkSession, sink: str) -> DataFrame:
+    """The rankings written by ``hot_items_stream``."""
+    return spark.read.parquet(sink).select("window_end", "rank", "item_id", "view_count")
 
 
 # --- warehouse streams --------------------------------------------------------------------------------

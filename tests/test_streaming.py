@@ -77,9 +77,9 @@ def test_hot_items_stream_matches_batch(spark, sf001, tmp_path):
     future = pa.table({"user_id": [1], "item_id": [1], "category_id": pa.array([1], pa.int32()),
                        "behavior": ["pv"], "ts": [last_ts + 100_000]})
     pq.write_table(future, os.path.join(root, "behavior_log.parquet", "part-999.parquet"))
-    sink = str(tmp_path / "panes")
+    sink = str(tmp_path / "rankings")
     jobs.hot_items_stream(spark, root, sink, str(tmp_path / "ck"))
-    got = rows_of(jobs.rank_hot_item_panes(spark, sink))
+    got = rows_of(jobs.hot_item_rankings(spark, sink))
     assert got == rows_of(behavior.hot_items(spark, sf001))
 
 
