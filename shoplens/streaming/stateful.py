@@ -188,6 +188,58 @@ class FailRunMachine:
         return (last[-(self.n - 1):] if self.n > 1 else []), out
 
 
+class PaymentStatusMachine:
+    """One payment outcome per order (see ``shoplens.plans.payments.order_payment_status``) decided
+    on event time: ``paid`` / ``paid_late`` when the first payment is seen after a create,
+    ``timeout`` when ``within + grace`` seconds pass after the create without a payment, and
+    ``no_create`` when ``grace`` seconds pass after a payment without a create.  A payment later
+    than the grace leaves the order timed out."""
+
+    def __init__(self, within: int = 900, grace: int = 3600):
+        self.within, self.grace = within, grace
+
+    def initial(self):
+        return [None, None, False]           # create ts, pay ts, emitted
+
+    def deadline(self, st):
+        create, pay, done = st
+        if done:
+            return None
+        if create is not None:
+            return create + self.within + self.grace
+        if pay is not None:
+            return pay + self.grace
+        return None
+
+    def _status(self, key, create, pay):
+        if create is not None and pay is not None:
+            return (key, "paid" if pay < create + self.within else "paid_late", create, pay)
+        if create is not None:
+            return (key, "timeout", create, None)
+        return (key, "no_create", None, pay)
+
+    def on_time(self, key, st, now):
+        create, pay, done = st
+        dl = self.deadline(st)
+        if dl is not None and now >= dl:
+            return [create, pay, True], [self._status(key, create, pay)]
+        return st, []
+
+    def feed(self, key, st, row):
+        ts, event = row
+        st, out = self.on_time(key, st, ts)
+        create, pay, done = st
+        if done:
+            return st, out
+        if event == "create" and create is None:
+            create = ts
+        elif event == "pay" and pay is None:
+            pay = ts
+        if create is not None and pay is not None:
+            return [create, pay, True], out + [self._status(key, create, pay)]
+        return [create, pay, False], out
+
+
 def ordered_state_stream(stream: DataFrame, key: str, ts: str, order: Callable, columns: list, machine,
                          out_schema: str, delay: str, unit_ms: int = 1000) -> DataFrame:
     """Run ``machine`` per ``key`` over rows released in ``order`` once the watermark passes them.
@@ -289,3 +341,12 @@ def login_failure_pairs_stream(logins: DataFrame, within: int = 2, delay: str =
 def login_fail_runs_stream(logins: DataFrame, n: int = 3, within: int = 5, delay: str = "5 seconds") -> DataFrame:
     return ordered_state_stream(logins, "user_id", "ts", _rank_state, ["state"], FailRunMachine(n, within, False),
                                 "user_id long, first_ts long, last_ts long", delay)
+
+
+def order_payment_status_stream(orders: DataFrame, within: int = 900, grace: int = 3600,
+                                delay: str = "5 seconds") -> DataFrame:
+    """Streaming payment outcomes per order with a ``grace`` period for late events."""
+    d = orders.where(F.col("event_type").isin("create", "pay"))
+    return ordered_state_stream(d, "order_id", "ts", lambda r: (r[0], 0 if r[1] == "create" else 1), ["event_type"],
+                                PaymentStatusMachine(within, grace),
+                                "order_id long, status string, create_ts long, pay_ts long", delay)

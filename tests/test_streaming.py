@@ -348,3 +348,19 @@ def test_province_stats_stream_matches_batch(spark, sf001, tmp_path):
     got = sorted((tuple(r) for r in out.collect() if r[1] != -1), key=repr)
     assert got == sorted((tuple(r) for r in warehouse.province_stats(spark, sf001).collect()), key=repr)
     assert t.num_rows > 0
+
+
+def test_payment_status_stream_matches_batch_with_long_grace(spark, sf001, tmp_path):
+    from shoplens.plans import payments
+    from shoplens.sources.tables import read_table_stream
+    from shoplens.streaming.stateful import order_payment_status_stream
+    root = str(tmp_path / "in")
+    t = _split_table(sf001, "order_events", root, 3)
+    far = max(t.column("ts").to_pylist()) + 40 * 86_400
+    # A far-future create (made up for the test) moves event time past every grace period.
+    pq.write_table(pa.table({"order_id": [-1], "event_type": ["create"], "tx_id": [""], "ts": [far]}),
+                   os.path.join(root, "order_events.parquet", "part-999.parquet"))
+    stream = order_payment_status_stream(read_table_stream(spark, root, "order_events", 1), grace=30 * 86_400)
+    out = _run_to_table(spark, stream, str(tmp_path / "o"), str(tmp_path / "ck"))
+    got = sorted((tuple(r) for r in out.collect() if r[0] != -1), key=repr)
+    assert got == sorted((tuple(r) for r in payments.order_payment_status(spark, sf001).collect()), key=repr)
