@@ -522,3 +522,80 @@ def province_stats_stream(spark: SparkSession, root: str, size: str = "10 second
         F.sum("detail_amount").cast("decimal(18,2)").alias("detail_amount"))
     return out.select("window_start", "province_id", "province_name", "order_count", "order_amount", "freight_amount",
                       "detail_amount")
+
+
+def product_stats_stream(spark: SparkSession, root: str, size: str = "10 seconds", delay: str = "1 hour") -> DataFrame:
+    """Ten-second product summary over the app log and change streams: clicks and displays, the
+    favourite, cart, refund and comment inserts, and the order-wide and payment-wide join streams
+    are unioned; a first window aggregation per (window, sku, order) lets the second, chained one
+    count distinct orders per (window, sku) (streams have no distinct count); product names come
+    from a stream-static join with the current dimensions."""
+    from shoplens.plans import warehouse as wh
+    from shoplens.sources import app_log
+    from shoplens.sources.changes import MONEY, field
+    zero = F.lit(0).cast(MONEY)
+    nul = F.lit(None).cast("long")
+
+    def frame(df, t, sku, click=0, display=0, favor=0, cart=0, sku_num=None, comment=0, good=None,
+              order_amount=None, payment_amount=None, refund_amount=None, oid=None, kind=F.lit("none")):
+        return df.select(t.alias("t"), sku.alias("sku_id"), F.lit(click).cast("long").alias("click"),
+                         F.lit(display).cast("long").alias("display"), F.lit(favor).cast("long").alias("favor"),
+                         F.lit(cart).cast("long").alias("cart"),
+                         (sku_num if sku_num is not None else F.lit(0)).cast("long").alias("sku_num"),
+                         F.lit(comment).cast("long").alias("comment"),
+                         (good if good is not None else F.lit(0)).cast("long").alias("good"),
+                         (order_amount if order_amount is not None else zero).cast(MONEY).alias("order_amount"),
+                         (payment_amount if payment_amount is not None else zero).cast(MONEY).alias("payment_amount"),
+                         (refund_amount if refund_amount is not None else zero).cast(MONEY).alias("refund_amount"),
+                         (oid if oid is not None else nul).alias("oid"), kind.alias("kind"))
+
+    logs = app_log.tag_dirty(read_table_stream(spark, root, "app_log_lines")).where(~F.col("is_dirty")) \
+        .select(F.from_json("value", app_log.LOG_SCHEMA).alias("j"))
+    pages = logs.where(F.col("j.start").isNull() & F.col("j.page").isNotNull()) \
+        .withColumn("lt", F.timestamp_millis(F.col("j.ts"))).withWatermark("lt", delay)
+    lt = F.col("lt")
+    clicks = pages.where((F.col("j.page.page_id") == "good_detail") & (F.col("j.page.item_type") == "sku_id"))
+    clicks = frame(clicks, lt, F.col("j.page.item").try_cast("bigint"), click=1)
+    shows = pages.select("lt", F.explode("j.displays").alias("d")).where(F.col("d.item_type") == "sku_id")
+    shows = frame(shows, F.col("lt"), F.col("d.item").try_cast("bigint"), display=1)
+    raw = read_table_stream(spark, root, "db_changes")
+    favors = frame(_insert_stream(raw, "favor_info", "ct", delay), F.col("ct"), field("sku_id", "bigint"), favor=1)
+    carts = frame(_insert_stream(raw, "cart_info", "ct", delay), F.col("ct"), field("sku_id", "bigint"), cart=1)
+    refunds = frame(_insert_stream(raw, "order_refund_info", "ct", delay), F.col("ct"), field("sku_id", "bigint"),
+                    refund_amount=field("refund_amount", MONEY), oid=field("order_id", "bigint"), kind=F.lit("refund"))
+    comments = frame(_insert_stream(raw, "comment_info", "ct", delay), F.col("ct"), field("sku_id", "bigint"), comment=1,
+                     good=F.when(field("appraise") == wh.GOOD_COMMENT, 1).otherwise(0))
+    ow = order_wide_stream(spark, root, delay=delay)
+    orders = frame(ow, F.col("create_time"), F.col("sku_id"), sku_num=F.col("sku_num"),
+                   order_amount=F.col("split_total_amount"), oid=F.col("order_id"), kind=F.lit("order"))
+    pw = payment_wide_stream(spark, root, delay=delay)
+    paid = frame(pw, F.col("payment_time"), F.col("sku_id"), payment_amount=F.col("split_total_amount"),
+                 oid=F.col("order_id"), kind=F.lit("pay"))
+    u = clicks.unionByName(shows).unionByName(favors).unionByName(carts).unionByName(refunds) \
+        .unionByName(comments).unionByName(orders).unionByName(paid).where(F.col("sku_id").isNotNull())
+    sums = ["click", "display", "favor", "cart", "sku_num", "comment", "good", "order_amount", "payment_amount",
+            "refund_amount"]
+    level1 = u.groupBy(F.window("t", size).alias("w"), "sku_id", "kind", "oid").agg(*[F.sum(c).alias(c) for c in sums])
+    level1 = level1.select(F.window_time("w").alias("t2"), F.col("w.start").alias("window_start"), "sku_id", "kind",
+                           "oid", *sums)
+    counted = [F.count(F.when((F.col("kind") == k) & F.col("oid").isNotNull(), 1)).alias(n)
+               for k, n in [("order", "order_count"), ("pay", "paid_order_count"), ("refund", "refund_order_count")]]
+    level2 = level1.groupBy(F.window("t2", size).alias("w2"), "window_start", "sku_id").agg(
+        *[F.sum(c).alias(c) for c in sums], *counted)
+    dims = wh._dim_tables(spark, root)
+    named = (level2.join(dims["sku"].select(F.col("id").alias("__sid"), "sku_name", "spu_id", "tm_id", "category3_id"),
+                         F.col("sku_id").cast("string") == F.col("__sid"), "left")
+             .join(dims["spu"].select(F.col("id").alias("spu_id"), "spu_name"), "spu_id", "left")
+             .join(dims["trademark"].select(F.col("id").alias("tm_id"), "tm_name"), "tm_id", "left")
+             .join(dims["category3"].select(F.col("id").alias("category3_id"), F.col("name").alias("category3_name")),
+                   "category3_id", "left"))
+    longs = ["click", "display", "favor", "cart", "sku_num"]
+    names = ["click_count", "display_count", "favor_count", "cart_count", "order_sku_num"]
+    return named.select("window_start", "sku_id", "sku_name", "spu_name", "tm_name", "category3_name",
+                        *[F.col(c).cast("long").alias(n) for c, n in zip(longs, names)],
+                        F.col("order_amount").cast(MONEY).alias("order_amount"), F.col("order_count").cast("long").alias("order_count"),
+                        F.col("payment_amount").cast(MONEY).alias("payment_amount"),
+                        F.col("paid_order_count").cast("long").alias("paid_order_count"),
+                        F.col("refund_amount").cast(MONEY).alias("refund_amount"),
+                        F.col("refund_order_count").cast("long").alias("refund_order_count"),
+                        F.col("comment").cast("long").alias("comment_count"), F.col("good").cast("long").alias("good_comment_count"))

@@ -364,3 +364,35 @@ def test_payment_status_stream_matches_batch_with_long_grace(spark, sf001, tmp_p
     out = _run_to_table(spark, stream, str(tmp_path / "o"), str(tmp_path / "ck"))
     got = sorted((tuple(r) for r in out.collect() if r[0] != -1), key=repr)
     assert got == sorted((tuple(r) for r in payments.order_payment_status(spark, sf001).collect()), key=repr)
+
+
+def test_product_stats_stream_matches_batch(spark, sf001, tmp_path):
+    from shoplens.plans import warehouse
+    root = str(tmp_path / "in")
+    _split_table(sf001, "db_changes", root, 1)
+    _split_table(sf001, "app_log_lines", root, 1)
+    # Far-future rows (made up for the test) in both feeds close every real window.
+    # every feed of the union needs one, since the smallest watermark decides
+    when = '"create_time":"2031-01-01 00:00:00"'
+    images = {
+        "order_info": '{"id":-1,"user_id":-1,"province_id":-1,"total_amount":1.0,"feight_fee":0.0,' + when + '}',
+        "order_detail": '{"id":-1,"order_id":-1,"sku_id":-1,"sku_num":1,"order_price":1.0,"split_total_amount":1.0,'
+                        + when + '}',
+        "payment_info": '{"id":-1,"order_id":-1,"user_id":-1,"total_amount":1.0,"payment_type":"x",' + when + '}',
+        "favor_info": '{"id":-1,"sku_id":-1,' + when + '}',
+        "cart_info": '{"id":-1,"sku_id":-1,' + when + '}',
+        "order_refund_info": '{"id":-1,"sku_id":-1,"order_id":-1,"refund_amount":1.0,' + when + '}',
+        "comment_info": '{"id":-1,"sku_id":-1,"appraise":"1201",' + when + '}',
+    }
+    pq.write_table(pa.table({"topic": [f"cdc.shop.{k}" for k in images], "op": ["create"] * len(images),
+                             "before": pa.array([None] * len(images), pa.string()), "after": list(images.values()),
+                             "ts_ms": [1924992000000] * len(images)}),
+                   os.path.join(root, "db_changes.parquet", "part-999.parquet"))
+    line = '{"common":{"mid":"~f"},"page":{"page_id":"good_detail","item_type":"sku_id","item":"-1"},"ts":1924992000000}'
+    pq.write_table(pa.table({"value": [line]}), os.path.join(root, "app_log_lines.parquet", "part-999.parquet"))
+    out = _run_to_table(spark, jobs.product_stats_stream(spark, root), str(tmp_path / "p"), str(tmp_path / "ck"))
+    got = sorted((tuple(r) for r in out.collect() if r[1] != -1), key=repr)
+    exp = sorted((tuple(r) for r in warehouse.product_stats(spark, sf001).collect()), key=repr)
+    missing = [r for r in exp if r not in got]
+    extra = [r for r in got if r not in exp]
+    assert not missing and not extra, (len(missing), len(extra), missing[:2], extra[:2])
