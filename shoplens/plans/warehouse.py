@@ -111,7 +111,11 @@ def _dim_tables(spark, root) -> dict:
     # The current dimension values are materialised once (a lineage cut in the checkpoint folder,
     # as a stored dimension layer would be) and then read by every lookup.
     checkpoint_root(spark)
-    dims = maintain_dimensions(spark, root).checkpoint(eager=True)
+    return dim_tables_from(maintain_dimensions(spark, root).checkpoint(eager=True))
+
+
+def dim_tables_from(dims: DataFrame) -> dict:
+    """The dimension tables the wide rows and summaries look up, from current long-form values."""
     return {
         "user": dimension(dims, "dim_user_info", ["birthday", "gender"]),
         "province": dimension(dims, "dim_base_province", ["name"]),
@@ -264,7 +268,12 @@ def _window_start(ts: Column, size: int) -> Column:
 def province_stats(spark: SparkSession, root: str, size: int = 10, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per ten-second window of order time and province: orders, order totals and freight counted
     once per order, and the sum of line amounts."""
-    ow = order_wide(spark, root, as_of).withColumn("window_start", _window_start(F.col("create_time"), size))
+    return province_stats_from(order_wide(spark, root, as_of), size)
+
+
+def province_stats_from(ow: DataFrame, size: int = 10) -> DataFrame:
+    """``province_stats`` over given order-wide rows."""
+    ow = ow.withColumn("window_start", _window_start(F.col("create_time"), size))
     per_order = ow.groupBy("window_start", "province_id", "order_id").agg(
         F.max("total_amount").alias("total_amount"), F.max("feight_fee").alias("feight_fee"),
         F.sum("split_total_amount").alias("detail_amount"), F.max("province_name").alias("province_name"))
@@ -367,9 +376,13 @@ def bounces(spark: SparkSession, root: str, within: int = 10_000) -> DataFrame:
 def visitor_stats(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
     """Ten-second visitor summary per app version, channel, area and new flag: first visits, page
     views, sessions (entry pages), bounces, time spent and latest time counted."""
-    keys = ["vc", "ch", "ar", "is_new"]
     checkpoint_root(spark)
-    pages = page_rows(spark, root).checkpoint(eager=True)
+    return visitor_stats_from(page_rows(spark, root).checkpoint(eager=True), size)
+
+
+def visitor_stats_from(pages: DataFrame, size: int = 10) -> DataFrame:
+    """``visitor_stats`` over given page rows (repeated lines included)."""
+    keys = ["vc", "ch", "ar", "is_new"]
     p = pages.select(*keys, "ts", F.lit(0).alias("uv"), F.lit(1).alias("pv"),
                                       F.when(_is_entry(), 1).otherwise(0).alias("sv"), F.lit(0).alias("bc"),
                                       F.coalesce("during_time", F.lit(0)).alias("dur"))
@@ -421,7 +434,13 @@ def search_items(spark, root) -> DataFrame:
 def keyword_stats(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
     """Ten-second keyword counts of searches: tokens are maximal runs of letters and digits,
     lower-cased."""
-    s = search_items(spark, root).select("ts", F.explode(letter_digit_tokens(F.col("item"))).alias("keyword"))
+    return keyword_stats_from(distinct_page_rows(spark, root), size)
+
+
+def keyword_stats_from(distinct_pages: DataFrame, size: int = 10) -> DataFrame:
+    """``keyword_stats`` over given page rows with identical lines counted once."""
+    items = distinct_pages.where((F.col("last_page_id") == "search") & F.col("item").isNotNull())
+    s = items.select("ts", F.explode(letter_digit_tokens(F.col("item"))).alias("keyword"))
     ws = floor_to(F.col("ts"), size * 1000)
     a = s.groupBy(ws.alias("ws"), "keyword").agg(F.count(F.lit(1)).alias("keyword_count"))
     return a.select(F.timestamp_millis("ws").alias("window_start"),
@@ -465,7 +484,16 @@ def dictionary_tokens(spark: SparkSession, root: str, dictionary: DataFrame | No
 def product_stats(spark: SparkSession, root: str, size: int = 10, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Ten-second product summary per SKU from clicks, displays, favourites, carts, orders,
     payments, refunds and comments, with product dimension names."""
-    rows = log_rows(spark, root)
+    inserts = fact_inserts(spark, root, materialize=True)
+    dims = _dim_tables(spark, root)
+    ow = order_wide_from(orders(spark, root, inserts), details(spark, root, inserts), dims, as_of)
+    pw = payment_wide_from(payments(spark, root, inserts), ow)
+    return product_stats_from(log_rows(spark, root), inserts, dims, ow, pw, size)
+
+
+def product_stats_from(rows: DataFrame, inserts: DataFrame, dims: dict, ow: DataFrame, pw: DataFrame,
+                       size: int = 10) -> DataFrame:
+    """``product_stats`` over given log rows, fact inserts, dimension tables and wide rows."""
     zero_m = F.lit(0).cast(MONEY)
 
     def frame(df, ts_sec, **vals):
@@ -484,8 +512,6 @@ def product_stats(spark: SparkSession, root: str, size: int = 10, as_of: str = D
     is_display = F.col("route") == "display"
     seen = rows.where((F.col("item_type") == "sku_id") & (is_click | is_display)) \
         .withColumn("sku_id", F.col("item").try_cast("bigint"))
-    inserts = fact_inserts(spark, root, materialize=True)
-
     def facts(table, *cols):
         d = inserts.where(F.col("table_name") == table)
         return d.select(*cols, F.unix_seconds(utc_time("create_time")).alias("sec"))
@@ -494,9 +520,6 @@ def product_stats(spark: SparkSession, root: str, size: int = 10, as_of: str = D
     refunds = facts("order_refund_info", field("sku_id", "bigint").alias("sku_id"),
                     field("order_id", "bigint").alias("oid"), field("refund_amount", MONEY).alias("amt"))
     comments = facts("comment_info", field("sku_id", "bigint").alias("sku_id"), field("appraise").alias("appraise"))
-    dims = _dim_tables(spark, root)
-    ow = order_wide_from(orders(spark, root, inserts), details(spark, root, inserts), dims, as_of)
-    pw = payment_wide_from(payments(spark, root, inserts), ow)
     parts = [
         frame(seen, ms, click=is_click.cast("int"), display=is_display.cast("int")),
         frame(favors, F.col("sec"), favor=F.lit(1)),

@@ -204,3 +204,16 @@ def test_visitor_stats(spark, root):
         r = by_key[k]
         assert (r["pv_count"], r["session_count"], r["dur_sum"]) == (e[1], e[2], e[4])
         assert r["latest_ts"] >= e[6]
+
+
+def test_layers_build_the_same_summaries(spark, sf001, tmp_path):
+    from shoplens.plans.layers import build_warehouse_layers
+    paths = build_warehouse_layers(spark, sf001, str(tmp_path / "wh"))
+    for name, fn in [("visitor_stats", wh.visitor_stats), ("product_stats", wh.product_stats),
+                     ("province_stats", wh.province_stats), ("keyword_stats", wh.keyword_stats)]:
+        stored = spark.read.parquet(paths[name])
+        direct = fn(spark, sf001)
+        assert sorted(map(tuple, stored.select(*direct.columns).collect()), key=repr) == \
+            sorted(map(tuple, direct.collect()), key=repr), name
+    assert spark.read.parquet(paths["order_wide"]).count() == wh.order_wide(spark, sf001).count()
+    assert spark.read.parquet(paths["bounces"]).count() == wh.bounces(spark, sf001).count()
