@@ -12,8 +12,13 @@ task.  The helpers here never partition raw rows by the key alone:
   per-(key, bucket) / per-(key, block) tables.
 
 Per-segment state machines (``map_segments``) then run on independent segments: a gap in event
-time after which no state can survive splits a key's sequence, so a hot key spreads over many
-groups.
+time after which no state can survive splits a key's sequence, segments are hash-partitioned by key
+and row block and streamed through ``mapInPandas`` in Arrow batches, so a hot key spreads over many
+tasks and memory holds one segment at a time.
+
+Arrival-order jobs (``with_earlier_max``) need the largest value of all earlier rows of the input;
+it runs in place on every input partition (vectorised, no shuffle) plus a prefix over a table with
+one row per partition.
 """
 
 from __future__ import annotations
