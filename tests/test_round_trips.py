@@ -152,3 +152,22 @@ def test_detail_sku_lookup(spark, root):
     details = warehouse.details(spark, root).collect()
     got = sorted(((r.detail_id, r.sku_name) for r in warehouse.detail_sku_lookup(spark, root).collect()), key=repr)
     assert got == sorted(((d.detail_id, dims.get(None if d.sku_id is None else str(d.sku_id))) for d in details), key=repr)
+
+
+@pytest.mark.parametrize("codec,suffix", [("none", ".json"), ("bzip2", ".bz2"), ("deflate", ".deflate")])
+def test_compaction_codecs(spark, sf001, tmp_path, codec, suffix):
+    d = access.lines(spark, sf001)
+    back = access.compact_files(d, str(tmp_path / codec), codec, max_rows=1000)
+    assert Counter(r[0] for r in back.collect()) == Counter(r[0] for r in d.collect())
+    files = glob.glob(str(tmp_path / codec / "part-*"))
+    assert files and all(f.endswith(suffix) for f in files)
+
+
+def test_route_by_status_writes_a_folder_per_bucket(spark, sf001):
+    routed = access.route_by_status(spark, sf001)
+    buckets = {r.bucket for r in routed.select("bucket").distinct().collect()}
+    assert buckets <= {"ok", "client_error", "server_error", "other"} and "ok" in buckets
+    out = f"{spark.conf.get('spark.checkpoint.dir')}/status-folders"
+    access.route_by_status(spark, sf001, out)
+    folders = {n for n in os.listdir(out.replace("file:", "")) if n.startswith("bucket=")}
+    assert folders == {f"bucket={b}" for b in buckets}
