@@ -63,10 +63,12 @@ def bitmap_bit(user_id, bits_log2: int = 29, multiplier: int = 61) -> Column:
 
 
 def epoch_seconds_to_ts(c) -> Column:
+    """Epoch seconds as a timestamp."""
     return F.timestamp_seconds(_col(c))
 
 
 def epoch_millis_to_ts(c) -> Column:
+    """Epoch milliseconds as a timestamp."""
     return F.timestamp_millis(_col(c))
 
 

@@ -32,6 +32,7 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
 
 
 def vertices_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Distinct vertex ids ``id`` at either end of the edges."""
     return edges.select(F.col(src).alias("id")).union(edges.select(F.col(dst).alias("id"))).distinct()
 
 

@@ -76,6 +76,7 @@ def sort_within_buckets(df: DataFrame, bucket: str, keys: Sequence[Column]) -> D
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Concatenation by column name, repeats kept; missing columns become NULL."""
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
@@ -103,6 +104,7 @@ def group_values(df: DataFrame, key: Column | str, value: str) -> DataFrame:
 
 
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows per distinct combination of ``cols``."""
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -17,6 +17,7 @@ from shoplens.functions.columns import floor_to
 
 
 def pane_size(size: int, slide: int) -> int:
+    """Pane length: the greatest common divisor of window size and slide."""
     return gcd(int(size), int(slide))
 
 
@@ -37,6 +38,7 @@ def window_starts_for_pane(pane: Column, size: int, slide: int) -> Column:
 
 
 def tumbling_start(ts_seconds: Column, size: int) -> Column:
+    """Start of the tumbling window of ``size`` seconds holding ``ts_seconds``."""
     return floor_to(ts_seconds, size)
 
 

@@ -21,10 +21,12 @@ STATIC_SUFFIX_PATTERN = r"\.(css|js|png|ico)$"
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
+    """The raw access lines."""
     return read_table(spark, root, "access_lines")
 
 
 def requests(spark: SparkSession, root: str, keep_fields: bool = False) -> DataFrame:
+    """Typed request rows of the valid lines."""
     return access_log.parse_requests(lines(spark, root), keep_fields=keep_fields)
 
 
@@ -98,6 +100,7 @@ def top_traffic_ips(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def status_bucket(status):
+    """Output bucket of a status field: ok, client_error, server_error or other."""
     code = F.when(status.rlike(r"^[0-9]{1,9}$"), status.try_cast("int"))
     return (F.when(code.between(200, 299), "ok").when(code.between(400, 499), "client_error")
             .when(code.between(500, 599), "server_error").otherwise("other"))

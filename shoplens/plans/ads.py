@@ -15,6 +15,7 @@ CLICK_COLUMNS = ["user_id", "ad_id", "area", "province", "city", "ts"]
 
 
 def clicks(spark, root) -> DataFrame:
+    """The raw ad clicks."""
     return read_table(spark, root, "ad_clicks")
 
 

@@ -56,6 +56,7 @@ select behavior, count(*) as event_count, max(ts) as last_ts from behavior_log g
 
 
 def views(spark: SparkSession, root: str) -> DataFrame:
+    """Behaviour rows that are page views (``pv``)."""
     return read_table(spark, root, "behavior_log").where(F.col("behavior") == "pv")
 
 

@@ -27,6 +27,7 @@ def marketing_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sliding_counts(events: DataFrame, keys: list, size: int, slide: int) -> DataFrame:
+    """Events per sliding window and ``keys`` from per-pane counts, uninstalls left out."""
     pane = pane_size(size, slide)
     e = events.where(F.lower(F.col("behavior")) != EXCLUDED_BEHAVIOR)
     per_pane = e.groupBy(*keys, floor_to(F.col("ts"), pane).alias("pane")).agg(F.count(F.lit(1)).alias("c"))

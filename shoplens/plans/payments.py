@@ -12,6 +12,7 @@ from shoplens.sources.tables import read_table
 
 
 def order_events(spark, root) -> DataFrame:
+    """The raw order life-cycle events."""
     return read_table(spark, root, "order_events")
 
 
@@ -21,6 +22,7 @@ def payments(spark, root) -> DataFrame:
 
 
 def receipts(spark, root) -> DataFrame:
+    """The raw payment-provider receipts."""
     return read_table(spark, root, "receipt_events")
 
 

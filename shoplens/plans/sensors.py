@@ -27,10 +27,12 @@ BUCKET_SECONDS = 3600
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
+    """The raw sensor readings."""
     return read_table(spark, root, "sensor_readings")
 
 
 def valued(spark: SparkSession, root: str) -> DataFrame:
+    """Sensor readings that carry a temperature."""
     return readings(spark, root).where(F.col("temperature").isNotNull())
 
 

@@ -17,10 +17,12 @@ BUCKET_SECONDS = 3600
 
 
 def actions(spark, root) -> DataFrame:
+    """The raw site actions."""
     return read_table(spark, root, "visit_actions")
 
 
 def cities(spark, root) -> DataFrame:
+    """The city dimension."""
     return read_table(spark, root, "city_info")
 
 

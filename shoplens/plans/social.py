@@ -18,10 +18,12 @@ from shoplens.sources.tables import read_table
 
 
 def social(spark, root) -> DataFrame:
+    """The raw micro-blog actions."""
     return read_table(spark, root, "social_actions")
 
 
 def posts(spark, root) -> DataFrame:
+    """Micro-blog actions that are posts."""
     return social(spark, root).where(F.col("action") == "post")
 
 
@@ -81,6 +83,7 @@ def edge_weight(src, dst):
 
 
 def weighted_edges(spark, root) -> DataFrame:
+    """Current follow edges ``(src, dst, weight)`` with the follow-link weight."""
     e = _edges(spark, root)
     return e.withColumn("weight", edge_weight(F.col("src"), F.col("dst")))
 

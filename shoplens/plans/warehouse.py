@@ -32,6 +32,7 @@ DEFAULT_AS_OF = "2026-03-15"
 # --- change feed -----------------------------------------------------------------------------
 
 def raw_changes(spark, root) -> DataFrame:
+    """The raw captured database changes."""
     return read_table(spark, root, "db_changes")
 
 
@@ -167,6 +168,7 @@ def _images(spark, root, table, inserts):
 
 
 def orders(spark, root, inserts: DataFrame | None = None) -> DataFrame:
+    """Typed order headers from the distinct inserted order images."""
     d = _images(spark, root, "order_info", inserts)
     return d.select(field("id", "bigint").alias("order_id"), field("user_id", "bigint").alias("user_id"),
                     field("province_id", "bigint").alias("province_id"),
@@ -175,6 +177,7 @@ def orders(spark, root, inserts: DataFrame | None = None) -> DataFrame:
 
 
 def details(spark, root, inserts: DataFrame | None = None) -> DataFrame:
+    """Typed order detail lines from the distinct inserted detail images."""
     d = _images(spark, root, "order_detail", inserts)
     return d.select(field("id", "bigint").alias("detail_id"), field("order_id", "bigint").alias("order_id"),
                     field("sku_id", "bigint").alias("sku_id"), field("sku_num", "bigint").alias("sku_num"),
@@ -236,6 +239,7 @@ def enrich_order_pairs(pairs: DataFrame, dims: dict, as_of: str = DEFAULT_AS_OF)
 
 
 def payments(spark, root, inserts: DataFrame | None = None) -> DataFrame:
+    """Typed payments from the distinct inserted payment images."""
     d = _images(spark, root, "payment_info", inserts)
     return d.select(field("id", "bigint").alias("payment_id"), field("order_id", "bigint").alias("order_id"),
                     field("user_id", "bigint").alias("pay_user_id"), field("total_amount", MONEY).alias("pay_total"),
@@ -286,6 +290,7 @@ def province_stats_from(ow: DataFrame, size: int = 10) -> DataFrame:
 # --- app logs ----------------------------------------------------------------------------------------
 
 def app_lines(spark, root) -> DataFrame:
+    """The raw app log lines."""
     return read_table(spark, root, "app_log_lines")
 
 
@@ -301,6 +306,7 @@ def repair_new_visitor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_rows(spark, root) -> DataFrame:
+    """Start, page and display rows of the good app log lines."""
     return app_log.log_rows(app_lines(spark, root))
 
 
@@ -316,6 +322,7 @@ def write_split_logs(spark: SparkSession, root: str, out: str) -> None:
 
 
 def page_rows(spark, root) -> DataFrame:
+    """Page rows of the app logs, repeated lines included."""
     return log_rows(spark, root).where(F.col("route") == "page")
 
 

@@ -21,6 +21,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed_versions(spark: SparkSession, table: str) -> list:
+    """Batch ids with a committed version of ``table``, ascending."""
     fs, p = _fs(spark, table)
     if not fs.exists(p):
         return []
@@ -34,6 +35,7 @@ def committed_versions(spark: SparkSession, table: str) -> list:
 
 
 def version_path(table: str, version: int) -> str:
+    """Folder of version ``version`` of ``table``."""
     return f"{table.rstrip('/')}/v={version:012d}"
 
 

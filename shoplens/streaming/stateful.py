@@ -322,23 +322,27 @@ def _rank_state(r):
 
 
 def sustained_rise_stream(readings: DataFrame, duration: int = 5, delay: str = "10 seconds") -> DataFrame:
+    """Streaming sustained-rise alerts, fired when event time passes armed + duration."""
     d = readings.where(F.col("temperature").isNotNull())
     return ordered_state_stream(d, "id", "ts", lambda r: (r[0], r[1]), ["temperature"], RiseMachine(duration),
                                 "id string, armed_ts long, alert_ts long", delay)
 
 
 def value_jumps_stream(readings: DataFrame, threshold: float = 10.0, delay: str = "10 seconds") -> DataFrame:
+    """Streaming temperature jumps between consecutive readings of a sensor."""
     d = readings.where(F.col("temperature").isNotNull())
     return ordered_state_stream(d, "id", "ts", lambda r: (r[0], r[1]), ["temperature"], JumpMachine(threshold),
                                 "id string, ts long, prev_temp double, temp double", delay)
 
 
 def login_failure_pairs_stream(logins: DataFrame, within: int = 2, delay: str = "5 seconds") -> DataFrame:
+    """Streaming failure pairs at most ``within`` seconds apart."""
     return ordered_state_stream(logins, "user_id", "ts", _rank_state, ["state"], FailRunMachine(2, within, True),
                                 "user_id long, first_ts long, second_ts long", delay)
 
 
 def login_fail_runs_stream(logins: DataFrame, n: int = 3, within: int = 5, delay: str = "5 seconds") -> DataFrame:
+    """Streaming runs of ``n`` adjacent failures spanning less than ``within`` seconds."""
     return ordered_state_stream(logins, "user_id", "ts", _rank_state, ["state"], FailRunMachine(n, within, False),
                                 "user_id long, first_ts long, last_ts long", delay)
 
