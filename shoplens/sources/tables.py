@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shoplens.session import apply_job_conf
+
 SCHEMAS: dict[str, T.StructType] = {
     "behavior_log": T.StructType([
         T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
@@ -63,7 +65,9 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch read of one raw table with its declared schema (column pruning and filter pushdown
-    reach the Parquet scan because only declared columns are requested)."""
+    reach the Parquet scan because only declared columns are requested).  All event times of the
+    feeds are UTC, so the session clock is pinned to UTC."""
+    apply_job_conf(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
@@ -78,6 +82,7 @@ def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_t
     """Streaming read of one raw table with its declared schema.  A table stored as a folder is
     watched as is; a table stored as a single file is watched through its parent folder with a
     file-name filter (file-stream sources need a folder)."""
+    apply_job_conf(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
