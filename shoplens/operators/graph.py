@@ -1,18 +1,20 @@
 """Graph analytics on edge tables by iterated joins.
 
 Each algorithm runs in rounds of DataFrame joins and aggregations; every round's state is
-checkpointed (the lineage would otherwise grow with the round count) and the loop stops when a
-round changes nothing.  Reaching ``max_rounds`` raises instead of returning a partial answer.
+written to the shared checkpoint folder (the lineage would otherwise grow with the round count) and
+the loop runs until a round changes nothing.
 Hot vertices (a celebrity with millions of fans) appear only as join or aggregation keys, where
 adaptive skew-join splitting and partial aggregation spread them.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.session import checkpoint_root
+from shoplens.session import Scratch, checkpoint_root
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -36,36 +38,57 @@ def vertices_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFra
     return edges.select(F.col(src).alias("id")).union(edges.select(F.col(dst).alias("id"))).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)``: the smallest vertex id of each vertex's undirected component.
 
-    Minimum-label propagation with pointer jumping: each round a vertex takes the smallest label
-    among itself and its neighbours, then the label of its label."""
-    und = _cut(undirected(edges))
-    labels = _cut(vertices.select(F.col("id"), F.col("id").alias("label")).distinct())
-    for _ in range(max_rounds):
-        nbr = (und.join(labels.select(F.col("id").alias("src"), "label"), "src")
-               .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nbr")))
-        step = (labels.join(nbr, "id", "left")
-                .select("id", F.least("label", F.coalesce("nbr", "label")).alias("label")))
-        hop = step.join(step.select(F.col("id").alias("label"), F.col("label").alias("l2")), "label", "left") \
-            .select("id", F.least("label", F.coalesce("l2", "label")).alias("label"))
-        hop = _cut(hop)
-        changed = hop.join(labels.select("id", F.col("label").alias("old")), "id").where(F.col("label") != F.col("old"))
-        labels = hop
-        if _is_empty(changed):
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected_components did not converge within max_rounds")
-
-
-def breadth_first(edges: DataFrame, source: int, max_rounds: int = 10_000) -> DataFrame:
+    Each round contracts the graph: every vertex joins the neighbour with the smallest random
+    priority (or stays, if its own is smallest), pointers jump twice, and the edges are renamed to
+    the vertices that remain.  Random priorities keep pointer chains short whatever the numbering,
+    so a long chain shrinks by a constant factor a round, like any other graph.  The vertex mappings
+    of the rounds are then composed from the last to the first."""
+    spark = edges.sparkSession
+    rounds = Scratch(spark, "component-rounds")
+    e = rounds.store(edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+                     .where(F.col("a") != F.col("b")).distinct())
+    merged = []
+    while not _is_empty(e):
+        def priority(c, seed=len(merged)):
+            return F.struct(F.xxhash64(F.col(c), F.lit(seed)).alias("p"), F.col(c).alias("id"))
+        both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        step = both.groupBy("a").agg(F.min(priority("b")).alias("n")) \
+            .select(F.col("a").alias("id"), F.least(priority("a"), F.col("n"))["id"].alias("into"))
+        for _ in range(2):
+            step = step.join(step.select(F.col("id").alias("into"), F.col("into").alias("next")), "into") \
+                .select("id", F.col("next").alias("into"))
+        step = rounds.store(step)
+        e = rounds.store(e.join(step.select(F.col("id").alias("a"), F.col("into").alias("x")), "a")
+                         .join(step.select(F.col("id").alias("b"), F.col("into").alias("y")), "b")
+                         .where(F.col("x") != F.col("y"))
+                         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        merged.append(step)
+    if not merged:
+        rounds.remove()
+        return vertices.select("id").distinct().withColumn("component", F.col("id"))
+    roots = merged.pop()
+    for step in reversed(merged):
+        roots = step.join(roots.select(F.col("id").alias("into"), F.col("into").alias("root")), "into", "left") \
+            .select("id", F.coalesce("root", "into").alias("into"))
+    roots = rounds.store(roots)
+    smallest = roots.groupBy("into").agg(F.min("id").alias("component"))
+    labels = Scratch(spark, "components").store(roots.join(smallest, "into").select("id", "component"))
+    rounds.remove()
+    return vertices.select("id").distinct().join(labels, "id", "left") \
+        .select("id", F.coalesce("component", "id").alias("component"))
+
+
+def breadth_first(edges: DataFrame, source: int) -> DataFrame:
     """``(vertex, hops, path)`` for every vertex reachable from ``source`` along directed edges
     ``(src, dst)``: the fewest hops and one shortest path (the smallest path array)."""
     spark = edges.sparkSession
     e = _cut(edges.select("src", "dst").distinct())
     frontier = spark.createDataFrame([(int(source), 0, [int(source)])], "vertex bigint, hops int, path array<bigint>")
     visited = frontier
-    for hop in range(1, max_rounds + 1):
+    for hop in count(1):
         cand = (frontier.select(F.col("vertex").alias("src"), F.col("path").alias("p0")).join(e, "src")
                 .select(F.col("dst").alias("vertex"), F.concat("p0", F.array("dst")).alias("path")))
         cand = cand.join(visited.select("vertex"), "vertex", "left_anti")
@@ -75,10 +98,9 @@ def breadth_first(edges: DataFrame, source: int, max_rounds: int = 10_000) -> Da
             return visited
         visited = _cut(visited.unionByName(new))
         frontier = new
-    raise RuntimeError("breadth_first did not finish within max_rounds")
 
 
-def shortest_paths(edges: DataFrame, source: int, max_rounds: int = 10_000) -> DataFrame:
+def shortest_paths(edges: DataFrame, source: int) -> DataFrame:
     """``(vertex, distance, path)`` from ``source`` over directed edges ``(src, dst, weight)`` with
     non-negative weights: Bellman-Ford rounds that relax only the edges leaving vertices improved
     in the previous round."""
@@ -86,7 +108,7 @@ def shortest_paths(edges: DataFrame, source: int, max_rounds: int = 10_000) -> D
     e = _cut(edges.groupBy("src", "dst").agg(F.min("weight").alias("weight")))
     dist = spark.createDataFrame([(int(source), 0.0, [int(source)])], "vertex bigint, distance double, path array<bigint>")
     frontier = dist
-    for _ in range(max_rounds):
+    while True:
         cand = (frontier.select(F.col("vertex").alias("src"), F.col("distance").alias("d0"), F.col("path").alias("p0"))
                 .join(e, "src")
                 .select(F.col("dst").alias("vertex"), (F.col("d0") + F.col("weight")).alias("distance"),
@@ -102,10 +124,9 @@ def shortest_paths(edges: DataFrame, source: int, max_rounds: int = 10_000) -> D
             return dist
         dist = _cut(dist.join(improved.select("vertex"), "vertex", "left_anti").unionByName(improved))
         frontier = improved
-    raise RuntimeError("shortest_paths did not converge within max_rounds")
 
 
-def has_cycle(edges: DataFrame, max_rounds: int = 100_000) -> bool:
+def has_cycle(edges: DataFrame) -> bool:
     """Whether the directed graph ``(src, dst)`` has a cycle: vertices without incoming or without
     outgoing edges are peeled round by round; edges left when nothing more peels lie on or between
     cycles."""
@@ -113,7 +134,7 @@ def has_cycle(edges: DataFrame, max_rounds: int = 100_000) -> bool:
     if not _is_empty(e.where(F.col("src") == F.col("dst"))):
         return True
     n = e.count()
-    for _ in range(max_rounds):
+    while True:
         if n == 0:
             return False
         has_in = e.select(F.col("dst").alias("src")).distinct()
@@ -123,10 +144,9 @@ def has_cycle(edges: DataFrame, max_rounds: int = 100_000) -> bool:
         if n2 == n:
             return True
         e, n = e2, n2
-    raise RuntimeError("has_cycle did not finish within max_rounds")
 
 
-def topological_levels(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def topological_levels(edges: DataFrame) -> DataFrame:
     """``(vertex, level)`` of an acyclic graph ``(src, dst)``: level 0 for vertices without
     incoming edges, else one more than the largest level of a predecessor.  Kahn's algorithm in
     rounds: round k removes the vertices whose predecessors are all gone."""
@@ -134,7 +154,7 @@ def topological_levels(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame
     e = _cut(edges.select("src", "dst").distinct())
     remaining = _cut(vertices_of(e).withColumnRenamed("id", "vertex"))
     done = spark.createDataFrame([], "vertex bigint, level int")
-    for level in range(max_rounds):
+    for level in count():
         if _is_empty(remaining):
             return done
         ready = _cut(remaining.join(e.select(F.col("dst").alias("vertex")).distinct(), "vertex", "left_anti"))
@@ -143,10 +163,9 @@ def topological_levels(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame
         done = _cut(done.unionByName(ready.select("vertex", F.lit(level).alias("level"))))
         remaining = _cut(remaining.join(ready, "vertex", "left_anti"))
         e = _cut(e.join(ready.withColumnRenamed("vertex", "src"), "src", "left_anti"))
-    raise RuntimeError("topological_levels did not finish within max_rounds")
 
 
-def minimum_spanning_forest(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
     """``(src, dst, weight)`` with ``src < dst``: a minimum spanning forest of the undirected graph.
 
     Borůvka rounds: every component picks its lightest outgoing edge (ties by endpoints, so the
@@ -158,7 +177,7 @@ def minimum_spanning_forest(edges: DataFrame, max_rounds: int = 200) -> DataFram
     und = _cut(und)
     comp = _cut(vertices_of(und, "a", "b").select("id", F.col("id").alias("comp")))
     forest = spark.createDataFrame([], "src bigint, dst bigint, weight double")
-    for _ in range(max_rounds):
+    while True:
         labelled = (und.join(comp.select(F.col("id").alias("a"), F.col("comp").alias("ca")), "a")
                     .join(comp.select(F.col("id").alias("b"), F.col("comp").alias("cb")), "b")
                     .where(F.col("ca") != F.col("cb")))
@@ -175,4 +194,3 @@ def minimum_spanning_forest(edges: DataFrame, max_rounds: int = 200) -> DataFram
                                       best.select(F.col("ca").alias("src"), F.col("cb").alias("dst")))
         comp = _cut(comp.join(merged.select(F.col("id").alias("comp"), F.col("component")), "comp")
                     .select("id", F.col("component").alias("comp")))
-    raise RuntimeError("minimum_spanning_forest did not converge within max_rounds")

@@ -69,6 +69,28 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/shoplens-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class Scratch:
+    """Tables that one job writes once and reads several times, in a fresh folder below the shared
+    checkpoint folder.  A stored table cuts the lineage and survives lost executors.  ``remove``
+    deletes the folder, and only tables that nothing reads any more may be in it by then."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = work_path(spark, name)
+        self.count = 0
+
+    def store(self, df):
+        """Write ``df`` and return it as read back from the stored files."""
+        self.count += 1
+        path = f"{self.root}/{self.count:05d}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 _SHIPPED: set = set()
 
 

@@ -73,3 +73,11 @@ def test_minimum_spanning_forest(spark, root):
 def test_common_friends_with_tiny_blocks(spark, root):
     from tests.helpers import assert_same, duck
     assert_same(social.common_friends(spark, root, block=2), duck(root), social.COMMON_FRIENDS_SQL)
+
+
+def test_components_of_a_long_chain(spark):
+    from shoplens.operators.graph import connected_components
+    vertices = spark.range(3005)
+    edges = spark.range(1, 3000).selectExpr("id as src", "id - 1 as dst")
+    got = {r[0]: r[1] for r in connected_components(vertices, edges).collect()}
+    assert got == {i: 0 if i < 3000 else i for i in range(3005)}
