@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.session import ship_package
@@ -134,3 +134,38 @@ class WordValues:
         if self.rows is None:
             self.rows = self.compute([])
         return self.rows[flat], sizes
+
+
+#: Longest document, in characters, that a sample for fitting takes.
+LONGEST_SAMPLE = 20_000
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, most: int) -> list[tuple]:
+    """``(label, text)`` of at most ``most`` documents of each label of ``labels`` (``doc_id``,
+    ``label``), chosen and ordered by a hash of the id, none over LONGEST_SAMPLE characters: a
+    bounded sample that a classifier can be fitted to on one machine."""
+    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = labels.where(F.col("label").isNotNull()).withColumn("n", F.row_number().over(by_hash)) \
+        .where(F.col("n") <= most).select("doc_id", "label", "n")
+    rows = documents.select("doc_id", whole("text").alias("text")).where(F.length("text") <= LONGEST_SAMPLE) \
+        .join(F.broadcast(chosen), "doc_id").collect()
+    return [(r.label, r.text) for r in sorted(rows, key=lambda r: (r.n, str(r.label), r.text))]
+
+
+def grams(words: list[str], orders: range) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Hashes of the character n-grams of words, each word between two spaces.  For every character
+    and every order: the run of at most that many characters that ends there.  Returns the number
+    of each character's word, its place in that word, and the hashes of each order."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    codes = np.frombuffer(("".join(f" {w} " for w in words)).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    word = np.repeat(np.arange(len(words)), sizes)
+    at = ragged(np.zeros_like(sizes), sizes)
+    found, total, factor = [], np.zeros(len(codes), np.uint64), 1
+    for back in range(max(orders)):
+        inside = at >= back
+        total = total.copy()
+        total[inside] += (codes[np.flatnonzero(inside) - back] + np.uint64(1)) * np.uint64(factor)
+        factor = factor * 0x9E3779B97F4A7C15 % 2**64
+        if back + 1 in orders:
+            found.append(total)
+    return word, at, found
