@@ -169,3 +169,10 @@ def grams(words: list[str], orders: range) -> tuple[np.ndarray, np.ndarray, list
         if back + 1 in orders:
             found.append(total)
     return word, at, found
+
+
+def open_folder(uri: str):
+    """The file system and path of a shared folder, for tasks that write or read plain files."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(uri)
