@@ -193,12 +193,13 @@ class BytePairs:
         self.uneven = np.concatenate([self.uneven, uneven])
         new.clear()
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and how many each text has.
+    def encode(self, texts: list[str], special: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and how many each text has.  Unless ``special``, the names of
+        special tokens are ordinary text.
 
         Words meet at single spaces; only where white space adjoins white space does the next
         character decide how it is cut, and such a text is split as a whole."""
-        marked = [i for i, t in enumerate(texts) if any(token in t for token in self.special)]
+        marked = [i for i, t in enumerate(texts) if special and any(token in t for token in self.special)]
         if marked:
             return self._encode_marked(texts, marked)
         kept = self.pieces.forget_rare(self.limit)
