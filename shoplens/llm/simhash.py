@@ -133,7 +133,7 @@ def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def compare(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     """Links between fingerprints within ``distance`` bits, from rows sorted by ``place``: those at home
-    there against all that came there."""
+    there against all that are there."""
     kept = None
     for batch in _ended(batches):
         if batch is not None:
@@ -156,12 +156,12 @@ def _ended(batches: Iterator) -> Iterator:
 
 def _links(place: np.ndarray, prints: np.ndarray, at_home: np.ndarray, distance: int) -> pa.RecordBatch:
     distinct, node = np.unique(prints, return_inverse=True)
-    guests, hosts = np.flatnonzero(~at_home), np.flatnonzero(at_home)
-    start = np.searchsorted(place[guests], place[hosts])
-    size = np.searchsorted(place[guests], place[hosts], "right") - start
+    hosts = np.flatnonzero(at_home)
+    start = np.searchsorted(place, place[hosts])
+    size = np.searchsorted(place, place[hosts], "right") - start
     label = np.arange(len(distinct))
     for some in np.split(np.arange(len(hosts)), np.flatnonzero(np.diff(np.cumsum(size) // 4_000_000)) + 1):
-        x, y = np.repeat(node[hosts[some]], size[some]), node[guests[ragged(start[some], size[some])]]
+        x, y = np.repeat(node[hosts[some]], size[some]), node[ragged(start[some], size[some])]
         near = np.bitwise_count((distinct[x] ^ distinct[y]).view(np.uint64)) <= distance
         x, y = x[near], y[near]
         label = label[smallest_linked(len(distinct), label[x], label[y])] if len(x) else label
@@ -184,13 +184,21 @@ def links(prints: DataFrame, distance: int = 3) -> DataFrame:
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
             [pa.array(anchor[order]), pa.array(at_home[order])], ["anchor", "home"]))
 
-    rows = prints.select("fp", F.explode(reached("fp")).alias("a")).select("fp", "a.*")
+    return links_within(prints.select("fp", F.explode(reached("fp")).alias("a")).select("fp", "a.*"), distance)
+
+
+def links_within(rows: DataFrame, distance: int) -> DataFrame:
+    """Links ``(src, dst)`` that connect the fingerprints ``fp`` within ``distance`` bits of each other that meet
+    at an ``anchor``, where one of them must be at ``home``.  The fingerprints of a crowded anchor are cut
+    into blocks, and every two blocks are compared on their own."""
+    use_python(rows.sparkSession)
     crowded = rows.groupBy("anchor").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")).where("blocks > 1")
     rows = rows.join(crowded, "anchor", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))) \
         .withColumn("own", F.pmod(F.xxhash64("fp"), "blocks").cast("int"))
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    guests = F.transform(others, lambda k: F.struct(k.alias("i"), F.col("own").alias("j"), F.lit(False).alias("home")))
     hosts = F.transform(others, lambda k: F.struct(F.col("own").alias("i"), k.alias("j"), F.lit(True).alias("home")))
+    guests = F.transform(F.filter(others, lambda k: ~F.col("home") | (k != F.col("own"))),
+                         lambda k: F.struct(k.alias("i"), F.col("own").alias("j"), F.lit(False).alias("home")))
     placed = rows.select("anchor", "fp", F.explode(F.when(F.col("home"), F.concat(guests, hosts)).otherwise(guests)).alias("p")) \
         .select(F.xxhash64("anchor", "p.i", "p.j").alias("place"), "fp", "p.home")
     return placed.repartition("place").sortWithinPartitions("place") \
