@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.texts import ragged, read, use_python, whole
+from shoplens.llm.texts import majorities, ragged, read, use_python, whole
 from shoplens.operators.graph import connected_components, vertices_of
 from shoplens.session import Scratch
 
@@ -45,14 +45,6 @@ def shingle_hashes(text: str, words: int, seed: int) -> np.ndarray:
     return np.array([digest(joined[a:b], seed) for a, b in zip(starts, ends[words - 1:].tolist())], np.uint64)
 
 
-def fingerprint(hashes: np.ndarray) -> int:
-    """The 64-bit number whose bits are those set in over half of the hashes."""
-    if not len(hashes):
-        return 0
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    return int(np.packbits(2 * bits.sum(0, dtype=np.int64) > len(hashes), bitorder="little").view("<i8")[0])
-
-
 def fingerprints(df: DataFrame, words: int = 3, seed: int = 42, text: str = "text") -> DataFrame:
     """Add ``fp``, the SimHash fingerprint of each whole text as a signed long; a null text counts
     as empty, and its fingerprint is zero."""
@@ -60,7 +52,8 @@ def fingerprints(df: DataFrame, words: int = 3, seed: int = 42, text: str = "tex
 
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(shingle_hashes(t, words, seed)) for t in texts.to_pylist()], pa.int64())
+        hashes = [shingle_hashes(t, words, seed) for t in texts.to_pylist()]
+        return pa.array(majorities(np.concatenate(hashes), np.fromiter(map(len, hashes), np.int64, len(hashes))))
 
     return df.withColumn("fp", simhash(whole(text)))
 

@@ -116,10 +116,15 @@ class WordValues:
 
     def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The rows of all words of the texts, and the number of words of each text."""
+        flat, sizes = self.numbers([text.split() for text in texts])
+        return self.rows[flat], sizes
+
+    def numbers(self, lists: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The places in ``rows`` of the words of all lists, and the number of words of each list."""
         kept = self.words.forget_rare(self.limit)
         if kept is not None:
             self.rows, self.used = self.rows[kept], len(kept)
-        flat, sizes = self.words.numbers([text.split() for text in texts])
+        flat, sizes = self.words.numbers(lists)
         if new := self.words.new:
             found = self.compute(new)
             if self.rows is None:
@@ -133,7 +138,23 @@ class WordValues:
             new.clear()
         if self.rows is None:
             self.rows = self.compute([])
-        return self.rows[flat], sizes
+        return flat, sizes
+
+
+def majorities(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Of consecutive runs of ``sizes[i]`` 64-bit hashes, the number whose bits are set in over half of the run;
+    0 for an empty run.  Eight counts of up to 255 are added at once, as the bytes of a long."""
+    prints = np.zeros(len(sizes), np.int64)
+    some = np.flatnonzero(sizes)
+    if not len(some):
+        return prints
+    pieces = -(-sizes[some] // 255)
+    starts = np.repeat((np.cumsum(sizes) - sizes)[some], pieces) + 255 * ragged(np.zeros_like(pieces), pieces)
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").view(np.uint64)
+    counts = np.add.reduceat(bits, starts, axis=0).view(np.uint8)
+    counts = np.add.reduceat(counts, np.cumsum(pieces) - pieces, axis=0, dtype=np.int64)
+    prints[some] = np.packbits(2 * counts > sizes[some, None], axis=1, bitorder="little").view("<i8").ravel()
+    return prints
 
 
 #: Longest document, in characters, that a sample for fitting takes.
