@@ -57,11 +57,13 @@ class ToxicityModel:
     def __init__(self, rows: list[tuple], rate: float):
         fitted, tuned = [r for i, r in enumerate(rows) if i % 4], rows[::4]
         words = Vocabulary()
-        counts = []
+        seen = []
         for label in (1, 0):
-            numbers, _ = words.numbers([text.lower().split() for own, text in fitted if own == label])
-            counts.append(numbers)
-        counts = [np.bincount(n, minlength=len(words)).astype(float) for n in counts]
+            for i in range(0, len(own := [text for of, text in fitted if of == label]), 100):
+                words.numbers([text.lower().split() for text in own[i:i + 100]])
+            seen.append(words.seen)
+        counts = [np.pad(seen[0], (0, len(words) - len(seen[0]))).astype(float)]
+        counts.append(seen[1] - counts[0])
         word, at, orders = grams(words.new, range(1, ORDER + 1))
         follows = at > 0
         previous = np.flatnonzero(follows) - 1
@@ -112,7 +114,8 @@ class ToxicityModel:
     def _tune(self, rows: list[tuple], rate: float) -> np.ndarray:
         """Weights of a logistic regression on texts that the models haven't seen."""
         label = np.array([r[0] for r in rows], float)
-        x = self.compare(*WordValues(self.word_ratios).of([r[1].lower() for r in rows]))
+        values = WordValues(self.word_ratios, 100_000)
+        x = np.concatenate([self.compare(*values.of([r[1].lower() for r in rows[i:i + 100]])) for i in range(0, len(rows), 100)])
         x = np.column_stack([x, np.ones(len(x))])
         share = label.mean()
         weight = np.where(label == 1, rate / max(share, 1e-9), (1 - rate) / max(1 - share, 1e-9))
@@ -129,7 +132,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(x @ self.weights[:-1] + self.weights[-1])))
 
 
-def fit(documents: DataFrame, labels: DataFrame, most: int = 4000) -> ToxicityModel | None:
+def fit(documents: DataFrame, labels: DataFrame, most: int = 1500) -> ToxicityModel | None:
     """Fit to at most ``most`` labelled documents of each class (``labels``: ``doc_id``, ``toxic``).
     None unless both classes have some."""
     own = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("label"))
