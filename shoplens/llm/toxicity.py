@@ -55,7 +55,7 @@ class ToxicityModel:
     share of toxic documents to expect."""
 
     def __init__(self, rows: list[tuple], rate: float):
-        fitted, tuned = [r for i, r in enumerate(rows) if i % 4], rows[::4]
+        fitted, tuned = [r for i, r in enumerate(rows) if i % 5], rows[::5]
         words = Vocabulary()
         seen = []
         for label in (1, 0):
@@ -138,7 +138,7 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = 1500) -> ToxicityMo
     own = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("label"))
     rate = own.agg(F.avg("label")).first()[0]
     rows = labelled_sample(documents, own, most)
-    return ToxicityModel(rows, rate) if len({r[0] for r in rows[::4]}) == 2 == len({r[0] for r in rows}) else None
+    return ToxicityModel(rows, rate) if len({r[0] for r in rows[::5]}) == 2 else None
 
 
 _WORDS: dict = {}
