@@ -52,12 +52,18 @@ def times_int32(value: Column, factor: int) -> Column:
     return _to_int32(F.pmod(value.cast("long") * F.lit(factor), F.lit(4294967296)))
 
 
+def zero_padded(value: Column, width: int) -> Column:
+    """Text with zeros in front up to ``width`` characters; longer text stays whole."""
+    text = value.cast("string")
+    return F.when(F.length(text) < width, F.lpad(text, width, "0")).otherwise(text)
+
+
 def bitmap_bit(user_id, bits_log2: int = 29, multiplier: int = 61) -> Column:
-    """Bit position of a user in the one-hash visitor bitmap: over the decimal text of the id,
+    """Bit position of a user in the one-hash visitor bitmap: over the decimal text of the id without sign,
     ``h = h * multiplier + char code``, taken modulo ``2 ** bits_log2`` (the low bits of the
     wrapping 64-bit computation)."""
     modulus = 1 << bits_log2
-    chars = F.split(_col(user_id).cast("string"), "")
+    chars = F.split(F.translate(_col(user_id).cast("string"), "-", ""), "")
     return F.aggregate(chars, F.lit(0).cast("long"),
                        lambda acc, ch: F.pmod(acc * multiplier + F.ascii(ch).cast("long"), F.lit(modulus)))
 

@@ -8,12 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import zero_padded
+
 
 def snake_to_camel(c: Column) -> Column:
     """``order_detail_id`` -> ``orderDetailId``."""
     parts = F.split(c, "_", -1)
     head = F.element_at(parts, 1)
-    tail = F.slice(parts, 2, 10_000)
+    tail = F.slice(parts, F.lit(2), F.size(parts))
     return F.concat(head, F.array_join(F.transform(tail, lambda p: F.initcap(p)), ""))
 
 
@@ -23,7 +25,7 @@ def derive_strings(df: DataFrame, col: str) -> DataFrame:
     return df.select(
         "*", F.split(c, "_", -1).alias(f"{col}_parts"), F.substring(c, 1, 3).alias(f"{col}_prefix"),
         F.length(c).alias(f"{col}_length"), F.concat_ws("-", c, F.lit("x")).alias(f"{col}_concat"),
-        F.replace(c, F.lit("_"), F.lit("-")).alias(f"{col}_replaced"), F.lpad(c, 14, "0").alias(f"{col}_padded"),
+        F.replace(c, F.lit("_"), F.lit("-")).alias(f"{col}_replaced"), zero_padded(c, 14).alias(f"{col}_padded"),
         snake_to_camel(c).alias(f"{col}_camel"))
 
 
@@ -50,9 +52,9 @@ def derive_numbers(df: DataFrame, a: str, b: str) -> DataFrame:
     exact decimal addition of two numeric columns."""
     x, y = F.col(a), F.col(b)
     return df.select(
-        "*", (x + y).alias("sum"), (x - y).alias("difference"), F.pmod(x, y).alias("modulo"),
+        "*", (x + y).alias("sum"), (x - y).alias("difference"), (x % y).alias("modulo"),
         F.abs(x - y).alias("abs_difference"), F.greatest(x, y).alias("larger"),
-        F.floor(x * 100 / y).cast("long").alias("percent"),
+        (x * 100 / y).cast("long").alias("percent"),
         (x.cast("decimal(18,2)") + y.cast("decimal(18,2)")).alias("decimal_sum"))
 
 

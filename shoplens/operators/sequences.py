@@ -179,43 +179,51 @@ def map_segments(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     return d.mapInPandas(run, schema)
 
 
+def in_arrival_order(df: DataFrame) -> DataFrame:
+    """Add where each row was read from, ``__file`` and ``__start`` of its block, by which
+    ``with_earlier_max`` tells the order of arrival.  ``df`` must come straight from a file scan."""
+    return df.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_block_start").alias("__start"))
+
+
 def with_earlier_max(df: DataFrame, value_col: str, out_col: str = "earlier_max") -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` (a long) among the rows before each row in arrival
     order, NULL for the first row.
 
-    Arrival order is the order of the input partitions and of the rows inside them, so ``df`` must
-    come straight from the scan (narrow transformations only).  Inside a partition the running
-    maximum is computed in place, vectorised over Arrow batches (no shuffle); the maxima of earlier
-    partitions come from a table with one row per partition, broadcast back (its size is bounded by
-    the partition count)."""
+    Arrival order is the order of file names, of the blocks in a file and of the rows in a block,
+    however the scan spreads blocks over tasks.  ``df`` needs the columns of ``in_arrival_order``
+    and only narrow transformations since.  Inside a block the running maximum is computed in
+    place, vectorised over Arrow batches (no shuffle); the maxima of earlier blocks come from a
+    table with one row per block, broadcast back."""
     from pyspark.sql import types as T
 
-    d = df.withColumn("__pid", F.spark_partition_id())
-    schema = T.StructType(d.schema.fields + [T.StructField("__local", T.LongType())])
+    schema = T.StructType(df.schema.fields + [T.StructField("__local", T.LongType())])
 
     def run(batches):
         import numpy as np
         import pandas as pd
 
-        current = None
+        least = np.iinfo(np.int64).min
+        block, current = None, least
         for pdf in batches:
-            v = pd.array(pdf[value_col], dtype="Int64")
-            filled = v.fillna(np.iinfo(np.int64).min).to_numpy(dtype=np.int64)
-            running = np.maximum.accumulate(filled)
-            before = np.empty_like(running)
-            before[1:] = running[:-1]
-            before[0] = np.iinfo(np.int64).min if current is None else current
-            if current is not None:
-                before = np.maximum(before, current)
-            current = int(running[-1]) if current is None else max(current, int(running[-1]))
+            if pdf.empty:
+                continue
+            filled = pd.array(pdf[value_col], dtype="Int64").fillna(least).to_numpy(dtype=np.int64)
+            before = np.empty_like(filled)
+            files, starts = pdf["__file"].to_numpy(), pdf["__start"].to_numpy()
+            cuts = np.flatnonzero((files[1:] != files[:-1]) | (starts[1:] != starts[:-1])) + 1
+            for part in np.split(np.arange(len(filled)), cuts):
+                if (files[part[0]], starts[part[0]]) != block:
+                    block, current = (files[part[0]], starts[part[0]]), least
+                running = np.maximum(np.maximum.accumulate(filled[part]), current)
+                before[part] = np.concatenate([[current], running[:-1]])
+                current = int(running[-1])
             out = pd.array(before, dtype="Int64")
-            out[before == np.iinfo(np.int64).min] = pd.NA
+            out[before == least] = pd.NA
             pdf["__local"] = out
             yield pdf
 
-    local = d.mapInPandas(run, schema)
-    part_max = local.groupBy("__pid").agg(F.max(value_col).alias("__pmax"))
-    prior = part_max.select("__pid", F.max("__pmax").over(
-        Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)).alias("__before"))
-    out = local.join(F.broadcast(prior), "__pid", "left")
-    return out.withColumn(out_col, F.greatest("__local", "__before")).drop("__pid", "__local", "__before")
+    block_max = df.groupBy("__file", "__start").agg(F.max(value_col).alias("__max"))
+    prior = block_max.select("__file", "__start", F.max("__max").over(
+        Window.orderBy("__file", "__start").rowsBetween(Window.unboundedPreceding, -1)).alias("__before"))
+    out = df.mapInPandas(run, schema).join(F.broadcast(prior), ["__file", "__start"], "left")
+    return out.withColumn(out_col, F.greatest("__local", "__before")).drop("__file", "__start", "__local", "__before")

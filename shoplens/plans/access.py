@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import floor_to, jvm_split
 from shoplens.operators.ranking import top_k, top_n_per_group
-from shoplens.operators.sequences import with_earlier_max
+from shoplens.operators.sequences import in_arrival_order, with_earlier_max
 from shoplens.operators.windows import cluster_panes
 from shoplens.session import work_path
 from shoplens.sources import access_log
@@ -48,9 +48,9 @@ def write_parsed_log(spark: SparkSession, root: str, out: str | None = None) ->
     tagged.write.mode("overwrite").partitionBy("is_valid").parquet(f"{out}/tagged")
     stored = spark.read.parquet(f"{out}/tagged")
     f = F.col("fields")
-    (stored.where("is_valid").select(f[0].alias("ip"), f[1].alias("user_name"), "ts", f[5].alias("method"),
+    (stored.where("cast(is_valid as boolean)").select(f[0].alias("ip"), f[1].alias("user_name"), "ts", f[5].alias("method"),
                                      f[6].alias("url")).write.mode("overwrite").parquet(f"{out}/requests"))
-    stored.where("not is_valid").select("line").write.mode("overwrite").json(f"{out}/quarantine")
+    stored.where("not cast(is_valid as boolean)").select("line").write.mode("overwrite").json(f"{out}/quarantine")
     counts = obs.get
     return {"requests": f"{out}/requests", "quarantine": f"{out}/quarantine",
             "valid": counts.get("valid") or 0, "invalid": counts.get("invalid") or 0}
@@ -184,18 +184,18 @@ def late_requests(spark: SparkSession, root: str, size: int = 600, slide: int =
 
 
 def _hot_page_rows(spark, root, size, slide, delay, lateness) -> DataFrame:
-    return hot_page_rows_from(lines(spark, root), size, slide, delay, lateness)
+    return hot_page_rows_from(in_arrival_order(lines(spark, root)), size, slide, delay, lateness)
 
 
 def hot_page_rows_from(raw: DataFrame, size: int = 600, slide: int = 5, delay: int = 1, lateness: int = 60,
                        earlier_max: int | None = None) -> DataFrame:
-    """Page requests of ``raw`` lines (in arrival order) with the range ``[lo, hi]`` of window
+    """Page requests of ``raw`` lines (with the columns of ``in_arrival_order``) with the range ``[lo, hi]`` of window
     starts they count in; ``earlier_max`` is the largest event time of rows that arrived before
     ``raw`` (for a stream, the earlier micro-batches)."""
     f = F.col("fields")
     valid = access_log.tag_valid(raw).where("is_valid").select(
         f[0].alias("ip"), f[1].alias("user_name"), "ts", f[5].alias("method"), f[6].alias("url"),
-        F.unix_seconds("ts").alias("sec"))
+        F.unix_seconds("ts").alias("sec"), "__file", "__start")
     # largest event time of earlier rows in arrival order, without reshuffling the rows
     valid = with_earlier_max(valid, "sec", "__prev_max")
     start = F.lit(earlier_max).cast("long") if earlier_max is not None else F.lit(None).cast("long")

@@ -8,6 +8,8 @@ of all rows, so every count is a partial-then-final aggregation and every rankin
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,9 +146,20 @@ def distinct_behavior_rows(spark: SparkSession, root: str) -> DataFrame:
 def sample_behavior(spark: SparkSession, root: str, fraction: float = 0.1, with_replacement: bool = False,
                     seed: int = 42) -> DataFrame:
     """A random sample: Bernoulli(``fraction``) per row without replacement, Poisson(``fraction``)
-    copies per row with replacement.  The same seed on the same input gives the same rows."""
-    return read_table(spark, root, "behavior_log").sample(withReplacement=with_replacement,
-                                                           fraction=fraction, seed=seed)
+    copies per row with replacement.  Each row draws its own number from the seed, its file's name and
+    its position there, so the same input gives the same rows however it is split into tasks."""
+    log = read_table(spark, root, "behavior_log")
+    drawn = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index").bitwiseAND(F.lit(2**53 - 1)) / float(2**53)
+    if not with_replacement:
+        return log.where(drawn < fraction)
+    chance = below = math.exp(-fraction)  # that a row has no copy, then at most one, two, ...
+    bounds = [below]
+    while chance > 1e-17 or len(bounds) <= fraction:
+        chance *= fraction / len(bounds)
+        below += chance
+        bounds.append(below)
+    copies = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= drawn))
+    return log.select("*", F.explode(F.array_repeat(F.lit(0), copies)).alias("__copy")).drop("__copy")
 
 
 def running_view_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from shoplens.operators.sequences import (
     DEFAULT_BLOCK_ROWS,
     cumulative,
     map_segments,
+    in_arrival_order,
     with_earlier_max,
     segment_starts,
     with_lookback,
@@ -125,9 +126,10 @@ def sensor_changelog(spark: SparkSession, root: str) -> DataFrame:
                    {"n": F.lit(1).cast("long"), "s": F.col("temperature")})
     add = d.select("id", F.col("n").alias("seq"), F.lit(True).alias("is_add"), F.col("n").alias("reading_count"),
                    (F.col("s") / F.col("n")).alias("avg_temp"))
-    retract = d.where(F.col("n") > 1).select(
-        "id", F.col("n").alias("seq"), F.lit(False).alias("is_add"), (F.col("n") - 1).alias("reading_count"),
-        ((F.col("s") - F.col("temperature")) / (F.col("n") - 1)).alias("avg_temp"))
+    last = d.groupBy("id").agg(F.max("n").alias("last"))
+    retract = d.join(last, "id").where(F.col("n") < F.col("last")).select(
+        "id", (F.col("n") + 1).alias("seq"), F.lit(False).alias("is_add"), F.col("n").alias("reading_count"),
+        (F.col("s") / F.col("n")).alias("avg_temp"))
     return add.unionByName(retract)
 
 
@@ -197,7 +199,7 @@ def route_late_readings(spark: SparkSession, root: str, size: int = 15, delay: i
     the largest earlier ts minus ``delay``.  ``on_time`` when its window end is after the
     watermark, ``revision`` when only the end plus ``lateness`` is, else ``late``.  The running
     maximum runs per input partition plus a prefix across partitions."""
-    d = with_earlier_max(readings(spark, root), "ts", "__prev_max")
+    d = with_earlier_max(in_arrival_order(readings(spark, root)), "ts", "__prev_max")
     wm = F.col("__prev_max") - F.lit(delay)
     end = floor_to(F.col("ts"), size) + F.lit(size)
     route = (F.when(wm.isNull() | (end > wm), "on_time").when(end + F.lit(lateness) > wm, "revision")

@@ -85,7 +85,7 @@ def page_conversion(spark: SparkSession, root: str, path: tuple = (1, 2, 3, 4, 5
     """Single-step conversion along ``path``: moves from page a to the next page b within sessions
     (rows ordered by action time, then page) divided by all views of a."""
     d = actions(spark, root)
-    t = F.unix_timestamp(F.to_timestamp("action_time", "yyyy-MM-dd HH:mm:ss"))
+    t = F.unix_timestamp(F.try_to_timestamp("action_time", F.lit("yyyy-MM-dd HH:mm:ss")))
     moves = with_lookback(d.withColumn("__t", t), ["session_id"], [F.col("action_time"), F.col("page_id")],
                           F.floor(F.coalesce(F.col("__t"), F.lit(0)) / F.lit(BUCKET_SECONDS)),
                           ["page_id"], 1, block_rows)

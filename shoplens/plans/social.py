@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import jvm_split
+from shoplens.functions.columns import jvm_split, zero_padded
 from shoplens.operators import cells as cellops
 from shoplens.operators import graph
 from shoplens.operators.ranking import top_k, top_n_per_group
@@ -242,7 +242,7 @@ def copy_post_cells(spark: SparkSession, root: str, family: str = "posts", quali
 
 
 def range_bucket_keys(spark: SparkSession, root: str, splits: list | None = None, buckets: int = 10) -> DataFrame:
-    """Bucket-prefixed row keys ``NN-u<14-digit id>`` for every user, the bucket being the number of
+    """Bucket-prefixed row keys ``NN-u<id of 14 digits or more>`` for every user, the bucket being the number of
     split points not above the id.  Without ``splits`` the split points are ``buckets - 1``
     approximate quantiles of the ids, so buckets hold similar numbers of users."""
     users = social(spark, root).select("user_id").distinct()
@@ -253,8 +253,8 @@ def range_bucket_keys(spark: SparkSession, root: str, splits: list | None = None
     for s in splits:
         bucket = bucket + F.when(F.col("user_id") >= F.lit(int(s)), 1).otherwise(0)
     return users.select("user_id", bucket.cast("int").alias("bucket"),
-                        F.concat(F.lpad(bucket.cast("string"), 2, "0"), F.lit("-u"),
-                                 F.lpad(F.col("user_id").cast("string"), 14, "0")).alias("row_key"))
+                        F.concat(zero_padded(bucket, 2), F.lit("-u"),
+                                 zero_padded(F.col("user_id"), 14)).alias("row_key"))
 
 
 def write_range_buckets(spark: SparkSession, root: str, out: str, splits: list | None = None) -> None:

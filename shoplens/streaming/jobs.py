@@ -327,9 +327,10 @@ def hot_pages_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
     ``late/batch_id=N``.  Window counts are added to a versioned table, and the rankings of every
     window the batch touched are rewritten in ``rankings/batch_id=N`` (newest batch wins)."""
     from shoplens.operators.ranking import top_n_per_group
+    from shoplens.operators.sequences import in_arrival_order
     from shoplens.plans.access import hot_page_rows_from
     # one file per trigger: inside a batch the arrival order is the order of a single file
-    lines = read_table_stream(spark, root, "access_lines", max_files_per_trigger=1)
+    lines = in_arrival_order(read_table_stream(spark, root, "access_lines", max_files_per_trigger=1))
     counts_table, max_table = f"{out}/counts", f"{out}/max_ts"
 
     def per_batch(df: DataFrame, batch_id: int):
@@ -443,9 +444,9 @@ def route_late_readings_stream(spark: SparkSession, root: str, out: str, checkpo
     """Late-reading routing per micro-batch: the watermark rule continues from the largest event
     time of earlier batches (a versioned one-row table); every batch writes its routed readings,
     with ``late`` rows as the side output, under ``batch_id=N``."""
-    from shoplens.operators.sequences import with_earlier_max
+    from shoplens.operators.sequences import in_arrival_order, with_earlier_max
     from shoplens.functions.columns import floor_to
-    readings = read_table_stream(spark, root, "sensor_readings", max_files_per_trigger=1)
+    readings = in_arrival_order(read_table_stream(spark, root, "sensor_readings", max_files_per_trigger=1))
     max_table = f"{out}/max_ts"
 
     def per_batch(df: DataFrame, batch_id: int):

@@ -54,7 +54,7 @@ def test_derived_columns(spark):
     df = spark.createDataFrame([("order_detail_id", "2026-03-01 10:00:07", 7, 3, [3, 1, 2])],
                                "s string, t string, a long, b long, arr array<long>")
     s = derive.derive_strings(df, "s").first()
-    assert s.s_camel == "orderDetailId" and s.s_length == 15 and s.s_padded == "order_detail_id"[:14]
+    assert s.s_camel == "orderDetailId" and s.s_length == 15 and s.s_padded == "order_detail_id"
     t = derive.derive_times(df, "t", "2027-03-01").first()
     assert t.t_hour == 10 and t.t_ms == 1772359207000 and str(t.t_10s) == "2026-03-01 10:00:00"
     n = derive.derive_numbers(df, "a", "b").first()

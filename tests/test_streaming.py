@@ -17,7 +17,9 @@ def _split_table(src_root, name, dst_root, parts):
     os.makedirs(os.path.join(dst_root, f"{name}.parquet"), exist_ok=True)
     step = (t.num_rows + parts - 1) // parts
     for i in range(parts):
-        pq.write_table(t.slice(i * step, step), os.path.join(dst_root, f"{name}.parquet", f"part-{i:03d}.parquet"))
+        path = os.path.join(dst_root, f"{name}.parquet", f"part-{i:03d}.parquet")
+        pq.write_table(t.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))  # a stream reads older files first
     return t
 
 
