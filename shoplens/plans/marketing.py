@@ -1,9 +1,7 @@
-"""App marketing statistics: sliding hourly counts of app events per channel and behaviour.
+"""App marketing statistics: sliding hourly counts of promotion events per channel and behaviour.
 
-The marketing events are derived from the app logs: every start, page and display row of the base
-log job is one event of its ``common.ch`` channel, with the row kind as its behaviour.  Uninstall
-events are excluded as in the marketing reports.  Counts are computed per pane and expanded into
-the windows containing the pane.
+Uninstalls are left out.  Counts are computed per pane and expanded into the windows containing the
+pane.
 """
 
 from __future__ import annotations
@@ -13,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import floor_to
 from shoplens.operators.windows import cluster_panes, pane_size, window_starts_for_pane
-from shoplens.sources import app_log
 from shoplens.sources.tables import read_table
 
 EXCLUDED_BEHAVIOR = "uninstall"
@@ -21,9 +18,7 @@ EXCLUDED_BEHAVIOR = "uninstall"
 
 def marketing_events(spark: SparkSession, root: str) -> DataFrame:
     """``(channel, behavior, ts)`` with ``ts`` in epoch seconds."""
-    rows = app_log.log_rows(read_table(spark, root, "app_log_lines"))
-    return rows.select(F.col("ch").alias("channel"), F.col("route").alias("behavior"),
-                       F.floor(F.col("ts") / 1000).alias("ts")).where(F.col("ts").isNotNull())
+    return read_table(spark, root, "marketing_events").select("channel", "behavior", F.floor(F.col("ts") / 1000).alias("ts"))
 
 
 def sliding_counts(events: DataFrame, keys: list, size: int, slide: int) -> DataFrame:
@@ -46,3 +41,17 @@ def channel_counts(spark: SparkSession, root: str, size: int = 3600, slide: int
 def marketing_totals(spark: SparkSession, root: str, size: int = 3600, slide: int = 60) -> DataFrame:
     """Events across all channels in one-hour windows sliding by ``slide`` seconds."""
     return sliding_counts(marketing_events(spark, root), [], size, slide)
+
+
+# --- expected-result SQL (DuckDB) for the tests --------------------------------------------------------------
+
+_WINDOWS = """
+with w as (select channel, behavior, unnest(range(ts // 60000 * 60 - 3540, ts // 60000 * 60 + 1, 60)) as s
+           from marketing_events where lower(behavior) <> 'uninstall')
+select make_timestamp(s * 1000000) as window_start, make_timestamp((s + 3600) * 1000000) as window_end, {keys}count(*) as event_count
+from w group by all
+"""
+
+CHANNEL_COUNTS_SQL = _WINDOWS.format(keys="channel, behavior, ")
+
+MARKETING_TOTALS_SQL = _WINDOWS.format(keys="")

@@ -195,6 +195,19 @@ def dearest_line_per_order(spark: SparkSession, root: str) -> DataFrame:
                        F.col("b.order_price").alias("order_price"))
 
 
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Every two products that some order holds, with the number of orders holding both and each, and
+    ``lift``, how many times as many hold both as would by chance."""
+    held = details(spark, root).where("order_id is not null and sku_id is not null").select("order_id", "sku_id").distinct()
+    orders = held.agg(F.countDistinct("order_id").alias("n"))  # one row
+    each = held.groupBy("sku_id").agg(F.count("*").alias("orders"))
+    pairs = held.withColumnRenamed("sku_id", "sku_a").join(held.withColumnRenamed("sku_id", "sku_b"), "order_id") \
+        .where("sku_a < sku_b").groupBy("sku_a", "sku_b").agg(F.count("*").alias("pair_orders"))
+    return pairs.join(each.toDF("sku_a", "orders_a"), "sku_a").join(each.toDF("sku_b", "orders_b"), "sku_b") \
+        .join(F.broadcast(orders)).select("sku_a", "sku_b", "pair_orders", "orders_a", "orders_b",
+                                          (F.col("pair_orders").cast("double") * F.col("n") / F.col("orders_a") / F.col("orders_b")).alias("lift"))
+
+
 def detail_sku_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Every detail line with the current product name (NULL for unknown products)."""
     d = details(spark, root)
@@ -299,6 +312,17 @@ def quarantine_app_logs(spark: SparkSession, root: str) -> DataFrame:
     return app_log.tag_dirty(app_lines(spark, root)).select("value", "is_dirty")
 
 
+def device_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the devices first seen on a day, the number and share seen again each number of days later."""
+    log = app_log.parsed(app_lines(spark, root)).select("j.common.mid", F.to_date(F.timestamp_millis("j.ts")).alias("day"))
+    days = log.where("mid is not null and day is not null").distinct()
+    seen = days.join(days.groupBy("mid").agg(F.min("day").alias("first_day")), "mid")
+    active = seen.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count("*").alias("active_count"))
+    devices = active.where("days_later = 0").select("first_day", F.col("active_count").alias("device_count"))
+    return active.join(devices, "first_day").select("first_day", "days_later", "device_count", "active_count",
+                                                    (F.col("active_count") / F.col("device_count")).alias("retention"))
+
+
 def repair_new_visitor(spark: SparkSession, root: str) -> DataFrame:
     """Good lines with the repaired new-visitor flag (only a device's first claim keeps '1')."""
     d = app_log.with_repaired_new_flag(app_log.parsed(app_lines(spark, root)))
@@ -651,3 +675,21 @@ select c.mid,
        max(m.merged) as merged
 from c join m on c.mid is not distinct from m.mid group by c.mid
 """
+
+BOUGHT_TOGETHER_SQL = _DETAILS + """
+, h as (select distinct order_id, sku_id from x where order_id is not null and sku_id is not null),
+e as (select sku_id, count(*) as n from h group by all)
+select a.sku_id as sku_a, b.sku_id as sku_b, count(*) as pair_orders, any_value(ea.n) as orders_a, any_value(eb.n) as orders_b,
+       count(*)::double * (select count(distinct order_id) from h) / any_value(ea.n) / any_value(eb.n) as lift
+from h a join h b on a.order_id = b.order_id and a.sku_id < b.sku_id
+join e ea on ea.sku_id = a.sku_id join e eb on eb.sku_id = b.sku_id group by all
+"""
+
+DEVICE_RETENTION_SQL = """
+with d as (select distinct value->'common'->>'mid' as mid, make_timestamp((value->>'ts')::bigint * 1000)::date as day
+           from (select case when json_valid(value) then value end as value from app_log_lines) where json_type(value) = 'OBJECT'),
+f as (select mid, day, min(day) over (partition by mid) as first_day from d where mid is not null and day is not null),
+a as (select first_day, (day - first_day)::int as days_later, count(*) as active_count from f group by all)
+select first_day, days_later, n as device_count, active_count, active_count / n as retention
+from a join (select first_day, active_count as n from a where days_later = 0) using (first_day)
+"""

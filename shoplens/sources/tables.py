@@ -52,6 +52,9 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("user_id", T.LongType()), T.StructField("action", T.StringType()),
         T.StructField("target_id", T.LongType()), T.StructField("content", T.StringType()),
         T.StructField("ts", T.LongType())]),
+    "marketing_events": T.StructType([
+        T.StructField("user_id", T.LongType()), T.StructField("behavior", T.StringType()),
+        T.StructField("channel", T.StringType()), T.StructField("ts", T.LongType())]),
     "city_info": T.StructType([
         T.StructField("city_id", T.LongType()), T.StructField("city_name", T.StringType()),
         T.StructField("area", T.StringType())]),

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["behavior_log", "access_lines", "login_events", "order_events", "receipt_events", "ad_clicks",
-          "app_log_lines", "db_changes", "sensor_readings", "visit_actions", "social_actions", "city_info"]
+          "app_log_lines", "db_changes", "sensor_readings", "visit_actions", "social_actions", "city_info", "marketing_events"]
 
 
 def duck(root: str):

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.plans import access, behavior, marketing, sensors, social, storage, warehouse
+from shoplens.plans import access, behavior, sensors, social, storage, warehouse
 from shoplens.streaming import jobs
 from tests import models
 
@@ -96,27 +96,6 @@ def test_zip_by_position_pairs_orders(spark, root):
     assert got == exp
 
 
-def test_marketing_counts_brute_force(spark, root):
-    rows = [r for r in warehouse.split_app_logs(spark, root).collect() if r.ts is not None]
-    lines = warehouse.log_rows(spark, root).select("route", "ch", "ts").collect()
-    exp, tot = Counter(), Counter()
-    for r in lines:
-        if r.ts is None:
-            continue
-        sec = r.ts // 1000
-        pane = sec - sec % 60
-        for start in range(pane - 3600 + 60, pane + 1, 60):
-            exp[(start, r.ch, r.route)] += 1
-            tot[start] += 1
-    epoch = dt.datetime(1970, 1, 1)
-    got = {(int((r.window_start - epoch).total_seconds()), r.channel, r.behavior): r.event_count
-           for r in marketing.channel_counts(spark, root).collect()}
-    assert got == dict(exp)
-    got_t = {int((r.window_start - epoch).total_seconds()): r.event_count for r in marketing.marketing_totals(spark, root).collect()}
-    assert got_t == dict(tot)
-    assert rows
-
-
 def test_per_batch_word_count_single_batch(spark, root):
     got = Counter({(r.word): r.word_count for r in jobs.per_batch_word_count(spark, root).collect()})
     exp = Counter({r.word: r.word_count for r in social.word_count(spark, root).collect()})
