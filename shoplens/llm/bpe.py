@@ -115,9 +115,13 @@ class BytePairs:
         self.shown = byte_characters()
         self.byte_of = {c: b for b, c in self.shown.items()}
         end = spec["model"].get("end_of_word_suffix") or ""
-        self.bytes_of = {i: bytes(self.byte_of[c] for c in token.removesuffix(end))
+        bytes_of = {i: bytes(self.byte_of[c] for c in token.removesuffix(end))
                          for token, i in spec["model"]["vocab"].items() if token not in self.special}
-        self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
+        bytes_of |= {i: token.encode() for token, i in self.special.items()}
+        tokens = [bytes_of.get(i, b"") for i in range(max(bytes_of) + 1)]
+        self.token_sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
         before = spec["pre_tokenizer"]
         #: whether a word's leading space belongs to it; else white space is dropped
         self.spaced = before["type"] == "ByteLevel"
@@ -237,8 +241,12 @@ class BytePairs:
         ids = np.concatenate([ids, np.array([self.special[flat[i]] for i in tokens], ids.dtype)])
         return ids[ragged(starts, lengths)], _sums(lengths, np.fromiter(map(len, parts), np.int64, len(parts)))
 
-    def decode(self, ids) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray, lengths: np.ndarray) -> list[str]:
+        """The texts of consecutive runs of ``lengths[i]`` ids."""
+        sizes = self.token_sizes[ids]
+        text = self.token_bytes[ragged(self.token_starts[ids], sizes)].tobytes()
+        ends = np.cumsum(_sums(sizes, lengths)).tolist()
+        return [text[a:b].decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
 
 
 def _latin(text: str) -> bool:
@@ -303,8 +311,8 @@ def decode(df: DataFrame, path: str, ids: str = "ids", into: str = "decoded") ->
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        decoder = loaded(content)
-        return pa.array([decoder.decode(x) for x in lists.to_pylist()], pa.string())
+        ids, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        return pa.array(loaded(content).decode(ids, lengths), pa.string())
 
     return df.withColumn(into, texts(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
 
