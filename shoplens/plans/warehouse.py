@@ -199,13 +199,13 @@ def bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Every two products that some order holds, with the number of orders holding both and each, and
     ``lift``, how many times as many hold both as would by chance."""
     held = details(spark, root).where("order_id is not null and sku_id is not null").select("order_id", "sku_id").distinct()
-    orders = held.agg(F.countDistinct("order_id").alias("n"))  # one row
+    orders = held.agg(F.countDistinct("order_id")).scalar()
     each = held.groupBy("sku_id").agg(F.count("*").alias("orders"))
     pairs = held.withColumnRenamed("sku_id", "sku_a").join(held.withColumnRenamed("sku_id", "sku_b"), "order_id") \
         .where("sku_a < sku_b").groupBy("sku_a", "sku_b").agg(F.count("*").alias("pair_orders"))
     return pairs.join(each.toDF("sku_a", "orders_a"), "sku_a").join(each.toDF("sku_b", "orders_b"), "sku_b") \
-        .join(F.broadcast(orders)).select("sku_a", "sku_b", "pair_orders", "orders_a", "orders_b",
-                                          (F.col("pair_orders").cast("double") * F.col("n") / F.col("orders_a") / F.col("orders_b")).alias("lift"))
+        .select("sku_a", "sku_b", "pair_orders", "orders_a", "orders_b",
+                (F.col("pair_orders").cast("double") * orders / F.col("orders_a") / F.col("orders_b")).alias("lift"))
 
 
 def detail_sku_lookup(spark: SparkSession, root: str) -> DataFrame:
