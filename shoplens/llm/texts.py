@@ -141,20 +141,24 @@ class WordValues:
         return flat, sizes
 
 
+#: For each byte, its eight bits as the bytes of a long.
+_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
+
+
 def majorities(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Of consecutive runs of ``sizes[i]`` 64-bit hashes, the number whose bits are set in over half of the run;
     0 for an empty run.  Eight counts of up to 255 are added at once, as the bytes of a long."""
-    prints = np.zeros(len(sizes), np.int64)
+    prints = np.zeros((len(sizes), 8), np.uint8)
     some = np.flatnonzero(sizes)
-    if not len(some):
-        return prints
-    pieces = -(-sizes[some] // 255)
-    starts = np.repeat((np.cumsum(sizes) - sizes)[some], pieces) + 255 * ragged(np.zeros_like(pieces), pieces)
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").view(np.uint64)
-    counts = np.add.reduceat(bits, starts, axis=0).view(np.uint8)
-    counts = np.add.reduceat(counts, np.cumsum(pieces) - pieces, axis=0, dtype=np.int64)
-    prints[some] = np.packbits(2 * counts > sizes[some, None], axis=1, bitorder="little").view("<i8").ravel()
-    return prints
+    if len(some):
+        pieces = -(-sizes[some] // 255)
+        starts = np.repeat((np.cumsum(sizes) - sizes)[some], pieces) + 255 * ragged(np.zeros_like(pieces), pieces)
+        for i, octet in enumerate(np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8).T)):
+            counts = np.add.reduceat(_SPREAD[octet], starts).view(np.uint8).reshape(-1, 8)
+            if len(some) < len(starts):
+                counts = np.add.reduceat(counts, np.cumsum(pieces) - pieces, axis=0, dtype=np.int64)
+            prints[some, i] = np.packbits(counts > sizes[some, None] // 2, axis=1, bitorder="little").ravel()
+    return prints.view("<i8").ravel()
 
 
 #: Longest document, in characters, that a sample for fitting takes.
