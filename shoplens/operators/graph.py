@@ -41,11 +41,12 @@ def vertices_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFra
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)``: the smallest vertex id of each vertex's undirected component.
 
-    Each round contracts the graph: every vertex joins the neighbour with the smallest random
-    priority (or stays, if its own is smallest), pointers jump twice, and the edges are renamed to
-    the vertices that remain.  Random priorities keep pointer chains short whatever the numbering,
-    so a long chain shrinks by a constant factor a round, like any other graph.  The vertex mappings
-    of the rounds are then composed from the last to the first."""
+    Each round contracts the graph: every vertex joins its neighbour with the smallest random
+    priority.  The only loops this can make are two vertices that join each other, of which the
+    smaller stays.  Pointers then jump, and the edges are renamed to the vertices that remain.  A
+    star ends after one round; random priorities keep pointer chains short whatever the numbering, so
+    a long chain shrinks by a constant factor a round, like any other graph.  The vertex mappings of
+    the rounds are then composed from the last to the first."""
     spark = edges.sparkSession
     rounds = Scratch(spark, "component-rounds")
     e = rounds.store(edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
@@ -55,11 +56,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         def priority(c, seed=len(merged)):
             return F.struct(F.xxhash64(F.col(c), F.lit(seed)).alias("p"), F.col(c).alias("id"))
         both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = both.groupBy("a").agg(F.min(priority("b")).alias("n")) \
-            .select(F.col("a").alias("id"), F.least(priority("a"), F.col("n"))["id"].alias("into"))
-        for _ in range(2):
-            step = step.join(step.select(F.col("id").alias("into"), F.col("into").alias("next")), "into") \
-                .select("id", F.col("next").alias("into"))
+        step = both.groupBy("a").agg(F.min(priority("b"))["id"].alias("into")).withColumnRenamed("a", "id")
+        for loops in (True, False):
+            ahead = step.join(step.select(F.col("id").alias("into"), F.col("into").alias("next")), "into")
+            pair = F.when(F.col("next") == F.col("id"), F.least("id", "into")).otherwise(F.col("into"))
+            step = ahead.select("id", (pair if loops else F.col("next")).alias("into"))
         step = rounds.store(step)
         e = rounds.store(e.join(step.select(F.col("id").alias("a"), F.col("into").alias("x")), "a")
                          .join(step.select(F.col("id").alias("b"), F.col("into").alias("y")), "b")
