@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.texts import majorities, ragged, read, use_python, whole
@@ -183,9 +183,11 @@ def links(prints: DataFrame, distance: int = 3) -> DataFrame:
 def links_within(rows: DataFrame, distance: int) -> DataFrame:
     """Links ``(src, dst)`` that connect the fingerprints ``fp`` within ``distance`` bits of each other that meet
     at an ``anchor``, where one of them must be at ``home``.  The fingerprints of a crowded anchor are cut
-    into blocks, and every two blocks are compared on their own."""
+    into blocks, and every two blocks are compared on their own.  The list of crowded anchors is stored first, so
+    that the join with it, mostly short, needs no shuffle of all rows."""
     use_python(rows.sparkSession)
-    crowded = rows.groupBy("anchor").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")).where("blocks > 1")
+    crowded = Scratch(rows.sparkSession, "crowded").store(
+        rows.groupBy("anchor").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")).where("blocks > 1"))
     rows = rows.join(crowded, "anchor", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))) \
         .withColumn("own", F.pmod(F.xxhash64("fp"), "blocks").cast("int"))
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -194,7 +196,8 @@ def links_within(rows: DataFrame, distance: int) -> DataFrame:
                          lambda k: F.struct(k.alias("i"), F.col("own").alias("j"), F.lit(False).alias("home")))
     placed = rows.select("anchor", "fp", F.explode(F.when(F.col("home"), F.concat(guests, hosts)).otherwise(guests)).alias("p")) \
         .select(F.xxhash64("anchor", "p.i", "p.j").alias("place"), "fp", "p.home")
-    return placed.repartition("place").sortWithinPartitions("place") \
+    # a place holds two blocks at most; most hold one row, which has nothing to be compared with
+    return placed.withColumn("n", F.count("*").over(Window.partitionBy("place"))).where("n > 1").select("place", "fp", "home") \
         .mapInArrow(lambda batches: compare(batches, distance), "src bigint, dst bigint").distinct()
 
 
