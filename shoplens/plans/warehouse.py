@@ -155,7 +155,7 @@ def fact_inserts(spark: SparkSession, root: str, tables=None, materialize: bool
     d = raw.where((F.col("op") == "create") & F.col("topic").isin([f"cdc.shop.{t}" for t in tables]))
     d = d.select("topic", "after").distinct().select(
         F.try_element_at(F.split("topic", r"\.", -1), F.lit(3)).alias("table_name"),
-        F.from_json("after", changes.IMAGE_TYPE).alias("after"))
+        changes.image("after").alias("after"))
     if materialize:
         checkpoint_root(spark)
         d = d.checkpoint(eager=True)

@@ -376,7 +376,7 @@ def _insert_stream(raw: DataFrame, table: str, time_col: str, delay: str) -> Dat
     watermark."""
     from shoplens.sources import changes as ch
     d = raw.where((F.col("topic") == f"cdc.shop.{table}") & (F.col("op") == "create"))
-    d = d.select("after", F.from_json("after", ch.IMAGE_TYPE).alias("img"))
+    d = d.select("after", ch.image("after").alias("img"))
     d = d.withColumn(time_col, F.try_to_timestamp(F.col("img")["create_time"], F.lit("yyyy-MM-dd HH:mm:ss")))
     d = d.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(["after"])
     return d.select(F.col("img").alias("after"), time_col)

@@ -27,6 +27,18 @@ def test_normalize_changes(spark, root):
     assert got == exp
 
 
+def test_change_images_keep_numbers_as_written(spark):
+    from shoplens.sources.changes import image
+
+    texts = ['{"price":12.50,"total":123456789.10,"note":"x: 5, \\"7\\" 3.10","gone":null,"n":-0.0,"on":true}',
+             ' { "id" : 7 , "parts": {"p":["}",{"q":2}]}, "rate": 3.00 }', '{}', "no object", None,
+             '{"long":"' + "\\n1" * 20_000 + '","after":1.0}']
+    got = [r.m for r in spark.createDataFrame([(t,) for t in texts], "j string").select(image("j").alias("m")).collect()]
+    assert got == [{"price": "12.50", "total": "123456789.10", "note": 'x: 5, "7" 3.10', "gone": None, "n": "-0.0", "on": "true"},
+                   {"id": "7", "parts": '{"p":["}",{"q":2}]}', "rate": "3.00"}, {}, None, None,
+                   {"long": "\n1" * 20_000, "after": "1.0"}]
+
+
 def test_route_changes(spark, root):
     norm = wm.normalize(table(root, "db_changes"))
     exp = Counter((a, b, c, d, _freeze(e)) for a, b, c, d, e, _ in wm.routed(norm))

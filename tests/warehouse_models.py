@@ -13,6 +13,7 @@ def image(text):
         return {}
     try:
         obj = json.loads(text)
+        written = json.loads(text, parse_float=str, parse_int=str)
     except ValueError:
         return None
     if not isinstance(obj, dict):
@@ -28,7 +29,7 @@ def image(text):
         elif isinstance(v, (dict, list)):
             out[k] = json.dumps(v, separators=(",", ":"))
         else:
-            out[k] = repr(v)
+            out[k] = written[k]
     return out
 
 
