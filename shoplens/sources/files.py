@@ -4,6 +4,7 @@ lines, serialised topics, rule-routed outputs and search-index documents."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,15 +103,22 @@ def export_documents(df: DataFrame, index: str, fields: Sequence[str]) -> DataFr
     return df.select(F.lit(index).alias("index_name"), doc.alias("doc"))
 
 
+def newest_file(spark: SparkSession, path: str) -> datetime | None:
+    """When the newest file of a folder was last modified; None if there is none."""
+    return spark.read.format("binaryFile").load(path).agg(F.max("modificationTime")).first()[0]
+
+
 def read_topic(spark: SparkSession, path: str, schema: T.StructType | str | None = None, fmt: str = "text",
-               sep: str = ",", starting: str = "earliest") -> DataFrame:
+               sep: str = ",", starting: str | datetime = "earliest") -> DataFrame:
     """A stream of message values landed as text files (one record per line): raw ``value``
     text, or records parsed from CSV or JSON with ``schema``.  ``starting='latest'`` skips the
-    files present at start.  A Kafka source yields the same ``value`` column."""
-    reader = spark.readStream.format("text")
-    if starting == "latest":
-        reader = reader.option("latestFirst", "true").option("maxFileAge", "0s")
-    lines = reader.load(path)
+    files present now; a time skips those last modified up to then.  A job that may be restarted
+    should pass the time of its first start (``newest_file``), or it misses what landed while it was
+    down.  A Kafka source yields the same ``value`` column."""
+    lines = spark.readStream.format("text").load(path)
+    since = None if starting == "earliest" else newest_file(spark, path) if starting == "latest" else starting
+    if since:
+        lines = lines.where(F.col("_metadata.file_modification_time") > F.lit(since))
     if fmt == "text":
         return lines
     ddl = schema if isinstance(schema, str) else schema.simpleString()[7:-1]

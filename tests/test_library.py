@@ -154,3 +154,19 @@ def test_catalog_table_lifecycle(spark, sf001):
     assert spark.table("shop_test.city_info").count() == 0
     storage.drop_table(spark, "shop_test", "city_info")
     assert not storage.table_exists(spark, "shop_test", "city_info")
+
+
+def test_topic_from_latest_skips_files_present_at_the_start(spark, tmp_path):
+    topic = tmp_path / "topic"
+    topic.mkdir()
+    for name, age in (("old", 100), ("older", 200)):
+        (topic / name).write_text(name)
+        os.utime(topic / name, (1_700_000_000 - age,) * 2)
+    since = files.newest_file(spark, str(topic))
+    streams = {"latest": files.read_topic(spark, str(topic), starting="latest"),
+               "since": files.read_topic(spark, str(topic), starting=since), "all": files.read_topic(spark, str(topic))}
+    (topic / "new").write_text("new")
+    for name, stream in streams.items():
+        stream.writeStream.format("memory").queryName(f"topic_{name}").trigger(availableNow=True).start().awaitTermination()
+    got = {name: sorted(r.value for r in spark.table(f"topic_{name}").collect()) for name in streams}
+    assert got == {"latest": ["new"], "since": ["new"], "all": ["new", "old", "older"]}
