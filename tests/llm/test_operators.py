@@ -124,6 +124,25 @@ def test_repeated_lines_stay_once(spark):
     assert lines.drop_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_slightly_changed_lines_of_ordinary_length_go(spark):
+    draw = random.Random(11)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(3000)]
+    own = [draw.sample(words, n) for n in (6, 11, 21, 51) for _ in range(50)]
+    # made-up misprints: one word gives way to another, or a tenth of all characters, anywhere, to an x
+    changed = [" ".join([*w[:i % len(w)], "other", *w[i % len(w) + 1:]]) for i, w in enumerate(own)]
+    misprinted = ["".join("x" if draw.random() < 0.1 else c for c in " ".join(w)) for w in own]
+    first = [" ".join(w) for w in own]
+
+    def near(a, b):
+        return lines.edit_distance(a, b) <= 0.2 * max(len(a), len(b))
+
+    expected = [sum(map(near, first, changed)), sum(near(a, c) or near(b, c) for a, b, c in zip(first, changed, misprinted))]
+    rows = lines.drop_repeated_lines(table(spark, ["\n".join(x) for x in (first, changed, misprinted)])).orderBy("doc_id").collect()
+    dropped = [r.dropped_lines for r in rows]
+    assert dropped[0] == 0 and min(expected) > 150
+    assert 0.97 * expected[0] <= dropped[1] <= expected[0] and 0.97 * expected[1] <= dropped[2] <= expected[1], (dropped, expected)
+
+
 def test_edit_distance_equals_the_table():
     draw = random.Random(3)
     for _ in range(500):
@@ -134,6 +153,7 @@ def test_edit_distance_equals_the_table():
             for j, y in enumerate(b, 1):
                 row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
         assert lines.edit_distance(a, b) == row[-1]
+        assert not a or not b or lines.short_distances([a, "x" * 64], [b, "y" * 64]).tolist() == [row[-1], 64]
 
 
 def test_search_equals_brute_force(spark):
