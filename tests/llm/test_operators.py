@@ -143,6 +143,12 @@ def test_slightly_changed_lines_of_ordinary_length_go(spark):
     assert 0.97 * expected[0] <= dropped[1] <= expected[0] and 0.97 * expected[1] <= dropped[2] <= expected[1], (dropped, expected)
 
 
+def test_lines_that_differ_in_numbers_or_signs_stay(spark):
+    texts = ["2021\nx = a + b\n| 17 | 250 |\nf(a)", "1987\nx = a - (b/c)\n| 46 | 983 |\nF(A)"]
+    rows = lines.drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], texts[1].removesuffix("\nF(A)")]
+
+
 def test_edit_distance_equals_the_table():
     draw = random.Random(3)
     for _ in range(500):
