@@ -2,8 +2,8 @@
 
 A run of words is an anchor if the smallest hash among its inner pairs of words lies at one of its ends.
 That depends on nothing outside the run, so equal passages have the same anchors wherever they stand.
-The anchors with the smallest hashes make up a fingerprint, from which the share of common anchors of
-two documents is estimated.
+Two documents are as alike as the share of their anchors that both have.  A fingerprint is a digest of all anchors
+and their places.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.texts import read, whole
 
-#: Words in a run, and hashes in a fingerprint.
-RUN, KEPT = 5, 128
+#: Words in a run.
+RUN = 5
 
 
 def anchors(text: str) -> Column:
@@ -42,20 +42,19 @@ def _bind(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def sketch(text: str) -> Column:
-    """The smallest distinct anchor hashes, in order."""
-    return F.slice(F.sort_array(F.array_distinct(anchors(text)["hash"])), 1, KEPT)
+def marks(text: str) -> Column:
+    """``hashes``, the distinct hashes of all anchors, and ``print``, 32 hexadecimal digits that stand for all anchors with
+    their places."""
+    def both(own):
+        digits = [F.lpad(F.lower(F.hex(F.xxhash64(F.lit(part), own))), 16, "0") for part in (0, 1)]
+        return F.struct(F.array_distinct(own["hash"]).alias("hashes"), F.concat(*digits).alias("print"))
 
-
-def written(own: Column) -> Column:
-    """A sketch as text of 16 hexadecimal digits a hash."""
-    return F.array_join(F.transform(own, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
+    return _bind(anchors(text), both)
 
 
 def likeness(a: str, b: str) -> Column:
-    """Estimated share of the anchors of two documents that both have, from their sketches: 0 to 1."""
-    return _bind(F.slice(F.sort_array(F.array_union(a, b)), 1, KEPT),
-                 lambda least: F.size(F.array_intersect(F.array_intersect(least, a), F.col(b))) / F.size(least))
+    """Share of the anchors of two documents that both have: 0 to 1."""
+    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
 def with_next(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -86,8 +85,8 @@ def with_next(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 def edited_likeness(df: DataFrame) -> DataFrame:
     """Fingerprint every text (``doc_id``, ``text``) and a copy edited in its second half, which gives way to
-    the beginning of the next document; and how like the fingerprints of the text are to those of its
-    copy and of the next document.  Null texts count as empty."""
+    the beginning of the next document; and how like the text is to its copy and to the next
+    document.  Null texts count as empty."""
     rows = with_next(df.select("doc_id", whole("text").alias("text")), "doc_id", ["text"])
     order = Window.partitionBy("bucket").orderBy("is_guest", "doc_id")
     half = F.floor(F.length("text") / 2)
@@ -96,10 +95,10 @@ def edited_likeness(df: DataFrame) -> DataFrame:
         F.concat(F.substring("text", F.lit(1), (F.length("text") - half).cast("int")),
                  F.substring("next_text", F.lit(1), half.cast("int"))).alias("edited"))
     prints = own.select("doc_id", "bucket", "is_guest", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                        sketch("text").alias("own"), sketch("edited").alias("changed"))
-    return prints.withColumn("next", F.lead("own").over(order)).where(~F.col("is_guest")).select(
-        "doc_id", "n_chars", "edited_sha256", written(F.col("own")).alias("fingerprint"), written(F.col("changed")).alias("edited_fingerprint"),
-        likeness("own", "changed").alias("near_edited"), likeness("own", "next").alias("near_next"))
+                        marks("text").alias("own"), marks("edited").alias("changed"))
+    return prints.withColumn("next", F.lead("own.hashes").over(order)).where(~F.col("is_guest")).select(
+        "doc_id", "n_chars", "edited_sha256", F.col("own.print").alias("fingerprint"), F.col("changed.print").alias("edited_fingerprint"),
+        likeness("own.hashes", "changed.hashes").alias("near_edited"), likeness("own.hashes", "next").alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

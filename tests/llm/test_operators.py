@@ -195,6 +195,12 @@ def test_fingerprints_of_equal_and_edited_texts(spark):
     assert anchors.edited_likeness(table(spark, [])).count() == 0
 
 
+def test_long_texts_with_a_short_passage_in_common(spark):
+    one, other, passage = ([f"{kind}{i}" for i in range(n)] for kind, n in (("a", 30_000), ("b", 30_000), ("p", 60)))
+    rows = anchors.edited_likeness(table(spark, [" ".join(passage + one), " ".join(other + passage)])).orderBy("doc_id").collect()
+    assert all(0 < r.near_next < 0.01 for r in rows)
+
+
 def test_toxicity_on_held_out_texts(spark):
     draw = random.Random(8)
     plain = ["".join(draw.choices(["ba", "do", "ki", "lu", "me", "so"], k=3)) for _ in range(300)]
