@@ -10,16 +10,16 @@ map of fixed size; a bit that several share lets too many through, never too few
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.texts import Vocabulary, WordValues, ragged, read, use_python, whole
+from shoplens.llm.texts import ragged, read, use_python, whole
 from shoplens.session import Scratch
 
 #: Most words of a phrase; chunks share one less.
@@ -29,21 +29,14 @@ SHARED = LONGEST - 1
 #: A chunk ends at one in so many places, on average.
 STEP = 16
 
-#: Words of chunks that are counted at once.
-PIECE = 1_000_000
+#: Bytes of chunks that are counted at once.
+PIECE = 1 << 23
 
 #: Bits of the map of frequent phrases: 8 MB, whatever the corpus.
 MAP_BITS = 26
 
 #: A-Z in lower case; whatever ends a piece becomes a line break, a tab a space.
 _FORMS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
-_BREAK = b"\n"
-
-
-def tokens(text: bytes) -> list[bytes]:
-    """The words of a text and a line break at every end of a piece; as many as chunks share at the end."""
-    own = text.translate(_FORMS).replace(b"\n", b" \n ").split(b" ")
-    return [*filter(None, own), *[_BREAK] * SHARED]
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -59,36 +52,42 @@ def mixed(hashes: np.ndarray, size: int, seed: np.ndarray | int = 0) -> np.ndarr
     return total
 
 
-def parse(batches: Iterator[pa.RecordBatch], known: WordValues, step: int) -> Iterator[pa.RecordBatch]:
-    """The distinct chunks of each batch of texts (``lang``, ``text``), and how often they occur there."""
+def parse(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
+    """The distinct chunks of each batch of texts (``lang``, ``text``), and how often they occur there.  A text ends with as many
+    line breaks as chunks share."""
     for batch in batches:
-        own = [tokens(t) for t in batch["text"].cast(pa.binary()).to_pylist()]
-        places, sizes = known.numbers(own)
-        ends_here = np.flatnonzero(mixed(known.rows[places], SHARED) % np.uint64(step) == 0)
-        chunks: Counter = Counter()
-        for lang, text, end in zip(batch["lang"].to_pylist(), own, np.cumsum(sizes).tolist()):
-            first = end - len(text)
-            low, high = np.searchsorted(ends_here, (first + 1, end - SHARED))
-            bounds = [0, *(ends_here[low:high] - first).tolist(), len(text) - SHARED]
-            chunks.update((lang, b" ".join(text[a:b + SHARED])) for a, b in zip(bounds, bounds[1:]) if b > a)
-        if chunks:
-            yield pa.record_batch([pa.array([lang for lang, _ in chunks]), pa.array([c for _, c in chunks], pa.binary()).cast(pa.string()),
-                                   pa.array(chunks.values(), pa.int64())], ["lang", "chunk", "n"])
-
-
-def joined(batches: Iterator[pa.RecordBatch], piece: int) -> Iterator[tuple[list, list[list[bytes]], np.ndarray]]:
-    """The chunks of several batches of the dictionary, of about ``piece`` words: languages, tokens and frequencies."""
-    langs, own, times, size = [], [], [], 0
+        own = [t.translate(_FORMS).replace(b"\n", b" \n ") + b" \n" * SHARED for t in batch["text"].cast(pa.binary()).to_pylist()]
+        parts = pc.split_pattern(pa.array(own, pa.binary()).cast(pa.string()), " ")
+        filled = pc.not_equal(parts.flatten(), "")
+        tokens, text = parts.flatten().filter(filled).dictionary_encode(), pc.list_parent_indices(parts).filter(filled).to_numpy()
+        sizes = np.bincount(text, minlength=len(own))
+        ends = np.cumsum(sizes)
+        hashes = mixed(word_hashes(tokens.dictionary.cast(pa.binary()).to_pylist())[tokens.indices.to_numpy()], SHARED)
+        begins = np.zeros(len(text), bool)
+        begins[:len(hashes)] = hashes % np.uint64(step) == 0
+        begins[ends - sizes] = True
+        start = np.flatnonzero(begins & (ends[text] - np.arange(len(text)) > SHARED))
+        if not len(start):
+            continue
+        last = np.append(text[start[1:]] != text[start[:-1]], True)
+        size = np.where(last, ends[text[start]] - start, np.append(start[1:], 0) - start + SHARED)
+        words = tokens.dictionary.take(tokens.indices.take(pa.array(ragged(start, size))))
+        chunks = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *size]), pa.int32()), words), " ")
+        found = pa.table([batch["lang"].take(pa.array(text[start])), chunks], ["lang", "chunk"]).group_by(["lang", "chunk"]).aggregate([([], "count_all")])
+        yield from found.rename_columns(["lang", "chunk", "n"]).to_batches()
+
+
+def joined(batches: Iterator[pa.RecordBatch], piece: int) -> Iterator[pa.RecordBatch]:
+    """The batches put together until their chunks have about ``piece`` bytes."""
+    own, size = [], 0
     for batch in batches:
-        langs += batch["lang"].to_pylist()
-        own += [c.split(b" ") for c in batch["chunk"].cast(pa.binary()).to_pylist()]
-        times.append(batch["n"].to_numpy())
-        size += sum(map(len, own[-batch.num_rows:])) if batch.num_rows else 0
+        own.append(batch)
+        size += batch["chunk"].nbytes
         if size >= piece:
-            yield langs, own, np.concatenate(times)
-            langs, own, times, size = [], [], [], 0
-    if own:
-        yield langs, own, np.concatenate(times)
+            yield pa.concat_batches(own)
+            own, size = [], 0
+    if size:
+        yield pa.concat_batches(own)
 
 
 def slots(hashes: np.ndarray) -> np.ndarray:
@@ -98,19 +97,17 @@ def slots(hashes: np.ndarray) -> np.ndarray:
 def count_in_chunks(batches: Iterator[pa.RecordBatch], lengths: tuple[int, ...], frequent: np.ndarray | None, piece: int = PIECE) -> Iterator[pa.RecordBatch]:
     """Phrases of each of the ``lengths``, and how often they occur in the corpus by the chunks read.  ``frequent`` is the bit map
     of the phrases that have to be frequent within them: of single words for pairs, else of pairs."""
-    for langs, own, times in joined(batches, piece):
-        words = Vocabulary()
-        flat, sizes = words.numbers([[_BREAK], *own])
-        flat, sizes, names = flat[1:], sizes[1:], list(words)
-        kinds = {lang: i for i, lang in enumerate(dict.fromkeys(langs))}
-        chunk = np.repeat(np.arange(len(own)), sizes)
+    for batch in joined(batches, piece):
+        parts, kinds, times = pc.split_pattern(batch["chunk"], " "), batch["lang"].dictionary_encode(), batch["n"].to_numpy()
+        words, sizes = parts.flatten().dictionary_encode(), pc.list_value_length(parts).to_numpy()
+        flat, lang, names = words.indices.to_numpy().astype(np.int64), kinds.indices.to_numpy().astype(np.int64), words.dictionary
+        chunk = np.repeat(np.arange(len(sizes)), sizes)
         left = np.cumsum(sizes)[chunk] - np.arange(len(flat))
-        lang = np.fromiter(map(kinds.get, langs), np.int64, len(langs))
-        usable = flat != 0
+        usable = flat != pc.index(names, "\n").as_py()
         if frequent is not None:
             inner = min(lengths) - 1
-            seeds = word_hashes([k.encode() for k in kinds])[lang][chunk]
-            hashes = mixed(word_hashes(names)[flat], inner, seeds[:len(flat) - inner + 1])
+            seeds = word_hashes(kinds.dictionary.cast(pa.binary()).to_pylist())[lang][chunk]
+            hashes = mixed(word_hashes(names.cast(pa.binary()).to_pylist())[flat], inner, seeds[:len(flat) - inner + 1])
             found = slots(hashes)
             marked = np.zeros(len(flat), bool)
             marked[:len(found)] = frequent[found >> 3] >> (found & 7).astype(np.uint8) & 1
@@ -125,15 +122,16 @@ def count_in_chunks(batches: Iterator[pa.RecordBatch], lengths: tuple[int, ...],
                 continue
             code = lang[chunk[starts]]
             for i in range(length):
-                _, first, code = np.unique(code * len(names) + flat[starts + i], return_index=True, return_inverse=True)
-            order = np.argsort(code, kind="stable")
-            total = np.add.reduceat(times[chunk[starts[order]]], np.searchsorted(code[order], np.arange(len(first))))
-            at = starts[first]
-            columns = [[names[w] for w in flat[at + i].tolist()] for i in range(length)]
-            some = list(kinds)
+                code = code * len(names) + flat[starts + i]
+                if 0 < i < length - 1:
+                    code = np.unique(code, return_inverse=True)[1]
+            order = np.argsort(code)
+            first = np.flatnonzero(np.diff(code[order], prepend=-1))
+            at = starts[order[first]]
+            texts = [names.take(pa.array(flat[at + i])) for i in range(length)]
             yield pa.record_batch([
-                pa.array([some[k] for k in lang[chunk[at]].tolist()]), pa.array(np.full(len(at), length, np.int32)),
-                pa.array([b" ".join(w) for w in zip(*columns)], pa.binary()).cast(pa.string()), pa.array(total)], ["lang", "words", "phrase", "n"])
+                kinds.dictionary.take(pa.array(lang[chunk[at]])), pa.array(np.full(len(at), length, np.int32)), pc.binary_join_element_wise(*texts, " "),
+                pa.array(np.add.reduceat(times[chunk[starts[order]]], first))], ["lang", "words", "phrase", "n"])
 
 
 def bit_map(phrases: DataFrame) -> np.ndarray:
@@ -154,14 +152,8 @@ def bit_map(phrases: DataFrame) -> np.ndarray:
 def dictionary(df: DataFrame, step: int = STEP) -> DataFrame:
     """The distinct chunks of all texts: ``lang``, ``chunk`` and ``n``, how often each occurs.  Null languages are ``und``."""
     use_python(df.sparkSession)
-    known: list[WordValues] = []
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known[:] = known or [WordValues(word_hashes)]
-        return parse(batches, known[0], step)
-
     return df.select(F.coalesce("lang", F.lit("und")).alias("lang"), whole("text").alias("text")) \
-        .mapInArrow(parts, "lang string, chunk string, n bigint").groupBy("lang", "chunk").agg(F.sum("n").alias("n"))
+        .mapInArrow(lambda batches: parse(batches, step), "lang string, chunk string, n bigint").groupBy("lang", "chunk").agg(F.sum("n").alias("n"))
 
 
 def counted(chunks: DataFrame, lengths: tuple[int, ...], frequent: np.ndarray | None = None) -> DataFrame:
