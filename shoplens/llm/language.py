@@ -187,7 +187,7 @@ def marginals(scores: np.ndarray, sizes: np.ndarray, moves: np.ndarray, pairs: b
 
 def fit(labelled: DataFrame, most: int = 300) -> LanguageModel | None:
     """Fit to at most ``most`` documents (``doc_id``, ``text``, ``lang``) of each language; None without
-    any."""
+    any.  Rows that repeat a doc_id may count again."""
     rows = labelled_sample(labelled, labelled.select("doc_id", F.col("lang").alias("label")), most)
     return LanguageModel(rows) if rows else None
 

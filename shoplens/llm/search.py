@@ -96,7 +96,8 @@ def best_of_group(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` highest inner products
     with all vectors whose id isn't its own; both tables have ``id`` and ``vector`` (whole numbers).  Ties
-    go to smaller ids.  Null vectors take no part.  Scores must fit in a long."""
+    go to smaller ids.  Null vectors take no part; without vectors or queries there are no rows.  Query rows with the same id are one query, with the smallest of their
+    vectors; vectors that repeat an id are candidates each.  Scores must fit in a long."""
     spark = vectors.sparkSession
     use_python(spark)
     scratch = Scratch(spark, "search")
@@ -104,7 +105,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     known = vectors.where("vector is not null").select("id", "vector", F.array_position(sizes, F.array_max(sizes)).alias("leading"))
     ranges = known.repartitionByRange("leading", "id").sortWithinPartitions("leading", "id")  # alike vectors bound each other better
     groups = scratch.store(_grouped(ranges.select("id", "vector"), BLOCK_ROWS * GROUP_BLOCKS))
-    asked = scratch.store(_grouped(queries.where("vector is not null").select("id", "vector"), QUERY_ROWS))
+    once = queries.where("vector is not null").groupBy("id").agg(F.min("vector").alias("vector"))
+    asked = scratch.store(_grouped(once, QUERY_ROWS))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

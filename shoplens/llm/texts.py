@@ -161,19 +161,23 @@ def majorities(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return prints.view("<i8").ravel()
 
 
-#: Longest document, in characters, that a sample for fitting takes.
+#: Characters of a document that a sample for fitting takes; of a longer one, a passage somewhere in it.
 LONGEST_SAMPLE = 20_000
 
+#: Parts of a label's documents that are ranked apart before their best are ranked together.
+PARTS = 64
+
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, most: int) -> list[tuple]:
     """``(label, text)`` of at most ``most`` documents of each label of ``labels`` (``doc_id``,
-    ``label``), chosen and ordered by a hash of the id, none over LONGEST_SAMPLE characters: a
-    bounded sample that a classifier can be fitted to on one machine."""
-    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.where(F.col("label").isNotNull()).withColumn("n", F.row_number().over(by_hash)) \
-        .where(F.col("n") <= most).select("doc_id", "label", "n")
-    rows = documents.select("doc_id", whole("text").alias("text")).where(F.length("text") <= LONGEST_SAMPLE) \
-        .join(F.broadcast(chosen), "doc_id").collect()
+    ``label``), chosen and ordered by a hash of the id: a bounded sample that a classifier can be fitted to on one machine."""
+    code = F.xxhash64("doc_id")
+    chosen = labels.where(F.col("label").isNotNull()).join(documents.where("text is not null").select("doc_id"), "doc_id", "left_semi")
+    for keys in (["label", F.pmod(code, F.lit(PARTS))], ["label"]):
+        chosen = chosen.withColumn("n", F.row_number().over(Window.partitionBy(*keys).orderBy(code, "doc_id"))).where(F.col("n") <= most)
+    start = 1 + F.pmod(code, F.greatest(F.length("text") - LONGEST_SAMPLE, F.lit(0)) + 1).cast("int")
+    rows = documents.where("text is not null").select("doc_id", F.substring("text", start, F.lit(LONGEST_SAMPLE)).alias("text")) \
+        .join(F.broadcast(chosen.select("doc_id", "label", "n")), "doc_id").collect()
     return [(r.label, r.text) for r in sorted(rows, key=lambda r: (r.n, str(r.label), r.text))]
 
 

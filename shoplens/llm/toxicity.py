@@ -134,7 +134,7 @@ class ToxicityModel:
 
 def fit(documents: DataFrame, labels: DataFrame, most: int = 1500) -> ToxicityModel | None:
     """Fit to at most ``most`` labelled documents of each class (``labels``: ``doc_id``, ``toxic``).
-    None unless both classes have some."""
+    None unless both classes have some.  Rows that repeat a doc_id may count again."""
     own = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("label"))
     rate = own.agg(F.avg("label")).first()[0]
     rows = labelled_sample(documents, own, most)
