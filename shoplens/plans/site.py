@@ -13,8 +13,6 @@ from shoplens.operators.ranking import top_k, top_n_per_group
 from shoplens.operators.sequences import DEFAULT_BLOCK_ROWS, with_lookback
 from shoplens.sources.tables import read_table
 
-BUCKET_SECONDS = 3600
-
 
 def actions(spark, root) -> DataFrame:
     """The raw site actions."""
@@ -85,10 +83,8 @@ def page_conversion(spark: SparkSession, root: str, path: tuple = (1, 2, 3, 4, 5
     """Single-step conversion along ``path``: moves from page a to the next page b within sessions
     (rows ordered by action time, then page) divided by all views of a."""
     d = actions(spark, root)
-    t = F.unix_timestamp(F.try_to_timestamp("action_time", F.lit("yyyy-MM-dd HH:mm:ss")))
-    moves = with_lookback(d.withColumn("__t", t), ["session_id"], [F.col("action_time"), F.col("page_id")],
-                          F.floor(F.coalesce(F.col("__t"), F.lit(0)) / F.lit(BUCKET_SECONDS)),
-                          ["page_id"], 1, block_rows)
+    hour = F.substring("action_time", 1, 13)  # of the text, as the order goes by text
+    moves = with_lookback(d, ["session_id"], [F.col("action_time"), F.col("page_id")], hour, ["page_id"], 1, block_rows)
     pairs = [(int(a), int(b)) for a, b in zip(path[:-1], path[1:])]
     spark_ = d.sparkSession
     wanted = spark_.createDataFrame(pairs, "from_page bigint, to_page bigint")

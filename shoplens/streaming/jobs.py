@@ -329,6 +329,7 @@ def hot_pages_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
     from shoplens.operators.ranking import top_n_per_group
     from shoplens.operators.sequences import in_arrival_order
     from shoplens.plans.access import hot_page_rows_from
+    from shoplens.sources.access_log import tag_valid
     # one file per trigger: inside a batch the arrival order is the order of a single file
     lines = in_arrival_order(read_table_stream(spark, root, "access_lines", max_files_per_trigger=1))
     counts_table, max_table = f"{out}/counts", f"{out}/max_ts"
@@ -352,9 +353,7 @@ def hot_pages_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
                                  [F.desc("view_count"), F.asc("url")], n)
         ranked.select(F.timestamp_seconds(F.col("ws") + size).alias("window_end"), F.col("rank").cast("int").alias("rank"),
                       "url", "view_count").write.mode("overwrite").parquet(f"{out}/rankings/batch_id={batch_id}")
-        batch_max = df.select(F.split("line", " ", -1).alias("f")).select(
-            F.unix_seconds(F.try_to_timestamp(F.try_element_at("f", F.lit(4)), F.lit("dd/MM/yyyy:HH:mm:ss"))).alias("t"))
-        new_max = batch_max.agg(F.max("t").alias("max_ts"))
+        new_max = tag_valid(df).agg(F.unix_seconds(F.max("ts")).alias("max_ts"))
         snapshots.commit_batch(new_max, batch_id, max_table, "max_ts bigint",
                                lambda previous, b: previous.unionByName(b).agg(F.max("max_ts").alias("max_ts")))
     return _run(lines.writeStream.foreachBatch(per_batch), checkpoint)
