@@ -44,7 +44,12 @@ def normalize_changes(spark: SparkSession, root: str) -> DataFrame:
 def routing_rules(spark: SparkSession, root: str, config_db: str = "shop_config",
                   rule_table: str = "table_process") -> DataFrame:
     """Current rules: per (source_table, operate_type) the rule image with the largest ts_ms."""
-    n = normalize_changes(spark, root).where((F.col("database") == config_db) & (F.col("table_name") == rule_table))
+    return routing_rules_from(normalize_changes(spark, root), config_db, rule_table)
+
+
+def routing_rules_from(normalized: DataFrame, config_db: str = "shop_config", rule_table: str = "table_process") -> DataFrame:
+    """``routing_rules`` over given normalised changes."""
+    n = normalized.where((F.col("database") == config_db) & (F.col("table_name") == rule_table))
     r = n.select(field("source_table").alias("source_table"), field("operate_type").alias("operate_type"),
                  F.struct("ts_ms", F.to_json("after").alias("img")).alias("o"), "after")
     latest = r.groupBy("source_table", "operate_type").agg(F.max_by("after", "o").alias("after"))
@@ -58,8 +63,12 @@ def routing_rules(spark: SparkSession, root: str, config_db: str = "shop_config"
 def routed_changes(spark: SparkSession, root: str, database: str = "shop") -> DataFrame:
     """Every non-delete change of ``database`` that has a rule, with the rule's sink and the after
     image cut to the rule's columns (``data``); keeps the source table, key and options."""
-    n = normalize_changes(spark, root).where((F.col("database") == database) & (F.col("type") != "delete"))
-    rules = routing_rules(spark, root)
+    return routed_changes_from(normalize_changes(spark, root), routing_rules(spark, root), database)
+
+
+def routed_changes_from(normalized: DataFrame, rules: DataFrame, database: str = "shop") -> DataFrame:
+    """``routed_changes`` over given normalised changes and rules."""
+    n = normalized.where((F.col("database") == database) & (F.col("type") != "delete"))
     # The rule table has one row per (table, operation) of the source database; adaptive execution
     # broadcasts it after measuring it.
     j = n.join(rules, (n["table_name"] == rules["source_table"]) & (n["type"] == rules["operate_type"]))
@@ -85,7 +94,12 @@ def maintain_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Current dimension values ``(sink_table, id, column_name, value)``: per table, row key (the
     rule's key field) and column, the value of the newest change (ties by the larger text); a
     column missing from a later change keeps its earlier value."""
-    r = routed_changes(spark, root).where(F.col("sink_type") == "hbase")
+    return dimensions_from(routed_changes(spark, root))
+
+
+def dimensions_from(routed: DataFrame) -> DataFrame:
+    """``maintain_dimensions`` over given routed changes."""
+    r = routed.where(F.col("sink_type") == "hbase")
     keyed = r.select("sink_table", F.col("data")[F.col("sink_pk")].alias("id"), "ts_ms", "data") \
         .where(F.col("id").isNotNull())
     cells = keyed.select("sink_table", "id", "ts_ms", F.explode("data").alias("column_name", "value"))

@@ -229,3 +229,16 @@ def test_layers_build_the_same_summaries(spark, sf001, tmp_path):
             sorted(map(tuple, direct.collect()), key=repr), name
     assert spark.read.parquet(paths["order_wide"]).count() == wh.order_wide(spark, sf001).count()
     assert spark.read.parquet(paths["bounces"]).count() == wh.bounces(spark, sf001).count()
+
+
+def test_layers_in_long_form(spark, odd):
+    from shoplens.plans.layers import LAYERS, warehouse_layers
+    rows = warehouse_layers(spark, odd).collect()
+    sizes = {r.name: int(r.value) for r in rows if r.measure == "rows"}
+    assert sizes == {name: n for name in LAYERS if (n := getattr(wh, name)(spark, odd).count())}
+    keys = {"visitor_stats": ["window_start", "vc", "ch", "ar", "is_new"], "product_stats": ["window_start", "sku_id"],
+            "province_stats": ["window_start", "province_id"], "keyword_stats": ["window_start", "keyword"]}
+    for name, own in keys.items():
+        expected = {(*(r[k] for k in own), c): v for r in getattr(wh, name)(spark, odd).collect() for c, v in r.asDict().items()
+                    if c not in own and not isinstance(v, (str, type(r[own[0]]))) and v}
+        assert {(*(r[k] for k in own), r.measure): r.value for r in rows if r.name == name} == expected, name
