@@ -84,11 +84,11 @@ def sensor_sliding_stats(spark: SparkSession, root: str, size: int = 30, slide:
 
 def sensor_sessions(spark: SparkSession, root: str, gap: int = 60) -> DataFrame:
     """Activity sessions per sensor closed by ``gap`` seconds without readings (a gap of exactly
-    ``gap`` stays in the session); Spark's session windows merge partial sessions per task before
-    the shuffle."""
-    d = readings(spark, root).withColumn("t", F.timestamp_seconds("ts"))
-    s = d.groupBy("id", F.session_window("t", f"{gap} seconds").alias("s")).agg(F.count(F.lit(1)).alias("reading_count"))
-    return s.select("id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "reading_count")
+    ``gap`` stays in the session).  Readings are numbered in hours and blocks, so a busy sensor's history is
+    spread over many tasks."""
+    d = segment_starts(readings(spark, root).where("ts is not null"), ["id"], [F.col("ts")], F.floor(F.col("ts") / 3600), "ts", lambda ts, before: ts - before > gap)
+    s = d.groupBy("id", "_seg").agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("reading_count"))
+    return s.select("id", F.timestamp_seconds("first").alias("session_start"), F.timestamp_seconds(F.col("last") + gap).alias("session_end"), "reading_count")
 
 
 def moving_average(spark: SparkSession, root: str, preceding: int = 2,

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from shoplens.session import work_path
 from shoplens.sources.tables import read_table_stream
 from shoplens.streaming import snapshots
+from shoplens.streaming.tables import StoredTable, added, newest
 
-DAILY_COUNTS_SCHEMA = "day date, area string, city string, ad_id bigint, click_count bigint"
+DAILY_KEYS = ["day", "area", "city", "ad_id"]
+DAILY_COUNTS_SCHEMA = "day date, area string, city string, ad_id bigint, click_count bigint, before bigint, batch bigint"
 LATEST_TEMP_SCHEMA = "id string, ts bigint, temperature double"
 BLACKLIST_SCHEMA = "user_id bigint, blocked_from bigint"
 GROUP_COUNTS_SCHEMA = "user_id bigint, ad_id bigint, day date, clicks bigint"
@@ -56,31 +58,37 @@ def _add_counts(keys, value):
     return merge
 
 
+def daily_counts(spark: SparkSession, path: str) -> StoredTable:
+    """The stored clicks per day, area, city and ad."""
+    return StoredTable(spark, path, DAILY_COUNTS_SCHEMA, DAILY_KEYS)
+
+
+def latest_temperatures(spark: SparkSession, path: str) -> StoredTable:
+    """The stored newest temperature of each sensor."""
+    return StoredTable(spark, path, LATEST_TEMP_SCHEMA, ["id"])
+
+
 def daily_ad_counts_stream(spark: SparkSession, root: str, table: str, checkpoint: str):
-    """Cumulative clicks per day, area, city and ad in a versioned table: each batch's counts are
-    added to the stored totals and committed once per batch id."""
-    keys = ["day", "area", "city", "ad_id"]
+    """Cumulative clicks per day, area, city and ad in a stored table (``daily_counts``): each batch's counts are
+    added to the stored totals, once however often it is replayed."""
+    stored = daily_counts(spark, table)
     clicks = read_table_stream(spark, root, "ad_clicks")
 
     def per_batch(df: DataFrame, batch_id: int):
         counts = (df.groupBy(F.to_date(F.timestamp_seconds("ts")).alias("day"), "area", "city", "ad_id")
                   .agg(F.count(F.lit(1)).alias("click_count")))
-        snapshots.commit_batch(counts, batch_id, table, DAILY_COUNTS_SCHEMA, _add_counts(keys, "click_count"))
+        stored.merge(counts.withColumn("before", F.lit(0)).withColumn("batch", F.lit(batch_id)), added(DAILY_KEYS, "click_count", batch_id))
     return _run(clicks.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def latest_value_stream(spark: SparkSession, root: str, table: str, checkpoint: str):
-    """Newest temperature per sensor (largest ts, ties by larger temperature) kept in a versioned
-    current-value table, one committed version per batch."""
+    """Newest temperature per sensor (largest ts, ties by larger temperature) kept in a
+    stored table (``latest_temperatures``)."""
+    stored = latest_temperatures(spark, table)
     readings = read_table_stream(spark, root, "sensor_readings").where(F.col("temperature").isNotNull())
 
-    def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        u = previous.unionByName(batch)
-        best = u.groupBy("id").agg(F.max(F.struct("ts", "temperature")).alias("b"))
-        return best.select("id", F.col("b.ts").alias("ts"), F.col("b.temperature").alias("temperature"))
-
     def per_batch(df: DataFrame, batch_id: int):
-        snapshots.commit_batch(df.select("id", "ts", "temperature"), batch_id, table, LATEST_TEMP_SCHEMA, merge)
+        stored.merge(df, newest(["id"], ["ts", "temperature"]))
     return _run(readings.writeStream.foreachBatch(per_batch), checkpoint)
 
 
@@ -88,7 +96,7 @@ def latest_sensor_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Run the current-value stream over the readings and return the final stored table."""
     table = work_path(spark, "latest-temperature")
     latest_value_stream(spark, root, table, work_path(spark, "latest-temperature-checkpoint"))
-    return snapshots.read_latest(spark, table, LATEST_TEMP_SCHEMA)
+    return latest_temperatures(spark, table).read()
 
 
 def blacklist_stream(spark: SparkSession, root: str, table: str, counts_table: str, checkpoint: str,
@@ -224,7 +232,8 @@ def route_changes_stream(spark: SparkSession, root: str, changes_table: str, fac
     def per_batch(df: DataFrame, batch_id: int):
         s = df.sparkSession
         normalized = ch.normalize(df)
-        normalized.write.mode("append").parquet(changes_table)
+        # each batch has folders of its own, so a replay writes the same rows again in their place
+        normalized.write.mode("overwrite").partitionBy("database").parquet(f"{changes_table}/batch_id={batch_id}")
         stored = s.read.parquet(changes_table)
         rules = stored.where((F.col("database") == "shop_config") & (F.col("table_name") == "table_process")) \
             .select(F.col("after")["source_table"].alias("source_table"),
@@ -235,11 +244,10 @@ def route_changes_stream(spark: SparkSession, root: str, changes_table: str, fac
         j = n.join(rules, (n["table_name"] == rules["source_table"]) & (n["type"] == rules["operate_type"]))
         cols = F.transform(F.split(F.coalesce(F.col("rule")["sink_columns"], F.lit("")), ",", -1), lambda c: F.trim(c))
         routed = j.select(F.col("rule")["sink_type"].alias("sink_type"), F.col("rule")["sink_table"].alias("sink_table"),
-                          "type", "ts_ms", F.map_filter("after", lambda k, v: F.array_contains(cols, k)).alias("data"),
-                          F.lit(batch_id).alias("batch_id"))
-        routed.where(F.col("sink_type") == "kafka").select(F.col("sink_table").alias("topic"), F.to_json("data").alias("value"),
-                                                           "batch_id").write.mode("append").partitionBy("topic").json(facts)
-        routed.where(F.col("sink_type") == "hbase").write.mode("append").parquet(dims)
+                          "type", "ts_ms", F.map_filter("after", lambda k, v: F.array_contains(cols, k)).alias("data"))
+        routed.where(F.col("sink_type") == "kafka").select(F.col("sink_table").alias("topic"), F.to_json("data").alias("value")) \
+            .write.mode("overwrite").partitionBy("topic").json(f"{facts}/batch_id={batch_id}")
+        routed.where(F.col("sink_type") == "hbase").write.mode("overwrite").parquet(f"{dims}/batch_id={batch_id}")
     return _run(raw.writeStream.foreachBatch(per_batch), checkpoint)
 
 

@@ -68,3 +68,14 @@ def newest(keys: list[str], order: list[str]) -> Callable[[DataFrame, DataFrame]
         return stored.unionByName(batch).groupBy(*keys).agg(F.max(F.struct(*order)).alias("last")).select(*keys, "last.*")
 
     return combine
+
+
+def added(keys: list[str], value: str, batch_id: int) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A merge that adds up ``value`` for each key, once per batch: ``before`` holds the total without the last batch, and ``batch``
+    tells which that was."""
+    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        known = stored.withColumn("before", F.when(F.col("batch") == batch_id, F.col("before")).otherwise(F.col(value))).withColumn(value, F.lit(0))
+        sums = known.unionByName(batch.withColumn("before", F.lit(0))).groupBy(*keys).agg(F.sum("before").alias("before"), F.sum(value).alias("new"))
+        return sums.select(*keys, (F.col("before") + F.col("new")).alias(value), "before", F.lit(batch_id).alias("batch"))
+
+    return combine

@@ -74,3 +74,8 @@ def assert_same(df, con, sql):
     diff = [(a, b) for a, b in zip(got, exp) if not _close(a, b)][:5]
     if diff:
         raise AssertionError(f"rows differ: {diff}")
+
+
+def bucket_files(path):
+    """The Parquet files of a stored table."""
+    return {os.path.join(base, f) for base, _, files in os.walk(path) for f in files if f.endswith(".parquet")}

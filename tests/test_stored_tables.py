@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplens.sources.tables import read_table
 from shoplens.streaming import feeds, replicas
-from tests.helpers import assert_same, duck, rows_of
+from tests.helpers import assert_same, bucket_files, duck, rows_of
 
 
 def in_files(df, path, batches=3):
@@ -18,10 +18,6 @@ def in_files(df, path, batches=3):
         df.where((part == i) | (part == batches)).orderBy(F.rand(i)).coalesce(1).write.mode("append").parquet(str(path))
 
 
-def bucket_files(path):
-    return {os.path.join(base, f) for base, _, files in os.walk(path) for f in files if f.endswith(".parquet")}
-
-
 def test_feed_tables_from_mixed_batches(spark, odd, tmp_path):
     in_files(read_table(spark, odd, "social_actions"), tmp_path / "in" / "social_actions.parquet")
     stored = feeds.feed_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck"), max_files_per_trigger=1)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shoplens.plans import ads, behavior, sensors
 from shoplens.streaming import jobs, snapshots
-from tests.helpers import rows_of
+from shoplens.streaming.tables import added
+from tests.helpers import bucket_files, rows_of
 
 
 def _split_table(src_root, name, dst_root, parts):
@@ -28,11 +29,16 @@ def test_daily_ad_counts_stream_restarts_without_double_counting(spark, sf001, t
     _split_table(sf001, "ad_clicks", root, 4)
     table, ck = str(tmp_path / "table"), str(tmp_path / "ck")
     jobs.daily_ad_counts_stream(spark, root, table, ck)
-    first = snapshots.committed_versions(spark, table)
+    first = bucket_files(table)
     jobs.daily_ad_counts_stream(spark, root, table, ck)  # restart: nothing new
-    assert snapshots.committed_versions(spark, table) == first
-    stored = snapshots.read_latest(spark, table, jobs.DAILY_COUNTS_SCHEMA)
-    assert rows_of(stored) == rows_of(ads.daily_ad_counts(spark, sf001))
+    assert bucket_files(table) == first
+    stored = jobs.daily_counts(spark, table)
+    assert rows_of(stored.read().drop("before", "batch")) == rows_of(ads.daily_ad_counts(spark, sf001))
+    last = stored.read().agg(F.max("batch")).first()[0]
+    clicks = spark.createDataFrame([(None, "a", None, 1, 5, 0, 0)], jobs.DAILY_COUNTS_SCHEMA)
+    for batch_id, total in ((last + 1, 5), (last + 1, 5), (last + 2, 10), (last + 2, 10)):
+        stored.merge(clicks, added(jobs.DAILY_KEYS, "click_count", batch_id))
+        assert stored.read().where("day is null").first().click_count == total
 
 
 def test_replayed_batch_is_ignored(spark, tmp_path):
@@ -53,7 +59,7 @@ def test_latest_temperature_and_running_totals_streams(spark, sf001, tmp_path):
     _split_table(sf001, "sensor_readings", root, 3)
     t1, t2 = str(tmp_path / "latest"), str(tmp_path / "totals")
     jobs.latest_value_stream(spark, root, t1, str(tmp_path / "ck1"))
-    got = rows_of(snapshots.read_latest(spark, t1, jobs.LATEST_TEMP_SCHEMA))
+    got = rows_of(jobs.latest_temperatures(spark, t1).read())
     exp = rows_of(sensors.valued(spark, sf001).groupBy("id").agg(F.max(F.struct("ts", "temperature")).alias("b"))
                   .select("id", "b.ts", "b.temperature"))
     assert got == exp
