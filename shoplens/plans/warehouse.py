@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import floor_to, letter_digit_tokens
 from shoplens.operators.joins import interval_join
 from shoplens.operators.sequences import DEFAULT_BLOCK_ROWS, with_lookahead
-from shoplens.session import checkpoint_root, work_path
+from shoplens.session import Scratch, checkpoint_root, work_path
 from shoplens.sources import app_log, changes
 from shoplens.sources.changes import MONEY, field, utc_time
+from shoplens.sources.files import serialise_topics
 from shoplens.sources.tables import read_table
 
 #: Comment appraisal code of a good comment.
@@ -291,6 +292,14 @@ def payment_wide_from(p: DataFrame, ow: DataFrame, lower: int = -15, upper: int
                     "province_id")
 
 
+def write_wide_topics(spark: SparkSession, root: str, out: str, as_of: str = DEFAULT_AS_OF) -> None:
+    """Write the order-wide and payment-wide rows as JSON messages, one folder below ``out`` for each topic.  The order rows are worked out
+    once, and the payments are joined with the stored ones."""
+    wide = Scratch(spark, "order-wide").store(order_wide(spark, root, as_of))
+    for topic, rows in (("order_wide", wide), ("payment_wide", payment_wide_from(payments(spark, root), wide))):
+        serialise_topics(rows, topic).drop("topic").write.mode("overwrite").json(f"{out}/topic={topic}")
+
+
 def _window_start(ts: Column, size: int) -> Column:
     sec = F.unix_seconds(ts)
     return F.timestamp_seconds(floor_to(sec, size))

@@ -29,9 +29,14 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     return spark.read.schema(schema).option("sep", sep).option("mode", "PERMISSIVE").csv(path)
 
 
+def ddl(schema: T.StructType) -> str:
+    """The schema as text, which functions that parse a column ask for."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",", col: str = "value") -> DataFrame:
     """The streaming-friendly form of ``read_delimited``: ``from_csv`` on a text column."""
-    return lines.select(F.from_csv(F.col(col), schema.simpleString()[7:-1], {"sep": sep}).alias("r")).select("r.*")
+    return lines.select(F.from_csv(F.col(col), ddl(schema), {"sep": sep}).alias("r")).select("r.*")
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -121,9 +126,9 @@ def read_topic(spark: SparkSession, path: str, schema: T.StructType | str | None
         lines = lines.where(F.col("_metadata.file_modification_time") > F.lit(since))
     if fmt == "text":
         return lines
-    ddl = schema if isinstance(schema, str) else schema.simpleString()[7:-1]
+    fields = schema if isinstance(schema, str) else ddl(schema)
     if fmt == "csv":
-        return lines.select(F.from_csv("value", ddl, {"sep": sep}).alias("r")).select("r.*")
+        return lines.select(F.from_csv("value", fields, {"sep": sep}).alias("r")).select("r.*")
     if fmt == "json":
-        return lines.select(F.from_json("value", ddl).alias("r")).select("r.*")
+        return lines.select(F.from_json("value", fields).alias("r")).select("r.*")
     raise ValueError(f"unknown format {fmt!r}")
