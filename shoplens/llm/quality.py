@@ -1,6 +1,6 @@
 """Quality rules for documents, kept as a ledger.
 
-Every rule looks once at the measurements of a text, and its verdict becomes one bit of the ledger's ``failed``.  A policy is a
+Every rule looks once at the measurements of a text, and sets one bit of the ledger's ``failed`` where a text fails it.  A policy is a
 set of bits: applying another version of it, or finding out what one of its rules costs, reads the ledger and never the texts.
 """
 
