@@ -128,42 +128,50 @@ def shortest_paths(edges: DataFrame, source: int) -> DataFrame:
 
 
 def has_cycle(edges: DataFrame) -> bool:
-    """Whether the directed graph ``(src, dst)`` has a cycle: vertices without incoming or without
-    outgoing edges are peeled round by round; edges left when nothing more peels lie on or between
-    cycles."""
-    e = _cut(edges.select("src", "dst").distinct())
-    if not _is_empty(e.where(F.col("src") == F.col("dst"))):
-        return True
-    n = e.count()
-    while True:
-        if n == 0:
-            return False
-        has_in = e.select(F.col("dst").alias("src")).distinct()
-        has_out = e.select(F.col("src").alias("dst")).distinct()
-        e2 = _cut(e.join(has_in, "src", "left_semi").join(has_out, "dst", "left_semi").select("src", "dst"))
-        n2 = e2.count()
-        if n2 == n:
-            return True
-        e, n = e2, n2
+    """Whether the directed graph ``(src, dst)`` has a cycle.  Edges both ways between two vertices, the commonest
+    cycle, are looked for first."""
+    e = edges.select("src", "dst").distinct()
+    back = e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return not _is_empty(e.join(back, ["src", "dst"], "left_semi")) or _levels(e) is None
 
 
 def topological_levels(edges: DataFrame) -> DataFrame:
     """``(vertex, level)`` of an acyclic graph ``(src, dst)``: level 0 for vertices without
-    incoming edges, else one more than the largest level of a predecessor.  Kahn's algorithm in
-    rounds: round k removes the vertices whose predecessors are all gone."""
-    spark = edges.sparkSession
-    e = _cut(edges.select("src", "dst").distinct())
-    remaining = _cut(vertices_of(e).withColumnRenamed("id", "vertex"))
-    done = spark.createDataFrame([], "vertex bigint, level int")
-    for level in count():
-        if _is_empty(remaining):
-            return done
-        ready = _cut(remaining.join(e.select(F.col("dst").alias("vertex")).distinct(), "vertex", "left_anti"))
-        if _is_empty(ready):
-            raise ValueError("topological_levels: the graph has a cycle")
-        done = _cut(done.unionByName(ready.select("vertex", F.lit(level).alias("level"))))
-        remaining = _cut(remaining.join(ready, "vertex", "left_anti"))
-        e = _cut(e.join(ready.withColumnRenamed("vertex", "src"), "src", "left_anti"))
+    incoming edges, else one more than the largest level of a predecessor."""
+    levels = _levels(edges)
+    if levels is None:
+        raise ValueError("topological_levels: the graph has a cycle")
+    return levels
+
+
+def _levels(edges: DataFrame) -> DataFrame | None:
+    """``(vertex, level)``, or None if the graph has a cycle.
+
+    An edge says that ``dst`` has at least the level ``least``, and at least that of ``src`` plus ``length``; without a ``src``
+    it gives the level only.  Each round looks at where the edges come from.  If nothing leads to ``src``, its level is
+    known (since so many ``rounds``) and the edge needs it no longer.  If one edge leads there, both are joined into one longer edge.  So chains halve each
+    round, also those that appear once their side branches are gone, and a chain of n vertices takes about log2(n) rounds.
+    A round that solves no further vertex, or an edge from a vertex to itself, shows a cycle."""
+    rounds = Scratch(edges.sparkSession, "levels")
+    e = edges.select("src", "dst", F.lit(1).alias("length"), F.lit(0).alias("least"), F.lit(0).alias("rounds")).distinct()
+    e = e.unionByName(vertices_of(edges).selectExpr("null as src", "id as dst", "0 as length", "0 as least", "0 as rounds"))
+    while True:
+        before = e.groupBy("dst").agg(
+            F.count("src").alias("n"), F.max("rounds").alias("rounds"), F.max(F.when(F.col("src").isNull(), F.col("least"))).alias("base"),
+            F.min(F.when(F.col("src").isNotNull(), F.struct("src", "length", "least"))).alias("only"))
+        own = before.select(F.lit(None).alias("src"), "dst", F.lit(0).alias("length"), F.col("base").alias("least"),
+                            F.when(F.col("n") == 0, F.col("rounds") + 1).otherwise(0).alias("rounds"))
+        longer = F.greatest("least", F.col("length") + F.greatest("base", F.coalesce("only.least", F.lit(0))))
+        moved = e.where("src is not null").drop("rounds").join(before.withColumnRenamed("dst", "src"), "src").select(
+            F.when(F.col("n") > 1, F.col("src")).otherwise(F.col("only.src")).alias("src"), "dst",
+            F.when(F.col("n") == 1, F.col("length") + F.col("only.length")).when(F.col("n") > 1, F.col("length")).otherwise(0).alias("length"),
+            F.when(F.col("n") > 1, F.col("least")).otherwise(longer).alias("least"), F.lit(0).alias("rounds"))
+        e = rounds.store(own.unionByName(moved).groupBy("src", "dst").agg(*[F.max(c).alias(c) for c in ("length", "least", "rounds")]))
+        left, solved, loops = e.agg(F.count("src"), F.count_if(F.col("rounds") == 1), F.count_if(F.col("src") == F.col("dst"))).first()
+        if not left:
+            return e.select(F.col("dst").alias("vertex"), F.col("least").alias("level"))
+        if loops or not solved:
+            return None
 
 
 def minimum_spanning_forest(edges: DataFrame) -> DataFrame:

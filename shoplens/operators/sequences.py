@@ -11,10 +11,8 @@ task.  The helpers here never partition raw rows by the key alone:
 * running sums and segment starts carry their state across buckets and blocks through small
   per-(key, bucket) / per-(key, block) tables.
 
-Per-segment state machines (``map_segments``) then run on independent segments: a gap in event
-time after which no state can survive splits a key's sequence, segments are hash-partitioned by key
-and row block and streamed through ``mapInPandas`` in Arrow batches, so a hot key spreads over many
-tasks and memory holds one segment at a time.
+Alerts that block each other for a while (``first_come_periods``) are found by pointers from each possible
+start to the next, so that a key without pauses spreads over many tasks too.
 
 Arrival-order jobs (``with_earlier_max``) need the largest value of all earlier rows of the input;
 it runs in place on every input partition (vectorised, no shuffle) plus a prefix over a table with
@@ -28,6 +26,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import Scratch
+
 #: Rows per look-back block; bounds the size of one window partition.
 DEFAULT_BLOCK_ROWS = 2_000_000
 
@@ -135,48 +135,50 @@ def segment_starts(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Colu
     return out.drop("__start", "__blk", "__seg_local", "__prior")
 
 
-def map_segments(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                 step: Callable[[tuple, list], list], schema: str,
-                 block_rows: int = DEFAULT_BLOCK_ROWS, rn_col: str = "_rn", seg_col: str = "_seg") -> DataFrame:
-    """Run ``step(key, rows)`` once per segment and emit the tuples it returns.
-
-    ``rows`` lists the segment's rows in order as tuples of ``columns``.  Rows are hash-partitioned
-    by key and the row block of their segment's start (so a hot key spreads over many tasks),
-    sorted within partitions, and streamed through Python in Arrow batches; a segment that spans
-    batches is carried over, so memory holds one segment at a time, never a whole group."""
-    cols = list(columns)
-    keys = list(keys)
-    names = [s.strip().split(" ")[0] for s in schema.split(",")]
-    width = len(keys)
-
-    def run(batches):
-        import pandas as pd
-
-        current = None
-        rows: list = []
-        for pdf in batches:
-            out = []
-            seg_keys = list(zip(*(pdf[c].tolist() for c in [*keys, seg_col])))
-            values = list(zip(*(pdf[c].tolist() for c in cols)))
-            for sk, row in zip(seg_keys, values):
-                if sk != current:
-                    if current is not None:
-                        out.extend(step(current[:width], rows))
-                    current, rows = sk, []
-                rows.append(row)
-            if out:
-                yield pd.DataFrame(out, columns=names)
-        if current is not None:
-            tail = step(current[:width], rows)
-            if tail:
-                yield pd.DataFrame(tail, columns=names)
-
-    from shoplens.session import ship_package
-    ship_package(df.sparkSession)
-    d = df.select(*keys, seg_col, rn_col, *[c for c in cols if c not in keys]) \
-        .withColumn("__grp", F.floor(F.col(seg_col) / F.lit(block_rows)))
-    d = d.repartition(*keys, "__grp").sortWithinPartitions(*keys, seg_col, rn_col)
-    return d.mapInPandas(run, schema)
+def first_come_periods(events: DataFrame, keys: Sequence[str], time: str, opens: str, breaks: str, span: int,
+                       measures: Mapping[str, Column] | None = None, bucket: int = 3600) -> DataFrame:
+    """The periods of every key: an opening begins a period when none is running, and a period runs until the first
+    later break, for ``span`` at most.
+
+    ``events`` has one row per key and whole-numbered ``time``, with the booleans ``opens`` and ``breaks``; a break comes
+    before an opening of the same time.  Returns the keys, ``start``, ``broken_at`` (the first break up to ``span``
+    after the start, or NULL) and the ``measures``, aggregates over the rows from the start to just before
+    ``start + span``.
+
+    An opening after a break, or ``span`` or more after the one before it, always begins a period.  Of the others,
+    each opening points to the one that would follow if it began a period; the pointers are doubled round by round, so a key
+    that never pauses takes as many rounds as the logarithm of its periods.  Rows are spread by key and ``bucket`` of
+    time, with the few rows around a bucket copied into it."""
+    keys, t = list(keys), F.col(time)
+    bucket = max(bucket, 2 * span)
+    own = F.floor(t / F.lit(bucket))
+    reach = F.sequence(F.floor((t - 2 * span) / F.lit(bucket)), F.floor((t + span) / F.lit(bucket)))
+    rows = events.withColumn("__own", own).withColumn("__bucket", F.explode(reach))
+    near = Window.partitionBy(*keys, "__bucket").orderBy(time)
+    later = Window.partitionBy(*keys, "__bucket").orderBy(F.col(time).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    opened, broken = F.when(F.col(opens), t), F.when(F.col(breaks), t)
+    before = F.last(opened, True).over(near.rowsBetween(Window.unboundedPreceding, -1))
+    broke = F.last(broken, True).over(near.rowsBetween(Window.unboundedPreceding, 0))
+    rows = rows.withColumn("__before", before).withColumn("__sure", F.col("__before").isNull() | (t - F.col("__before") >= span)
+                                                          | F.coalesce(broke > F.col("__before"), F.lit(False)))
+    following = F.min(F.when(F.col(opens), F.struct(t.alias("at"), F.col("__sure").alias("sure")))).over(near.rangeBetween(span, 2 * span - 1))
+    rows = rows.withColumn("broken_at", F.last(broken, True).over(later)).withColumn("__following", following)
+    for name, measure in (measures or {}).items():
+        rows = rows.withColumn(name, measure.over(near.rangeBetween(0, span - 1)))
+    held = F.col("broken_at") <= t + span
+    scratch = Scratch(events.sparkSession, "periods")
+    found = scratch.store(rows.where(F.col(opens) & (F.col("__bucket") == F.col("__own"))).select(
+        *keys, t.alias("start"), F.when(held, F.col("broken_at")).alias("broken_at"), *(measures or {}), "__sure",
+        F.when(~F.coalesce(held, F.lit(False)) & ~F.col("__following.sure"), F.col("__following.at")).alias("__next")))
+    steps = [found.where("__next is not null").select(*keys, "start", "__next")]
+    while steps[-1].limit(1).count():
+        ahead = steps[-1].select(*keys, F.col("start").alias("__next"), F.col("__next").alias("__far"))
+        steps.append(scratch.store(join_null_safe(steps[-1], ahead, [*keys, "__next"]).select(*keys, "start", F.col("__far").alias("__next"))))
+    begun = found.where("__sure").select(*keys, "start")
+    for step in reversed(steps[:-1]):  # from the farthest pointers to the nearest, each start leads to one more
+        begun = join_null_safe(begun, step, [*keys, "start"], "left") \
+            .select(*keys, F.explode(F.array_compact(F.array("start", "__next"))).alias("start"))
+    return join_null_safe(found, begun, [*keys, "start"], "left_semi").drop("__sure", "__next")
 
 
 def in_arrival_order(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators.sequences import DEFAULT_BLOCK_ROWS, map_segments, segment_starts, with_lookback
+from shoplens.operators.sequences import DEFAULT_BLOCK_ROWS, first_come_periods, with_lookback
 from shoplens.sources.tables import read_table
 
 BUCKET_SECONDS = 3600
@@ -53,46 +53,21 @@ def login_fail_runs(spark: SparkSession, root: str, n: int = 3, within: int = 5,
         "user_id", first.alias("first_ts"), F.col("ts").alias("last_ts"))
 
 
-_BURST_SCHEMA = "user_id long, first_ts long, last_ts long, fail_count long"
-
-
-def _burst_step(within: int, min_count: int):
-    def step(key, rows):
-        out = []
-        first = last = None
-        count = 0
-        for ts, state in rows:
-            if first is not None and ts > first + within:
-                if count >= min_count:
-                    out.append((key[0], first, last, count))
-                first = None
-            if state == "fail":
-                if first is None:
-                    first, last, count = ts, ts, 1
-                else:
-                    last, count = ts, count + 1
-            elif state == "success" and first is not None:
-                first = None
-        if first is not None and count >= min_count:
-            out.append((key[0], first, last, count))
-        return out
-    return step
-
-
 def login_failure_bursts(spark: SparkSession, root: str, within: int = 2, min_count: int = 2,
-                         block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                         bucket: int = BUCKET_SECONDS) -> DataFrame:
     """Failure bursts: a failure opens a burst, failures up to ``within`` seconds after its first
     failure join it, a success in that span cancels it; a closed burst with at least
     ``min_count`` failures alerts with its first and last time and count.
 
-    A gap of more than ``within`` seconds between consecutive events always closes the burst, so
-    every user's sequence splits there into independent segments, each run as a small state
-    machine; a hot user spreads over many segments."""
-    d = _events(spark, root).where(F.col("__rank") < 2)
-    seg = segment_starts(d, ["user_id"], _order(), _bucket(), "ts",
-                         lambda ts, prev: (ts - prev) > within, block_rows=block_rows)
-    return map_segments(seg, ["user_id"], ["ts", "state"], _burst_step(within, min_count), _BURST_SCHEMA,
-                        block_rows)
+    Events are counted per user and second first.  A success cancels after the failures of its own second, so it
+    breaks from the next second on."""
+    d, failed = _events(spark, root).where(F.col("__rank") < 2), F.col("state") == "fail"
+    seconds = d.groupBy("user_id", F.when(failed, F.col("ts")).otherwise(F.col("ts") + 1).alias("ts")).agg(
+        F.count_if(failed).alias("fails"), (F.count_if(~failed) > 0).alias("breaks")).withColumn("opens", F.col("fails") > 0)
+    bursts = first_come_periods(seconds, ["user_id"], "ts", "opens", "breaks", within + 1, {
+        "last_ts": F.max(F.when(F.col("opens"), F.col("ts"))), "fail_count": F.sum("fails")}, bucket)
+    return bursts.where(F.col("broken_at").isNull() & (F.col("fail_count") >= min_count)) \
+        .select("user_id", F.col("start").alias("first_ts"), "last_ts", "fail_count")
 
 
 # --- expected-result SQL (DuckDB) for the tests --------------------------------------------------------------

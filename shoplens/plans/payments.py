@@ -72,21 +72,13 @@ def payment_receipt_join(spark: SparkSession, root: str, before: int = 3, after:
 
 def reconcile_payments(spark: SparkSession, root: str, before: int = 3, after: int = 5) -> DataFrame:
     """Distinct payments against distinct receipts: ``matched`` pairs, ``unmatched_pay`` and
-    ``unmatched_receipt`` rows (columns of the absent side NULL)."""
+    ``unmatched_receipt`` rows (columns of the absent side NULL), all from one join."""
     pays = _pay_cols(payments(spark, root)).distinct()
     recs = _receipt_cols(receipts(spark, root)).distinct()
-    matched = interval_join(pays, recs, ["tx_id"], "pay_ts", "receipt_ts", -before, after)
-    un_pay = pays.join(matched.select("order_id", "tx_id", "pay_ts").distinct(),
-                       ["order_id", "tx_id", "pay_ts"], "left_anti")
-    un_rec = recs.join(matched.select("tx_id", "channel", "receipt_ts").distinct(),
-                       ["tx_id", "channel", "receipt_ts"], "left_anti")
-    cols = ["route", "tx_id", "order_id", "pay_ts", "channel", "receipt_ts"]
-    m = matched.withColumn("route", F.lit("matched")).select(*cols)
-    up = un_pay.select(F.lit("unmatched_pay").alias("route"), "tx_id", "order_id", "pay_ts",
-                       F.lit(None).cast("string").alias("channel"), F.lit(None).cast("long").alias("receipt_ts"))
-    ur = un_rec.select(F.lit("unmatched_receipt").alias("route"), "tx_id", F.lit(None).cast("long").alias("order_id"),
-                       F.lit(None).cast("long").alias("pay_ts"), "channel", "receipt_ts")
-    return m.unionByName(up).unionByName(ur)
+    near = (pays.tx_id == recs.tx_id) & (recs.receipt_ts - pays.pay_ts).between(-before, after)
+    route = F.when(recs.receipt_ts.isNull(), "unmatched_pay").when(pays.pay_ts.isNull(), "unmatched_receipt").otherwise("matched")
+    return pays.join(recs, near, "full").select(route.alias("route"), F.coalesce(pays.tx_id, recs.tx_id).alias("tx_id"),
+                                                "order_id", "pay_ts", "channel", "receipt_ts")
 
 
 def write_reconciliation(spark: SparkSession, root: str, out: str) -> None:

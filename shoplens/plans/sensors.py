@@ -15,10 +15,10 @@ from shoplens.functions.columns import floor_to, java_string_hash, times_int32
 from shoplens.operators.sequences import (
     DEFAULT_BLOCK_ROWS,
     cumulative,
-    map_segments,
+    first_come_periods,
     in_arrival_order,
-    with_earlier_max,
     segment_starts,
+    with_earlier_max,
     with_lookback,
 )
 from shoplens.sources.tables import read_table
@@ -209,45 +209,25 @@ def route_late_readings(spark: SparkSession, root: str, size: int = 15, delay: i
 
 # --- sustained rise -------------------------------------------------------------------------
 
-_RISE_SCHEMA = "id string, armed_ts long, alert_ts long"
-
-
-def _rise_step(duration: int, horizon: int):
-    def step(key, rows):
-        out = []
-        armed = None
-        for ts, temp, prev in rows:
-            if armed is not None and ts >= armed + duration:
-                out.append((key[0], armed, armed + duration))
-                armed = None
-            if prev is None or prev != prev or temp >= prev:
-                if armed is None:
-                    armed = ts
-            else:
-                armed = None
-        if armed is not None and armed + duration <= horizon:
-            out.append((key[0], armed, armed + duration))
-        return out
-    return step
-
-
 def sustained_rise(spark: SparkSession, root: str, duration: int = 5,
-                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                   block_rows: int = DEFAULT_BLOCK_ROWS, bucket: int = 3600) -> DataFrame:
     """Alert when a sensor's temperature keeps from falling for ``duration`` seconds.
 
     A first reading, or one not below its predecessor, arms the timer when unarmed; a fall
     disarms it; an armed timer fires at ``armed + duration`` unless a reading before then falls,
-    provided event time (the table's largest ts) reaches it.  A gap of ``duration`` or more between
-    consecutive readings always fires or clears the timer, so the sequence splits there into
-    independent segments, each run as a small state machine."""
-    d = valued(spark, root)
-    horizon = readings(spark, root).agg(F.max("ts")).first()[0]
-    if horizon is None:
-        return spark.createDataFrame([], _RISE_SCHEMA)
-    seg = segment_starts(d, ["id"], _order(), _bucket(), "ts",
-                         lambda ts, prev: (ts - prev) >= duration, carry=["temperature"], block_rows=block_rows)
-    return map_segments(seg, ["id"], ["ts", "temperature", "temperature_prev1"],
-                        _rise_step(duration, int(horizon)), _RISE_SCHEMA, block_rows)
+    provided event time (the table's largest ts) reaches it.
+
+    Readings of one second are taken from the lowest to the highest, so only the first of them can be a fall, and any
+    other arms the timer again: the lowest, the highest and the number of readings tell all about a second."""
+    seconds = valued(spark, root).groupBy("id", "ts").agg(F.min("temperature").alias("low"), F.max("temperature").alias("high"),
+                                                          F.count("*").alias("n"))
+    seconds = with_lookback(seconds, ["id"], [F.col("ts")], _bucket(), ["high"], 1, block_rows) \
+        .withColumn("falls", F.coalesce(F.col("low") < F.col("high_prev1"), F.lit(False))) \
+        .withColumn("rises", ~F.col("falls") | (F.col("n") > 1)).select("id", "ts", "falls", "rises")
+    armed = first_come_periods(seconds, ["id"], "ts", "rises", "falls", duration, bucket=bucket)
+    fires, latest = F.col("start") + duration, readings(spark, root).agg(F.max("ts").alias("latest"))
+    return armed.where((F.col("broken_at").isNull() | (F.col("broken_at") == fires)) & (fires <= latest.scalar())) \
+        .select("id", F.col("start").alias("armed_ts"), fires.alias("alert_ts"))
 
 
 # --- expected-result SQL (DuckDB) for the tests --------------------------------------------------------------

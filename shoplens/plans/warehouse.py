@@ -505,19 +505,21 @@ def keyword_stats_from(distinct_pages: DataFrame, size: int = 10) -> DataFrame:
 def dictionary_tokens_from(items: DataFrame, dictionary: DataFrame, item_col: str = "item") -> DataFrame:
     """Dictionary segmentation of text without spaces: every substring of a letter-digit run of the
     lower-cased item that is a dictionary word, overlapping matches included, with its 0-based
-    start.  Only substrings up to the longest dictionary word are generated; the dictionary join is
-    an equi-join on the word."""
-    dict_words = dictionary.select(F.lower(F.col("word")).alias("token")).distinct()
-    max_len = dict_words.agg(F.max(F.length("token"))).first()[0] or 0
-    low = items.select(F.col(item_col).alias("item"), F.lower(F.col(item_col)).alias("low"))
-    n = F.length("low")
-    starts = low.select("item", "low", F.explode(F.sequence(F.lit(1), F.greatest(n, F.lit(1)))).alias("s")).where(n > 0)
-    subs = starts.select("item", "low", "s", F.explode(F.sequence(F.lit(1), F.least(F.lit(max_len), n - F.col("s") + 1)))
-                         .alias("len")).where(F.lit(max_len) > 0)
-    cand = subs.select("item", F.substring("low", F.col("s"), F.col("len")).alias("token"),
-                       (F.col("s") - 1).cast("int").alias("start"))
-    cand = cand.where(F.col("token").rlike(r"^[\p{L}\p{Nd}]+$"))
-    return cand.join(dict_words, "token").select("item", "token", "start")
+    start.
+
+    A word is filed under its longest beginning of 1, 2, 4, 8, ... characters.  Each place of an item looks up its own
+    beginnings of those lengths, and what is filed there is compared in full, so rows grow with the logarithm of the
+    longest word only."""
+    word = F.lower("word")
+    words = dictionary.select(word.alias("token"), F.length(word).alias("size")).where((F.col("size") > 0) & word.rlike(r"^[\p{L}\p{Nd}]+$")) \
+        .distinct().withColumn("head", F.expr("substring(token, 1, shiftleft(1, cast(floor(log2(size)) as int)))"))
+    longest = words.agg(F.max("size").alias("longest")).scalar()
+    low, s = F.col("low"), F.col("s")
+    places = items.select(F.col(item_col).alias("item"), F.lower(item_col).alias("low")).where(F.length("low") > 0) \
+        .withColumn("s", F.explode(F.sequence(F.lit(1), F.length("low"))))
+    lengths = F.filter(F.array(*[F.lit(1 << i) for i in range(31)]), lambda n: n <= F.length("low") - s + 1)
+    heads = places.withColumn("n", F.explode(lengths)).where(F.col("n") <= longest).withColumn("head", low.substr(s, F.col("n")))
+    return heads.join(words, "head").where(low.substr(s, F.col("size")) == F.col("token")).select("item", "token", (s - 1).cast("int").alias("start"))
 
 
 def keyword_dictionary(spark: SparkSession, root: str) -> DataFrame:

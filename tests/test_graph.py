@@ -1,6 +1,7 @@
 """Graph jobs on the follow edges against plain-Python models."""
 
 import os
+import random
 
 import pytest
 
@@ -81,3 +82,28 @@ def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 3000).selectExpr("id as src", "id - 1 as dst")
     got = {r[0]: r[1] for r in connected_components(vertices, edges).collect()}
     assert got == {i: 0 if i < 3000 else i for i in range(3005)}
+
+
+def test_levels_and_cycles_of_long_chains(spark):
+    """A chain of 4,000 vertices with a side branch at every third, an entry half way and a far shortcut."""
+    from shoplens.operators.graph import has_cycle, topological_levels
+    chain = [(i, i + 1) for i in range(4000)]
+    edges = chain + [(10_000 + i, i) for i in range(3, 4000, 3)] + [(20_000, 20_001), (20_001, 2000), (5, 3900), (4000, 30_000)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    assert {r.vertex: r.level for r in topological_levels(df).collect()} == models.longest_levels(edges)
+    assert not has_cycle(df)
+    assert has_cycle(spark.createDataFrame([*edges, (4000, 1500)], "src bigint, dst bigint"))
+    assert has_cycle(spark.createDataFrame([(1, 2), (3, 3)], "src bigint, dst bigint"))
+    nothing = spark.createDataFrame([], "src bigint, dst bigint")
+    assert not has_cycle(nothing) and topological_levels(nothing).count() == 0
+
+
+def test_levels_of_random_graphs(spark):
+    from shoplens.operators.graph import has_cycle, topological_levels
+    for seed, size in enumerate((8, 30, 120)):
+        made = random.Random(seed)
+        edges = [tuple(sorted(made.sample(range(size), 2))) for _ in range(2 * size)]
+        df = spark.createDataFrame(edges, "src bigint, dst bigint")
+        assert {r.vertex: r.level for r in topological_levels(df).collect()} == models.longest_levels(list(set(edges)))
+        back = [*edges, (edges[0][1], edges[0][0])]
+        assert has_cycle(spark.createDataFrame(back, "src bigint, dst bigint"))

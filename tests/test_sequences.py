@@ -2,6 +2,8 @@
 boundary of the skew-safe helpers is exercised."""
 
 import os
+import random
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,21 +16,35 @@ ROOTS = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("which", ROOTS)
-@pytest.mark.parametrize("block_rows", [3, 2_000_000])
-def test_login_bursts_match_model(spark, data_dir, which, block_rows):
+@pytest.mark.parametrize("bucket", [1, 3600])
+def test_login_bursts_match_model(spark, data_dir, which, bucket):
     root = os.path.join(data_dir, which)
-    got = sorted(tuple(r) for r in logins.login_failure_bursts(spark, root, block_rows=block_rows).collect())
+    got = sorted(tuple(r) for r in logins.login_failure_bursts(spark, root, bucket=bucket).collect())
     assert got == models.login_bursts(models.table(root, "login_events"))
 
 
 @pytest.mark.parametrize("which", ROOTS)
-@pytest.mark.parametrize("block_rows", [4, 2_000_000])
-def test_sustained_rise_matches_model(spark, data_dir, which, block_rows):
+@pytest.mark.parametrize("block_rows, bucket", [(4, 1), (2_000_000, 3600)])
+def test_sustained_rise_matches_model(spark, data_dir, which, block_rows, bucket):
     root = os.path.join(data_dir, which)
-    got = sorted(tuple(r) for r in sensors.sustained_rise(spark, root, block_rows=block_rows).collect())
+    got = sorted(tuple(r) for r in sensors.sustained_rise(spark, root, block_rows=block_rows, bucket=bucket).collect())
     assert got == models.sustained_rise(models.table(root, "sensor_readings"))
 
 
+def test_alerts_of_keys_that_never_pause(spark, tmp_path):
+    """One user fails and one sensor reports every second or two for hours, with rare successes and falls."""
+    gaps = random.Random(5)
+    times = list(accumulate(gaps.choice((0, 1, 1, 2)) for _ in range(6000)))
+    events = [(7, "ip", "success" if gaps.random() < 0.002 else "fail", t) for t in times]
+    values = [("s", t, float(t // 2 - (50 if gaps.random() < 0.002 else 0))) for t in times]
+    spark.createDataFrame(events, "user_id bigint, ip string, state string, ts bigint").write.parquet(str(tmp_path / "login_events.parquet"))
+    spark.createDataFrame(values, "id string, ts bigint, temperature double").write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    bursts = sorted(tuple(r) for r in logins.login_failure_bursts(spark, str(tmp_path), bucket=60).collect())
+    assert bursts == models.login_bursts([{"user_id": u, "state": s, "ts": t} for u, _, s, t in events]) and len(bursts) > 1000
+    rises = sorted(tuple(r) for r in sensors.sustained_rise(spark, str(tmp_path), block_rows=100, bucket=60).collect())
+    assert rises == models.sustained_rise([{"id": i, "ts": t, "temperature": v} for i, t, v in values]) and len(rises) > 800
+
+
 @pytest.mark.parametrize("which", ROOTS)
 def test_small_blocks_keep_lookback_exact(spark, data_dir, which):
     root = os.path.join(data_dir, which)
