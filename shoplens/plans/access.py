@@ -123,13 +123,8 @@ def compact_files(df: DataFrame, out: str, codec: str = "gzip", max_rows: int =
     of input each (no shuffle), files hold at most ``max_rows`` rows, compressed with ``codec``
     (``none``, ``gzip``, ``bzip2`` or ``deflate``).  JSON lines keep every string exactly, empty
     and repeated lines included."""
-    files = df.inputFiles()
-    size = 0
-    jvm = df.sparkSession._jvm
-    conf = df.sparkSession._jsc.hadoopConfiguration()
-    for f in files:
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        size += p.getFileSystem(conf).getFileStatus(p).getLen()
+    files = df.inputFiles()  # listed with their lengths by Spark, in parallel; the contents aren't read
+    size = df.sparkSession.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0] if files else 0
     parts = max(1, min(df.rdd.getNumPartitions(), math.ceil(size / target_bytes)))
     (df.coalesce(parts).write.mode("overwrite").option("compression", codec)
      .option("maxRecordsPerFile", max_rows).json(out))

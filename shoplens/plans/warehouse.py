@@ -239,10 +239,14 @@ def order_wide(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, withi
 
 def order_wide_from(o: DataFrame, d: DataFrame, dims: dict, as_of: str = DEFAULT_AS_OF, within: int = 5) -> DataFrame:
     """``order_wide`` over given order and detail rows and dimension tables."""
+    return enrich_order_pairs(order_lines(o, d, within), dims, as_of)
+
+
+def order_lines(o: DataFrame, d: DataFrame, within: int = 5) -> DataFrame:
+    """Detail lines with the header of their order, when created within ``within`` seconds of it."""
     o = o.withColumn("order_sec", F.unix_seconds("create_time"))
     d = d.withColumn("detail_sec", F.unix_seconds("detail_time"))
-    pairs = interval_join(o, d, ["order_id"], "order_sec", "detail_sec", -within, within)
-    return enrich_order_pairs(pairs, dims, as_of)
+    return interval_join(o, d, ["order_id"], "order_sec", "detail_sec", -within, within)
 
 
 def enrich_order_pairs(pairs: DataFrame, dims: dict, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -537,12 +541,12 @@ def dictionary_tokens(spark: SparkSession, root: str, dictionary: DataFrame | No
 
 # --- product summary --------------------------------------------------------------------------------------
 
-def product_stats(spark: SparkSession, root: str, size: int = 10, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def product_stats(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
     """Ten-second product summary per SKU from clicks, displays, favourites, carts, orders,
-    payments, refunds and comments, with product dimension names."""
+    payments, refunds and comments, with product dimension names.  Order lines are counted before any dimension is looked up."""
     inserts = fact_inserts(spark, root, materialize=True)
     dims = _dim_tables(spark, root)
-    ow = order_wide_from(orders(spark, root, inserts), details(spark, root, inserts), dims, as_of)
+    ow = order_lines(orders(spark, root, inserts), details(spark, root, inserts))
     pw = payment_wide_from(payments(spark, root, inserts), ow)
     return product_stats_from(log_rows(spark, root), inserts, dims, ow, pw, size)
 
@@ -591,13 +595,17 @@ def product_stats_from(rows: DataFrame, inserts: DataFrame, dims: dict, ow: Data
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
-    agg = u.where(F.col("sku_id").isNotNull()).groupBy("window_start", "sku_id").agg(
+    # a row has one order id at most, so once the rows of each order are one, its orders are counted like rows
+    oids = ["order_oid", "paid_oid", "refund_oid"]
+    values = [c for c in u.columns if c not in ("window_start", "sku_id", *oids)]
+    per_order = u.where(F.col("sku_id").isNotNull()).groupBy("window_start", "sku_id", *oids).agg(*[F.sum(c).alias(c) for c in values])
+    agg = per_order.groupBy("window_start", "sku_id").agg(
         F.sum("click").alias("click_count"), F.sum("display").alias("display_count"),
         F.sum("favor").alias("favor_count"), F.sum("cart").alias("cart_count"),
         F.sum("sku_num").alias("order_sku_num"), F.sum("order_amount").cast(MONEY).alias("order_amount"),
-        F.countDistinct("order_oid").alias("order_count"), F.sum("payment_amount").cast(MONEY).alias("payment_amount"),
-        F.countDistinct("paid_oid").alias("paid_order_count"), F.sum("refund_amount").cast(MONEY).alias("refund_amount"),
-        F.countDistinct("refund_oid").alias("refund_order_count"), F.sum("comment").alias("comment_count"),
+        F.count("order_oid").alias("order_count"), F.sum("payment_amount").cast(MONEY).alias("payment_amount"),
+        F.count("paid_oid").alias("paid_order_count"), F.sum("refund_amount").cast(MONEY).alias("refund_amount"),
+        F.count("refund_oid").alias("refund_order_count"), F.sum("comment").alias("comment_count"),
         F.sum("good").alias("good_comment_count"))
     named = (agg.join(dims["sku"].select(F.col("id").alias("__sid"), "sku_name", "spu_id", "tm_id", "category3_id"),
                       F.col("sku_id").cast("string") == F.col("__sid"), "left")
