@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from shoplens.plans import social
@@ -76,6 +77,31 @@ def test_common_friends_with_tiny_blocks(spark, root):
     assert_same(social.common_friends(spark, root, block=2), duck(root), social.COMMON_FRIENDS_SQL)
 
 
+def test_pairs_of_fans_are_not_shuffled(spark, tmp_path):
+    # made-up fans of one followee, every third of whom follows a second one
+    rows = [(u, "follow", t, None, u) for u in range(300) for t in ((1000, 1001) if u % 3 == 0 else (1000,))]
+    spark.createDataFrame(rows, "user_id bigint, action string, target_id bigint, content string, ts bigint").write.parquet(str(tmp_path / "social_actions.parquet"))
+    found = social.common_friends(spark, str(tmp_path), block=70)
+    both = {(a, b): [1000, 1001] if a % 3 == b % 3 == 0 else [1000] for a in range(300) for b in range(a + 1, 300)}
+    got = found.collect()
+    assert {(r.user_a, r.user_b): r.common for r in got} == both and len(got) == len(both)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("FlatMapGroupsInArrow") < plan.index("RepartitionByExpression") and "Join Inner, (" not in plan
+
+
+def test_pairs_of_fans_made_a_few_at_a_time(monkeypatch):
+    follows = [(u, t) for u in range(12) for t in range(20, 26) if (u * t) % 5]
+    monkeypatch.setattr(social, "PAIRS", 7)
+    for i, j in ((0, 0), (0, 1)):
+        rows = [(i, j, u % 2, u, t) for u, t in follows if u % 2 in (i, j)]
+        batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["i", "j", "own", "fan_id", "followee_id"])
+        batches = list(social._pairs_of_fans(iter([batch])))
+        got = [tuple(r.values()) for b in batches for r in b.to_pylist()]
+        sets = {u: {t for v, t in follows if v == u} for u, _ in follows}
+        expected = [(a, b, sorted(sets[a] & sets[b])) for a in sets for b in sets if a < b and {a % 2, b % 2} == {i, j} and sets[a] & sets[b]]
+        assert len(batches) > 2 and sorted(got) == sorted(expected)
+
+
 def test_components_of_a_long_chain(spark):
     from shoplens.operators.graph import connected_components
     vertices = spark.range(3005)
