@@ -63,10 +63,11 @@ class WindowMinima:
         return self.results.read().select("id", F.timestamp_seconds("start").alias("window_start"), "revision", "ts", "temperature")
 
 
-def minima_stream(spark: SparkSession, root: str, path: str, checkpoint: str) -> WindowMinima:
-    """Follow the readings, file by file, until all that is there has been read."""
+def minima_stream(spark: SparkSession, root: str, path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> WindowMinima:
+    """Follow the readings until all that is there has been read, in one batch unless told to take fewer files at once: each batch
+    writes the stored results again."""
     minima = WindowMinima(spark, path)
-    readings = read_table_stream(spark, root, "sensor_readings", max_files_per_trigger=1)
+    readings = read_table_stream(spark, root, "sensor_readings", max_files_per_trigger)
     placed = in_arrival_order(readings.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")))
     placed.writeStream.foreachBatch(minima.apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
     return minima

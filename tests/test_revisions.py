@@ -1,6 +1,7 @@
 """Results of windows and their revisions, against a model that takes one reading after another."""
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import Row
@@ -39,7 +40,7 @@ def test_every_late_reading_gives_one_revision(spark, odd, tmp_path, files):
     folder = tmp_path / "in" / "sensor_readings.parquet"
     for i in range(files):
         spark.createDataFrame(rows[i * len(rows) // files:(i + 1) * len(rows) // files], readings.schema).coalesce(1).write.mode("append").parquet(str(folder))
-    minima = revisions.minima_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    minima = revisions.minima_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck"), max_files_per_trigger=1)
     expected, late = plain_minima(rows)
     results = minima.read().collect()
     assert {(r.id, r.window_start, r.revision): (r.ts, r.temperature) for r in results} == expected and len(results) == len(expected)
@@ -57,3 +58,16 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
         minima.apply(scan, batch_id)
         found = minima.read().where("window_start < timestamp '1970-01-01 00:00:15'").orderBy("revision").collect()
         assert [(r.revision, r.ts, r.temperature) for r in found] == [(0, 10, 5.0), (1, 12, 4.0), (2, 12, 4.0)]
+
+
+def test_many_small_files_are_one_batch(spark, tmp_path):
+    rows = [("a", ts, t) for ts, t in ((10, 5.0), (40, 9.0), (12, 4.0), (13, 6.0), (200, 1.0), (11, 0.0))]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], "id string, ts bigint, temperature double").coalesce(1).write.parquet(str(tmp_path / "one" / str(i)))
+        (part,) = (tmp_path / "one" / str(i)).glob("part-*.parquet")
+        (tmp_path / "in" / "sensor_readings.parquet").mkdir(parents=True, exist_ok=True)
+        shutil.copy(part, tmp_path / "in" / "sensor_readings.parquet" / f"part-{i}.parquet")
+    minima = revisions.minima_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert [p.name for p in (tmp_path / "out" / "late").glob("batch_id=*")] == ["batch_id=0"]
+    found = minima.read().where("window_start < timestamp '1970-01-01 00:00:15'").orderBy("revision").collect()
+    assert [(r.revision, r.ts, r.temperature) for r in found] == [(0, 10, 5.0), (1, 12, 4.0), (2, 12, 4.0)]
