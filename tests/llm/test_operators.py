@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import anchors, bpe, language, lines, packing, search, simhash, token_counts, toxicity, warc
 from shoplens.llm.texts import grams, majorities
+from shoplens.session import checkpoint_root
 
 #: Made-up texts: null, empty, blank, repeated, very long, other scripts, special tokens, white space runs.
 ODD = [None, "", " \n\t ", "one", "one", "Hello there,  world\n\n again ", "ÉTÉ déjà ΑΣ. 中文 😀 é", "a<|endoftext|>b",
@@ -143,6 +144,32 @@ def test_slightly_changed_lines_of_ordinary_length_go(spark):
     assert 0.97 * expected[0] <= dropped[1] <= expected[0] and 0.97 * expected[1] <= dropped[2] <= expected[1], (dropped, expected)
 
 
+def test_lines_that_meet_by_chance_take_little_room(spark):
+    draw = random.Random(17)
+    # made-up lines of few different words, so that most share some passage with many others
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(60)]
+    texts = ["\n".join(" ".join(draw.choices(words, k=40)) for _ in range(50)) for _ in range(80)]
+    folder = os.path.join(checkpoint_root(spark).removeprefix("file://"), "shoplens-work")
+
+    def stored():
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names if name.endswith(".parquet"))
+
+    before = stored()
+    rows = lines.drop_repeated_lines(table(spark, texts)).collect()
+    assert sum(r.dropped_lines for r in rows) == 0
+    assert stored() - before < sum(map(len, texts))
+
+
+def test_one_of_many_near_copies_stays(spark):
+    draw = random.Random(19)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(900)]
+    # made-up notices that differ in one or two words, more of them than are compared with each other at first
+    notices = [words[30 * i:30 * i + 30] for i in range(3)]
+    texts = [" ".join(own[:i % 30] + [words[100 + i]] + own[i % 30 + 1:]) for i in range(60) for own in notices]
+    rows = lines.drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.dropped_lines for r in rows] == [0] * 3 + [1] * 177
+
+
 def test_lines_that_differ_in_numbers_or_signs_stay(spark):
     texts = ["2021\nx = a + b\n| 17 | 250 |\nf(a)", "1987\nx = a - (b/c)\n| 46 | 983 |\nF(A)"]
     rows = lines.drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()
