@@ -5,6 +5,7 @@ import io
 import itertools
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -176,6 +177,26 @@ def test_lines_that_differ_in_numbers_or_signs_stay(spark):
     assert [r.text for r in rows] == [texts[0], texts[1].removesuffix("\nF(A)")]
 
 
+def test_filing_seeds_takes_little_memory():
+    draw = random.Random(23)
+    text = "\n".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=300)) for _ in range(10_000))
+    tracemalloc.start()
+    number = sum(len(lines.piece_seeds(piece)["seed"]) for piece in lines.pieces(text))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert number > 200_000 and most < 20_000_000, (number, most)
+
+
+def test_bound_of_few_changes():
+    draw = random.Random(29)
+    for _ in range(300):
+        a = "".join(draw.choices("abcdefgh ", k=draw.randrange(200)))
+        b = "".join(draw.choice("xyz") if draw.random() < 0.03 else c for c in a)
+        assert lines.edit_distance(a, b) <= lines.changed_at_most(a, b) <= max(len(a), len(b))
+    a = "".join(draw.choices("abcdefgh ", k=200))
+    assert lines.changed_at_most(a, f"{a[:50]}x{a[51:150]}yz{a[150:]}") == 3
+
+
 def test_edit_distance_equals_the_table():
     draw = random.Random(3)
     for _ in range(500):
